@@ -1,0 +1,103 @@
+"""Checks on model features: which are redundant, and which have drifted since training."""
+
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.operators.ranking import with_running_sums
+from tillwatch.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from tillwatch.session import small_frame, union_all
+
+
+def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's coefficient for each pair of columns, over the rows that have both values.
+
+    It is null where a column is constant. That is decided by the extremes, because a variance
+    summed over many tasks is rarely exactly zero.
+    """
+    names = sorted(columns)
+    indexes = list(combinations(range(len(names)), 2))
+    pairs = small_frame(
+        rows.sparkSession,
+        [(pair, names[a], names[b]) for pair, (a, b) in enumerate(indexes)],
+        "pair int, column_a string, column_b string",
+    )
+    firsts, seconds = (F.lit(list(side)) for side in zip(*indexes, strict=True))
+    values, pair = F.col("values"), F.col("pair")
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    found = (
+        rows.select(F.array(*(F.col(name).cast("double") for name in names)).alias("values"))
+        .select(values, F.explode(F.sequence(F.lit(0), F.lit(len(indexes) - 1))).alias("pair"))
+        .select(pair, values[firsts[pair]].alias("a"), values[seconds[pair]].alias("b"))
+        .dropna()
+        .groupBy(pair)
+        .agg(F.count("*").alias("n"), F.when(varies, coefficient).alias("correlation"))
+    )
+    return pairs.join(found, "pair", "left").fillna({"n": 0}).drop("pair")
+
+
+def _value_counts(history: DataFrame, updates: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How often each value of each feature occurs in the `old` and in the `new` rows."""
+    both = union_all(
+        rows.select(*features, F.lit(is_new).alias("is_new"))
+        for rows, is_new in ((history, False), (updates, True))
+    )
+    return (
+        both.unpivot("is_new", list(features), "feature", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("feature", "value")
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    )
+
+
+def feature_drift(
+    history: DataFrame,
+    updates: DataFrame,
+    categorical: Sequence[str] = CATEGORICAL_FEATURES,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+) -> DataFrame:
+    """How far each feature has moved, from 0 to 1.
+
+    Categories are compared by total variation distance, numbers by the exact Kolmogorov-Smirnov
+    statistic. `unseen_rows` counts updates with a category that the history lacks.
+    """
+
+    def difference(old: str, new: str):
+        return F.abs(F.try_divide(old, "old_total") - F.try_divide(new, "new_total"))
+
+    sizes = ["feature", "old_total", "new_total"]
+    categories = _value_counts(history, updates, categorical)
+    # One row per feature.
+    totals = categories.groupBy("feature").agg(
+        F.sum("old").alias("old_total"), F.sum("new").alias("new_total")
+    )
+    category_drift = (
+        categories.join(F.broadcast(totals), "feature")
+        .groupBy(*sizes)
+        .agg(
+            (F.sum(difference("old", "new")) / 2).alias("distance"),
+            F.sum(F.when(F.col("old") == 0, F.col("new"))).alias("unseen"),
+        )
+    )
+    numbers = _value_counts(history, updates, numeric)
+    number_drift = (
+        with_running_sums(numbers, ["feature"], ["value"], ["old", "new"])
+        .groupBy(*sizes)
+        .agg(F.max(difference("old_so_far", "new_so_far")).alias("distance"))
+    )
+    features = small_frame(
+        history.sparkSession,
+        [(name, name in categorical) for name in (*categorical, *numeric)],
+        "feature string, is_category boolean",
+    )
+    distance = F.col("distance")
+    return features.join(union_all([category_drift, number_drift]), "feature", "left").select(
+        "feature",
+        F.coalesce("old_total", F.lit(0)).alias("history_values"),
+        F.coalesce("new_total", F.lit(0)).alias("update_values"),
+        F.when(distance > 1, 1.0).otherwise(distance).alias("distance"),
+        F.when(F.col("is_category"), F.coalesce("unseen", F.lit(0))).alias("unseen_rows"),
+    )
