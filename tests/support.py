@@ -1,12 +1,18 @@
 """Helpers shared by the tests."""
 
 import math
+from datetime import date
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.plans.common_sql import WITH_PAYMENTS
+from tillwatch.schema import CLEAN_FIELDS, ddl
+from tillwatch.session import small_frame
 from tillwatch.sources.tables import TABLE_FIELDS, table_path
 
 
@@ -61,3 +67,94 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert actual.num_rows == expected.num_rows
     for left, right in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, left, right)), f"{left} differs from {right}"
+
+
+def components(pairs) -> list[set]:
+    """The connected groups of the items named in `pairs`."""
+    parent = {}
+
+    def root(item):
+        while parent.setdefault(item, item) != item:
+            parent[item] = item = parent[parent[item]]
+        return item
+
+    for left, right in pairs:
+        parent[root(left)] = root(right)
+    groups = {}
+    for item in list(parent):
+        groups.setdefault(root(item), set()).add(item)
+    return list(groups.values())
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The share of fraud and non-fraud pairs that the scores put in order; ties count half."""
+    labels, scores = np.asarray(labels), np.nan_to_num(np.asarray(scores, float), posinf=0)
+    ahead = np.sign(scores[labels == 1, None] - scores[None, labels == 0])
+    return float((ahead.mean() + 1) / 2)
+
+
+def history(data_dir: str, table: str = "history") -> pd.DataFrame:
+    """The `history`, its `labelled` part or the distinct `updates`, in pandas."""
+    return duck(data_dir, f"{WITH_PAYMENTS} SELECT * FROM {table}").to_pandas()
+
+
+# A valid payment, made up for the tests.
+RAW_PAYMENT = {
+    "transaction_id": "T01",
+    "user_id": "U1",
+    "transaction_amount": "100",
+    "transaction_type": "POS",
+    "tx_timestamp": "2024-01-01 10:00:00",
+    "account_balance": "1000",
+    "device_type": "Mobile",
+    "tx_location": "Tokyo",
+    "merchant_category": "Travel",
+    "ip_address_flag": "0",
+    "previous_fraudulent_activity": "0",
+    "daily_transaction_count": "1",
+    "avg_transaction_amount_7d": "50",
+    "failed_transaction_count_7d": "0",
+    "card_type": "Debit",
+    "card_age": "12",
+    "transaction_distance": "5",
+    "authentication_method": "PIN",
+    "risk_score": "0.5",
+    "is_weekend": "0",
+    "fraud_label": "0",
+}
+
+
+def raw_rows(*changes: dict, first_seq: int = 1) -> list[dict]:
+    """Raw rows in order, each `RAW_PAYMENT` with some fields changed."""
+    return [
+        {"row_seq": seq, "delivery_date": date(2024, 1, 1), **RAW_PAYMENT, **change}
+        for seq, change in enumerate(changes, start=first_seq)
+    ]
+
+
+def raw_feed(spark: SparkSession, *changes: dict, first_seq: int = 1) -> DataFrame:
+    """`raw_rows` as a DataFrame."""
+    rows = [list(row.values()) for row in raw_rows(*changes, first_seq=first_seq)]
+    return small_frame(spark, rows, ddl(TABLE_FIELDS["raw_transactions"]))
+
+
+def clean_rows(*changes: dict, first_seq: int = 1) -> list[dict]:
+    """Rows in the clean layout, each a cleaned `RAW_PAYMENT` with some fields changed."""
+    readers = {"string": str.lower, "double": float, "int": int}
+    texts = RAW_PAYMENT | {"amount_to_balance_ratio": "0.1", "tx_hour": "10"}
+    payment = {name: readers[kind](texts[name]) for name, kind in CLEAN_FIELDS.items()}
+    return [
+        {"row_seq": seq, **payment, **change} for seq, change in enumerate(changes, start=first_seq)
+    ]
+
+
+def clean_table(spark: SparkSession, *changes: dict, first_seq: int = 1) -> DataFrame:
+    """`clean_rows` as a DataFrame."""
+    rows = [list(row.values()) for row in clean_rows(*changes, first_seq=first_seq)]
+    return small_frame(spark, rows, ddl(TABLE_FIELDS["tx_history"]))
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a small result, sorted."""
+    chosen = rows.select(*(columns or rows.columns))
+    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
