@@ -1,6 +1,9 @@
 """Turn raw text into typed values. Nothing here fails on bad input: it yields null instead."""
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The spellings of "no value" in a delivered field. They match exactly, without trimming.
@@ -37,60 +40,71 @@ WHITE_SPACE = (
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-_TOKEN_ARRAY = "array({})".format(", ".join(f"'{token}'" for token in MISSING_TOKENS))
+_TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+
+
+def missing_to_null(column: str) -> Column:
+    """A text column, null where it is empty or a missing-value token."""
+    return F.expr(f"if(`{column}` IN ({_TOKEN_LIST}), NULL, `{column}`)")
 
 
-def missing_to_null(text: Column) -> Column:
-    """The text, or null if it is empty or a missing-value token."""
-    return F.when(~F.array_contains(F.expr(_TOKEN_ARRAY), text), text)
+def _finite(number: str) -> str:
+    # The remainder turns infinities into NaN and keeps all else, so `number` is computed once.
+    return f"nanvl({number} % double('inf'), NULL)"
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < float("inf"), number)
+def finite(column: str) -> Column:
+    """A numeric column as doubles, null where it is NaN or infinite."""
+    return F.expr(_finite(f"double(`{column}`)"))
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(column: str) -> Column:
     """A finite decimal number in ASCII, with optional sign, exponent and surrounding spaces."""
-    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
+    text = f"`{column}`"
+    return F.expr(_finite(f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS double), NULL)"))
 
 
-def parse_flag(text: Column) -> Column:
-    """A whole number that fits 32 bits, so `1.0` is 1 and `2` stays 2."""
-    number = parse_number(text)
-    whole = number.try_cast("int")
-    return F.when(whole == number, whole)
+def whole_number(column: str) -> Column:
+    """A double column as 32-bit integers, null where it has a fraction or does not fit."""
+    whole = f"try_cast(`{column}` AS int)"
+    return F.expr(f"if({whole} = `{column}`, {whole}, NULL)")
 
 
-def parse_time(text: Column, pattern: str | None = None) -> Column:
+def parse_time(column: str, pattern: str | None = None) -> Column:
     """A clock time taken as UTC, whatever the session's time zone.
 
     The text must be exactly `yyyy-MM-dd HH:mm:ss`, unless a datetime `pattern` without a zone
     is given.
     """
-    in_utc = F.concat(text, F.lit("Z"))
+    in_utc = F.concat(column, F.lit("Z"))
     if pattern:
         return F.try_to_timestamp(in_utc, F.lit(f"{pattern}X"))
-    return F.when(text.rlike(_TIME), in_utc.try_cast("timestamp"))
+    return F.when(F.regexp_like(column, F.lit(_TIME)), in_utc.try_cast("timestamp"))
 
 
-def parse_as(text: Column, kind: str) -> Column:
-    """Read raw text as a `string`, `double`, `int` or `timestamp` field."""
+def parse_columns(
+    text: DataFrame, kinds: Mapping[str, str], time_pattern: str | None = None
+) -> DataFrame:
+    """Read text columns as the given kinds: `string`, `double`, `int` or `timestamp`."""
     parsers = {
         "string": missing_to_null,
         "double": parse_number,
-        "int": parse_flag,
-        "timestamp": parse_time,
+        "int": parse_number,
+        "timestamp": partial(parse_time, pattern=time_pattern),
     }
-    return parsers[kind](text)
+    # Integers take a second step, which keeps their text from being parsed three times.
+    parsed = text.withColumns({name: parsers[kind](name) for name, kind in kinds.items()})
+    return parsed.withColumns(
+        {name: whole_number(name) for name, kind in kinds.items() if kind == "int"}
+    )
 
 
-def strip(text: Column) -> Column:
+def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end. `trim` would only remove spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def normalize(text: Column) -> Column:
+def normalize(text: Column | str) -> Column:
     """The text stripped and in lower case."""
     return F.lower(strip(text))
 

@@ -8,23 +8,29 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.schema import VECTOR_FEATURES
 
 AXES = range(len(VECTOR_FEATURES))
+BOX = [f"{part}_{axis}" for part in ("middle", "radius") for axis in AXES]
 
 
 def sum_of_squares(parts: Iterable[Column]) -> Column:
     """The squared length of a vector given by its parts."""
-    return reduce(operator.add, (part * part for part in parts))
+    return reduce(operator.add, (F.pow(part, 2) for part in parts))
 
 
-def unit_vector(vector: Column) -> Column:
-    """The vector scaled to length 1; null if it is null or has no direction."""
-    length = F.sqrt(sum_of_squares(vector[axis] for axis in AXES))
-    return F.when(length > 0, F.array(*(vector[axis] / length for axis in AXES)))
+def with_unit_vector(rows: DataFrame) -> DataFrame:
+    """Add `unit`, the `embedding` scaled to length 1; null if that is null or has no direction."""
+    length = F.sqrt(sum_of_squares(F.expr(f"embedding[{axis}]") for axis in AXES))
+    parts = ", ".join(f"embedding[{axis}] / _length" for axis in AXES)
+    return (
+        rows.withColumn("_length", length)
+        .withColumn("unit", F.expr(f"if(_length > 0, array({parts}), NULL)"))
+        .drop("_length")
+    )
 
 
 def gap(vector: Column, other: Column | Sequence[float]) -> Column:
@@ -32,10 +38,22 @@ def gap(vector: Column, other: Column | Sequence[float]) -> Column:
     return sum_of_squares(vector[axis] - other[axis] for axis in AXES)
 
 
-def gap_to_box(vector: Column, low: Column, high: Column) -> Column:
-    """The smallest gap between a vector and any point of the box with these corners."""
+def bounding_boxes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: the `size` of its group, and the columns `BOX` that enclose its `unit` vectors."""
+    parts = rows.selectExpr(*keys, *(f"unit[{axis}] AS x{axis}" for axis in AXES))
+    return parts.groupBy(*keys).agg(
+        F.count("*").alias("size"),
+        *(F.expr(f"(max(x{axis}) + min(x{axis})) / 2 AS middle_{axis}") for axis in AXES),
+        # A little wider, so that float error cannot leave a vector outside.
+        *(F.expr(f"(max(x{axis}) - min(x{axis})) / 2 + 1e-12 AS radius_{axis}") for axis in AXES),
+    )
+
+
+def gap_to_box() -> Column:
+    """The smallest gap between a row's `unit` vector and any point within its columns `BOX`."""
     return sum_of_squares(
-        F.greatest(low[axis] - vector[axis], vector[axis] - high[axis], F.lit(0.0)) for axis in AXES
+        F.expr(f"greatest(abs(get(unit, {axis}) - middle_{axis}) - radius_{axis}, 0D)")
+        for axis in AXES
     )
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import missing_to_null, normalize, parse_as, parse_time
+from tillwatch.functions.parsing import missing_to_null, normalize, parse_columns
 from tillwatch.functions.times import utc_hour
 from tillwatch.operators.ranking import first_per_key
 from tillwatch.operators.users import user_summary
@@ -74,12 +74,8 @@ def text_columns(rows: DataFrame) -> list[str]:
 def type_fields(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
     """Read every text field as its type. Missing and unreadable values become null."""
     require_columns(raw, REQUIRED_COLUMNS, "the payment feed")
-    typed = {
-        name: parse_as(F.col(name), SOURCE_FIELDS.get(name, "string")) for name in text_columns(raw)
-    }
-    if time_pattern:
-        typed["tx_timestamp"] = parse_time(F.col("tx_timestamp"), time_pattern)
-    return raw.withColumns(typed)
+    kinds = {name: SOURCE_FIELDS.get(name, "string") for name in text_columns(raw)}
+    return parse_columns(raw, kinds, time_pattern)
 
 
 def drop_untimed(typed: DataFrame) -> DataFrame:
@@ -105,7 +101,7 @@ def split_rejects(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def normalize_strings(rows: DataFrame) -> DataFrame:
     """Strip and lower-case every text column, ids included. Blanks become empty strings."""
-    return rows.withColumns({name: normalize(F.col(name)) for name in text_columns(rows)})
+    return rows.withColumns({name: normalize(name) for name in text_columns(rows)})
 
 
 def add_hour(rows: DataFrame) -> DataFrame:
@@ -150,4 +146,4 @@ def clean_transactions(raw: DataFrame, time_pattern: str | None = None) -> Clean
 
 def as_read_back(clean: DataFrame) -> DataFrame:
     """Clean rows as a later stage would read them from CSV: empty text and tokens are null."""
-    return clean.withColumns({name: missing_to_null(F.col(name)) for name in text_columns(clean)})
+    return clean.withColumns({name: missing_to_null(name) for name in text_columns(clean)})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import is_fraud
@@ -15,7 +15,7 @@ from tillwatch.operators.components import connected_components
 from tillwatch.operators.graph import RELATIONS, USER
 from tillwatch.operators.neighbours import CellIndex
 from tillwatch.operators.skew import lookup_join, with_group_values
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import checkpoint, materialize
 
 PATTERN_COLUMNS = [relation.column for relation in RELATIONS if relation.label != USER]
 
@@ -30,7 +30,7 @@ def fraud_rings(payments: DataFrame, pattern: Sequence[str] = PATTERN_COLUMNS) -
     The users of a pattern are each linked to its first user, never to one another.
     """
     frauds = payments.where(is_fraud()).select("user_id", *pattern).dropna()
-    uses = materialize(frauds.distinct())
+    uses = checkpoint(frauds.distinct())
     edges = with_group_values(uses, pattern, {"b": F.min("user_id")}).select(
         F.col("user_id").alias("a"), "b"
     )
@@ -70,7 +70,7 @@ def _with_cores(points: DataFrame, max_gap: float, crowd: int, tree_options: dic
     leaders = points.join(crowded.select(F.col("leader").alias("node")), "node")
     linked = connected_components(CellIndex.build(leaders, **tree_options).links_within(max_gap))
     cores = crowded.join(linked.withColumnRenamed("node", "leader"), "leader", "left")
-    return materialize(
+    return checkpoint(
         lookup_join(cubed, cores, ["cube"], "left").select(
             *points.columns,
             F.coalesce("component", "leader", F.lit(_NO_CORE)).alias("core"),
@@ -84,13 +84,13 @@ def lookalike_clusters(
 ) -> DataFrame:
     """Search candidates joined by chains of scores of at least `min_score`. No link is missed."""
     max_gap = 4 * (1 - min_score)
-    payments = materialize(candidates.withColumn("node", F.monotonically_increasing_id()))
+    payments = checkpoint(candidates.withColumn("node", F.monotonically_increasing_id()))
     points = _with_cores(payments.select("node", "unit"), max_gap, crowd, tree_options)
     tree = CellTree.fit(points.where("stands_in"), **tree_options)
-    index = CellIndex(tree, materialize(tree.with_home_cell(points)), groups=["core"])
+    index = CellIndex(tree, checkpoint(tree.with_home_cell(points)), groups=["core"])
     to_cores = points.where(F.col("core") != _NO_CORE).selectExpr("node AS a", "bigint(core) AS b")
     members = connected_components(index.links_within(max_gap).union(to_cores).distinct())
-    clustered = materialize(payments.drop("unit").join(members, "node"))
+    clustered = checkpoint(payments.drop("unit").join(members, "node"))
     figures = {
         "cluster_id": F.min("neighbour_id"),
         "cluster_size": F.count("*"),
@@ -101,20 +101,13 @@ def lookalike_clusters(
     )
 
 
-def _gaps_to(centres: Sequence[Sequence[float]]) -> Column:
-    """The squared distances from `embedding` to each centre."""
-    squares = [
-        " + ".join(f"pow(embedding[{axis}] - {float(centre[axis])!r}D, 2)" for axis in AXES)
-        for centre in centres
-    ]
-    return F.expr(f"array({', '.join(squares)})")
-
-
 def _with_nearest(points: DataFrame, centres: Sequence[Sequence[float]], name: str) -> DataFrame:
-    """Add the index of the nearest centre as `name`, and the squared distance to it as `gap`."""
-    measured = points.withColumn("gaps", _gaps_to(centres)).withColumn("gap", F.array_min("gaps"))
-    index = (F.array_position("gaps", F.col("gap")) - 1).cast("int")
-    return measured.withColumn(name, index).drop("gaps")
+    """Add the squared distances to all centres as `gaps`, and the nearest's index as `name`."""
+    listed = F.lit([list(map(float, centre)) for centre in centres])
+    gaps = F.transform(listed, lambda centre: gap(F.col("embedding"), centre))
+    return points.withColumn("gaps", gaps).withColumn(
+        name, F.expr("int(array_position(gaps, array_min(gaps))) - 1")
+    )
 
 
 def embedding_segments(nodes: DataFrame, segments: int = 8, seed: int = 42) -> DataFrame:
@@ -124,48 +117,36 @@ def embedding_segments(nodes: DataFrame, segments: int = 8, seed: int = 42) -> D
     checked and, where needed, carried on: an empty segment restarts at the farthest point.
     Segments are numbered from 1 by their smallest id; `distance` is measured to their true mean.
     """
-    points = materialize(
-        nodes.where(F.col("embedding").isNotNull()).select(
-            "transaction_id", "fraud_label", "embedding"
-        )
-    )
-    centres = [[0.0] * len(AXES)]
-    if not points.isEmpty():
-        features = points.select(array_to_vector("embedding").alias("features"))
-        centres = KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3).fit(features).clusterCenters()
+    embedded = nodes.where(F.col("embedding").isNotNull())
+    points = checkpoint(embedded.select("transaction_id", "fraud_label", "embedding"))
+    if points.isEmpty():
+        return points.selectExpr("transaction_id", "fraud_label", "0 AS segment", "0D AS distance")
+    features = points.select(array_to_vector(F.col("embedding")).alias("features"))
+    centres = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(features).clusterCenters()
 
-    mean = F.array(*(F.avg(F.col("embedding")[axis]) for axis in AXES))
     while True:
         placed = _with_nearest(points, centres, "centre")
         # One row per centre.
-        groups = (
-            placed.groupBy("centre")
-            .agg(
-                F.min("transaction_id").alias("first_id"),
-                F.count("*").alias("size"),
-                mean.alias("mean"),
-            )
-            .orderBy("first_id")
-            .collect()
+        groups = placed.groupBy("centre").agg(
+            F.min("transaction_id").alias("first_id"),
+            F.count("*").alias("size"),
+            F.array(*(F.expr(f"avg(embedding[{axis}])") for axis in AXES)).alias("mean"),
         )
+        groups = sorted(groups.collect(), key=lambda group: group.first_id)
         means = [group.mean for group in groups]
+        numbers = F.array_position(F.lit([group.centre for group in groups]), F.col("centre"))
+        numbered = _with_nearest(placed.withColumn("segment", numbers.cast("int")), means, "nearest")
         if len(groups) < segments:
-            farthest = placed.where(F.col("gap") > 0).orderBy(F.desc("gap")).first()
-            if farthest:
-                centres = [*(centres[group.centre] for group in groups), farthest.embedding]
-                continue
-            break
-        moved = _with_nearest(placed, means, "nearest_mean").where(
-            F.col("centre") != F.get(F.lit([group.centre for group in groups]), "nearest_mean")
-        )
-        if moved.count() <= _UNSETTLED_SHARE * sum(group.size for group in groups):
-            break
-        centres = means
-
-    order = F.lit([group.centre for group in groups]).cast("array<int>")
-    own_mean = F.get(F.lit(means).cast("array<array<double>>"), F.col("segment") - 1)
-    return (
-        placed.withColumn("segment", F.array_position(order, F.col("centre")).cast("int"))
-        .withColumn("distance", F.sqrt(gap(F.col("embedding"), own_mean)))
-        .select("transaction_id", "fraud_label", "segment", "distance")
+            apart = placed.withColumn("gap", F.array_min("gaps")).where(F.col("gap") > 0)
+            farthest = apart.orderBy(F.desc("gap")).first()
+            if farthest is None:
+                break
+            centres = [*(centres[group.centre] for group in groups), farthest.embedding]
+        else:
+            unsettled = numbered.selectExpr("count_if(nearest + 1 != segment)").first()[0]
+            if unsettled <= _UNSETTLED_SHARE * sum(group.size for group in groups):
+                break
+            centres = means
+    return numbered.selectExpr(
+        "transaction_id", "fraud_label", "segment", "sqrt(gaps[segment - 1]) AS distance"
     )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.kernels import local_roots
-from tillwatch.operators.skew import lookup_join, with_group_values
-from tillwatch.sources.folders import materialize
+from tillwatch.operators.skew import lookup_join
+from tillwatch.sources.folders import checkpoint
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Give every node the roots that it has in any batch of edges, and the first as its `parent`.
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Every node with each `root` that it has in some batch of edges.
 
     Nodes are ranked by a fresh hash, so a fixed share of them is absorbed whatever their names.
     """
@@ -19,36 +19,37 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     ranked = edges.select(
         "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("a", "b"))
     )
-    roots = ranked.mapInArrow(local_roots, f"node {kind}, root {kind}").distinct()
-    first = F.min(F.struct(F.xxhash64(F.lit(seed), "root"), "root"))
-    return materialize(
-        with_group_values(materialize(roots), ["node"], {"first": first}).select(
-            "node", "root", F.col("first.root").alias("parent")
-        )
-    )
+    return checkpoint(ranked.mapInArrow(local_roots, f"node {kind}, root {kind}"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of every `node` in the undirected edges `a`-`b`, named by one of its nodes.
 
     Each task first merges what is connected within a batch of its own edges, like a map-side
-    combine. A node that got several roots links them, and those links are the next, much smaller
+    combine. A node that got several roots links them, and those links are the next, smaller
     graph. The number of passes grows with the logarithm of the size, not with the longest chain.
     """
-    parents = []
+    levels = []
     for seed in count():
-        roots = _contract(edges, seed)
-        parents.append(roots.where(F.col("root") == F.col("parent")).select("node", "parent"))
-        edges = roots.select(F.col("root").alias("a"), F.col("parent").alias("b"))
-        edges = edges.where(F.col("a") != F.col("b"))
-        if edges.isEmpty():
+        roots = _local_roots(edges, seed)
+        parents = checkpoint(
+            roots.groupBy("node").agg(
+                F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("parent"),
+                (F.min("root") < F.max("root")).alias("is_bridge"),
+            )
+        )
+        levels.append(parents.drop("is_bridge"))
+        bridges = parents.where("is_bridge")
+        if bridges.isEmpty():
             break
-        edges = edges.distinct()
+        stars = lookup_join(roots, bridges, ["node"]).selectExpr("root AS a", "parent AS b")
+        # Ranges keep each star's edges together, yet split a star that is too large for a task.
+        edges = stars.where("a != b").distinct().orderBy("b", "a")
 
-    components = parents.pop().withColumnRenamed("parent", "component")
-    for level in reversed(parents):
+    components = levels.pop().withColumnRenamed("parent", "component")
+    for level in reversed(levels):
         above = components.withColumnRenamed("node", "parent")
-        components = materialize(
+        components = checkpoint(
             lookup_join(level, above, ["parent"], "left").select(
                 "node", F.coalesce("component", "parent").alias("component")
             )

@@ -22,6 +22,11 @@ SOURCE_HEADERS = {name: HEADER_NAMES.get(name, name) for name in SOURCE_FIELDS}
 _LINE_COLUMNS = ["line_seq", "file_name", "line_no", "line_text"]
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `fields`, which are null if its quoting is broken."""
+    return lines.withColumn("fields", split_fields(F.col("line_text")))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """The lower-cased `header` fields of each file that has a well-formed header."""
     first_lines = (
@@ -58,7 +63,7 @@ def _places(header: Column, names: list[str]) -> Column:
 
 
 class Deliveries:
-    """Lines split into fields and bound to `columns`, a mapping of column to header name."""
+    """The result of `split_lines`, bound to `columns`, a mapping of column to header name."""
 
     def __init__(self, lines: DataFrame, columns: Mapping[str, str] = SOURCE_HEADERS):
         self._columns = list(columns)
@@ -75,19 +80,18 @@ class Deliveries:
             .when(size < width, "short")
             .otherwise("malformed")
         )
-        split = lines.withColumn("fields", split_fields(F.col("line_text")))
-        self._lines = lookup_join(split, self._layouts, ["file_name"], "left").withColumn(
-            "kind", kind
-        )
+        bound = lookup_join(lines, self._layouts, ["file_name"], "left")
+        self._lines = bound.withColumn("kind", kind)
 
     def records(self) -> DataFrame:
         """One row of untrimmed text per sound record. Absent and missing fields are null."""
-        fields = [
-            missing_to_null(F.expr(f"get(fields, places[{index}])")).alias(name)
-            for index, name in enumerate(self._columns)
-        ]
-        sound = self._lines.where(F.col("kind").isin("full", "short"))
-        return sound.select("line_seq", "file_name", *fields)
+        fields = [f"get(bound, {at}) AS `{name}`" for at, name in enumerate(self._columns)]
+        return (
+            self._lines.where(F.col("kind").isin("full", "short"))
+            .withColumn("bound", F.transform("places", lambda place: F.get("fields", place)))
+            .selectExpr("line_seq", "file_name", *fields)
+            .withColumns({name: missing_to_null(name) for name in self._columns})
+        )
 
     def malformed_lines(self) -> DataFrame:
         """Lines with broken quoting or surplus fields, and those of files without a header."""

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.parsing import missing_to_null
 from tillwatch.operators import cleaning, users
 from tillwatch.operators.ranking import first_per_key
 from tillwatch.operators.skew import null_safe_join
 from tillwatch.session import union_all
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import checkpoint, materialize
 from tillwatch.sources.store import Store, Table
 
 # What a payment contributes to its user's summary.
@@ -39,7 +40,7 @@ def _user_changes(store: Store, added: DataFrame, removed: DataFrame) -> dict[st
     sums = [F.sum(name).alias(name) for name in users.TALLY_SUMS]
     if store.has("tallies"):
         stored = store.read("tallies", matching=changed.select("user_id"))
-        tallies = materialize(
+        tallies = checkpoint(
             union_all([stored, changed.withColumn("changed", F.lit(True))])
             .groupBy(*_TALLY_KEYS)
             .agg(*sums, F.bool_or("changed").alias("changed"))
@@ -124,23 +125,18 @@ class PaymentLedger:
 
     def _accepted_versions(self, raw: DataFrame) -> DataFrame:
         """The delivered versions that are newer than the stored ones, given as `previous`."""
+        key = ["transaction_id"]
         incoming = cleaning.current_versions(raw.drop("delivery_date"))
+        if self.store.loads:
+            stored = self._versions().withColumn("transaction_id", F.col("raw_id"))
+            ids = raw.select(missing_to_null("transaction_id").alias("transaction_id")).distinct()
+            rivals = cleaning.dedup_latest(null_safe_join(stored, ids, key, "left_semi"))
+        else:
+            rivals = incoming.limit(0).withColumn("is_clean", F.lit(False))
         previous = F.struct("tx_timestamp", "row_seq", "is_clean", *SUMMARY_INPUTS)
-        if not self.store.loads:
-            absent = incoming.withColumn("is_clean", F.lit(False))
-            absent = absent.withColumn("previous", F.when(F.lit(False), previous))
-            return materialize(absent.drop("is_clean"))
-        incoming = materialize(incoming)
-        stored = self._versions().withColumn("transaction_id", F.col("raw_id"))
-        key = ["transaction_id"]
-        rivals = cleaning.dedup_latest(
-            null_safe_join(stored, incoming.select(key), key, "left_semi")
-        )
-        rivals = materialize(rivals.select(*key, previous.alias("previous")))
-        newer = F.struct("tx_timestamp", "row_seq") > F.struct(
-            "previous.tx_timestamp", "previous.row_seq"
-        )
-        return null_safe_join(incoming, rivals, key, "left").where(F.isnull("previous") | newer)
+        paired = null_safe_join(incoming, rivals.select(*key, previous.alias("previous")), key, "left")
+        is_newer = "(tx_timestamp, row_seq) > (previous.tx_timestamp, previous.row_seq)"
+        return checkpoint(paired.where(f"previous IS NULL OR {is_newer}"))
 
     def _changes(self, accepted: DataFrame) -> dict[str, DataFrame]:
         lineage = F.struct(
@@ -195,7 +191,7 @@ class UserSummaryStore:
             stored = self.store.read("payments", matching=added.select("transaction_id")).select(
                 "transaction_id", F.struct("version", *SUMMARY_INPUTS).alias("previous")
             )
-            accepted = materialize(
+            accepted = checkpoint(
                 added.join(stored, "transaction_id", "left").where(
                     F.isnull("previous") | (F.col("version") > F.col("previous.version"))
                 )

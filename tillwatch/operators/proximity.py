@@ -15,7 +15,7 @@ from tillwatch.functions.labels import is_fraud
 from tillwatch.operators.graph import TRANSACTION, VERTEX, PaymentGraph
 from tillwatch.operators.skew import hot_keys, is_hot, lookup_join
 from tillwatch.session import union_all
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import checkpoint, materialize
 
 
 class _Diffusion:
@@ -24,7 +24,7 @@ class _Diffusion:
     def __init__(self, graph: PaymentGraph, damping: float):
         self._damping = damping
         number = F.monotonically_increasing_id()
-        links = materialize(graph.links)
+        links = checkpoint(graph.links)
         self.entities = materialize(
             links.groupBy(VERTEX).agg(F.count("*").alias("degree")).withColumn("entity", number)
         )
@@ -35,7 +35,7 @@ class _Diffusion:
         )
         numbered = lookup_join(links, self.entities.drop("degree"), VERTEX)
         key = ["transaction_id"]
-        edges = materialize(
+        edges = checkpoint(
             lookup_join(numbered, self.payments, key, hot=graph.busy_ids).select(
                 "payment", "entity", "is_source", is_hot(key, graph.busy_ids).alias("is_busy")
             )
@@ -120,7 +120,7 @@ def fraud_proximity(graph: PaymentGraph, damping: float = 0.85, tolerance: float
     diffusion = _Diffusion(graph, damping)
     try:
         levels = _settle(diffusion, damping**2, tolerance)
-        payment_scores = materialize(diffusion.payment_scores(levels))
+        payment_scores = checkpoint(diffusion.payment_scores(levels))
     finally:
         diffusion.close()
     payments = diffusion.payments.join(payment_scores, "payment", "left").select(

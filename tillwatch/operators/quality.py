@@ -42,7 +42,7 @@ def _per_column(
 def _stacked(raw: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """One row per field of `raw`: its `column_name` and its text, null if missing."""
     fields = raw.unpivot([], list(columns), "column_name", name)
-    return fields.withColumn(name, missing_to_null(F.col(name)))
+    return fields.withColumn(name, missing_to_null(name))
 
 
 def null_counts(raw: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def null_counts(raw: DataFrame) -> DataFrame:
         raw,
         _payment_columns(raw),
         lambda name: {
-            "missing_rows": total - F.count(missing_to_null(F.col(name))),
+            "missing_rows": total - F.count(missing_to_null(name)),
             "total_rows": total,
         },
     )
@@ -103,7 +103,7 @@ def approx_profile(raw: DataFrame) -> DataFrame:
 def mark_filled_numbers(raw: DataFrame) -> DataFrame:
     """Note in `filled` which numeric fields hold any text, to tell junk from gaps after typing."""
     filled = [
-        missing_to_null(F.col(name)).isNotNull().alias(name)
+        missing_to_null(name).isNotNull().alias(name)
         for name in _NUMERIC_FIELDS
         if name in raw.columns
     ]
@@ -131,7 +131,7 @@ def blank_string_counts(valid: DataFrame) -> DataFrame:
     counts = _per_column(
         valid,
         cleaning.text_columns(valid),
-        lambda name: {"blank_rows": F.count_if(strip(F.col(name)) == "")},
+        lambda name: {"blank_rows": F.count_if(strip(name) == "")},
     )
     return counts.where(F.col("blank_rows") > 0)
 
@@ -243,9 +243,9 @@ def row_outcomes(typed: DataFrame) -> DataFrame:
 def version_history(raw: DataFrame) -> DataFrame:
     """Per raw id: its current row, its first time, and how often it was sent and changed."""
     versions = raw.select(
-        missing_to_null(F.col("transaction_id")).alias("transaction_id"),
-        parse_time(F.col("tx_timestamp")).alias("tx_timestamp"),
-        fingerprint(*(missing_to_null(F.col(name)) for name in SOURCE_FIELDS)).alias("content"),
+        missing_to_null("transaction_id").alias("transaction_id"),
+        parse_time("tx_timestamp").alias("tx_timestamp"),
+        fingerprint(*(missing_to_null(name) for name in SOURCE_FIELDS)).alias("content"),
         "row_seq",
     )
     contents = (
@@ -294,4 +294,5 @@ def faulty_records(raw: DataFrame) -> DataFrame:
     checks.append(("tx_timestamp", F.isnull("tx_timestamp")))
     names = [F.when(broken, name) for name, broken in sorted(checks, key=operator.itemgetter(0))]
     marked = typed.select("delivered.*", F.concat_ws(",", *names).alias("faulty_fields"))
-    return marked.where(F.col("faulty_fields") != "")
+    # A filter would be pushed below the typing and repeat it; an empty array drops the row too.
+    return marked.withColumn("faulty_fields", F.explode(F.array_remove(F.array("faulty_fields"), "")))

@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.sources.folders import materialize
+from tillwatch.session import collect_at_most, small_frame
+from tillwatch.sources.folders import checkpoint
 
 Order = Sequence[Column | str]
 
+MAX_GROUPS = 10_000
 _SKETCH_ACCURACY = 2_000
 # The sketch's rank error is at most 1 / accuracy; a bracket reaches four times as far.
 _BRACKET = 4 / _SKETCH_ACCURACY
@@ -34,7 +36,7 @@ def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 
 def with_positions(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 0 in the given order, with a single range shuffle."""
-    sliced = materialize(
+    sliced = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()})
@@ -62,7 +64,7 @@ def with_running_sums(
     the group's earlier ranges. Keys and summed columns must not be null, and `order` must be
     unique within a group.
     """
-    sliced = materialize(
+    sliced = checkpoint(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     group = Window.partitionBy(*keys)
@@ -100,7 +102,7 @@ def order_statistics(
     shares: Sequence[float],
     ranks: Mapping[str, Column],
 ) -> DataFrame:
-    """The exact `value` at given ranks of each group, without sorting the group.
+    """The exact `value` at given ranks of up to `MAX_GROUPS` large groups, without sorting them.
 
     `ranks` maps output names to ranks from 1, as expressions on the keys and the group size `n`.
     Each must lie at or next to one of the quantiles `shares`. A sketch brackets those quantiles;
@@ -111,14 +113,17 @@ def order_statistics(
     """
     keys, value = list(keys), F.col("value")
     ends = [min(max(share + side * _BRACKET, 0.0), 1.0) for share in shares for side in (-1, 1)]
-    brackets = materialize(
-        values.groupBy(*keys).agg(F.percentile_approx(value, ends, _SKETCH_ACCURACY).alias("ends"))
+    sketched = values.groupBy(*keys).agg(
+        F.percentile_approx(value, ends, _SKETCH_ACCURACY).alias("ends")
+    )
+    brackets = small_frame(
+        values.sparkSession, collect_at_most(sketched, MAX_GROUPS, "groups"), sketched.schema
     )
     bounds = [(F.col("ends")[at], F.col("ends")[at + 1]) for at in range(0, len(ends), 2)]
     inside = reduce(operator.or_, (value.between(low, high) for low, high in bounds))
     stretch = reduce(operator.add, ((value > high).cast("int") for _, high in bounds))
     runs = (
-        values.join(brackets, keys)
+        values.join(F.broadcast(brackets), keys)
         .groupBy(*keys, stretch.alias("stretch"), F.when(inside, value).alias("single"))
         .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
     )

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import is_fraud
-from tillwatch.functions.vectors import AXES, gap, similarity, unit_vector
+from tillwatch.functions.vectors import AXES, gap, similarity, with_unit_vector
 from tillwatch.operators.cells import CellTree
 from tillwatch.operators.embeddings import Scaling, build_embedding
 from tillwatch.operators.graph import transaction_nodes
 from tillwatch.operators.neighbours import CellIndex
 from tillwatch.operators.ranking import top
 from tillwatch.operators.skew import lookup_join
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import checkpoint, materialize
 from tillwatch.sources.store import Store, Table
 
 SHOWN_PROPERTIES = ["transaction_amount", "risk_score", "fraud_label"]
@@ -25,11 +25,8 @@ APPROXIMATE = 0.5
 
 
 def _as_entries(nodes: DataFrame, *carry: str) -> DataFrame:
-    return nodes.select(
-        F.col("transaction_id").alias("neighbour_id"),
-        unit_vector(F.col("embedding")).alias("unit"),
-        *SHOWN_PROPERTIES,
-        *carry,
+    return with_unit_vector(nodes).select(
+        F.col("transaction_id").alias("neighbour_id"), "unit", *SHOWN_PROPERTIES, *carry
     )
 
 
@@ -115,13 +112,10 @@ def fraud_votes(index: CellIndex, standardized: DataFrame, voters: int = 10) ->
 
     An earlier version of the payment itself has no vote.
     """
-    probes = standardized.withColumn("embedding", build_embedding()).select(
-        F.col("row_seq").alias("probe_id"),
-        "transaction_id",
-        unit_vector(F.col("embedding")).alias("unit"),
-        F.lit(voters + 1).alias("k"),
+    probes = with_unit_vector(standardized.withColumn("embedding", build_embedding())).select(
+        F.col("row_seq").alias("probe_id"), "transaction_id", "unit", F.lit(voters + 1).alias("k")
     )
-    matches = index.nearest(materialize(probes).where(F.col("unit").isNotNull()), voters + 1)
+    matches = index.nearest(checkpoint(probes).where(F.col("unit").isNotNull()), voters + 1)
     return (
         _other_than_itself(matches)
         .groupBy(F.col("probe_id").alias("row_seq"), "transaction_id")
@@ -176,7 +170,7 @@ class StoredIndex:
         """Index transaction vertices. Returns False, doing nothing, if the index exists."""
         if self.exists():
             return False
-        entries = materialize(_as_entries(nodes, "row_seq").withColumn("generation", F.lit(0)))
+        entries = checkpoint(_as_entries(nodes, "row_seq").withColumn("generation", F.lit(0)))
         tree = CellTree.fit(entries.where(F.col("unit").isNotNull()), **tree_options)
         self.store.commit(
             "build",
@@ -213,7 +207,7 @@ class StoredIndex:
         """The current entries, ready to be searched."""
         entries = self.store.read("entries").where(F.col("unit").isNotNull())
         entries = entries.drop("row_seq", "generation")
-        return CellIndex(self._tree(), materialize(entries) if self.store.loads[1:] else entries)
+        return CellIndex(self._tree(), checkpoint(entries) if self.store.loads[1:] else entries)
 
     def known_ids(self) -> DataFrame:
         """Every indexed `transaction_id`, and whether it is `searchable`."""

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import is_labelled
 from tillwatch.operators import cleaning, distributions, feature_checks, fraud_rates, users
-from tillwatch.plans.cleaning import write_tables
 from tillwatch.schema import MODEL_FEATURES, NUMERIC_FEATURES, VECTOR_FEATURES
 from tillwatch.session import union_all
-from tillwatch.sources.folders import materialize, scratch_path
+from tillwatch.sources.csv_tables import write_tables
+from tillwatch.sources.folders import checkpoint, scratch_path
 from tillwatch.sources.tables import read_distinct_updates, read_history, read_raw
 
 _FLAG_CHARTS = ("previous_fraudulent_activity", "ip_address_flag")
@@ -136,7 +136,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature in the updates has moved from the history."""
-    updates = materialize(read_distinct_updates(spark, data_dir, MODEL_FEATURES))
+    updates = checkpoint(read_distinct_updates(spark, data_dir, MODEL_FEATURES))
     return feature_checks.feature_drift(read_history(spark, data_dir), updates)
 
 

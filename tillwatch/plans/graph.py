@@ -11,8 +11,8 @@ from tillwatch.operators.embeddings import Scaling, embedding_parts, standardize
 from tillwatch.operators.graph import PROPERTIES, TRANSACTION, PaymentGraph, transaction_nodes
 from tillwatch.operators.graph_store import GraphStore
 from tillwatch.operators.similarity import StoredIndex
-from tillwatch.session import run_together, union_all
-from tillwatch.sources.csv_tables import publish
+from tillwatch.session import run_together, union_all, use_all_cores
+from tillwatch.sources.csv_tables import write_csv
 from tillwatch.sources.folders import materialize, scratch_path
 from tillwatch.sources.tables import read_history, read_updates
 
@@ -31,7 +31,7 @@ def run_import(payments: DataFrame, store: GraphStore) -> bool:
     """
     spark, root = payments.sparkSession, store.store.root
     scaling = Scaling.fit(payments)
-    exported = publish(scaling.standardize(payments), f"{root}/{EXPORT_FOLDER}")
+    exported = write_csv(scaling.standardize(use_all_cores(payments)), root, EXPORT_FOLDER)
     loaded = not store.has_transactions() and store.load_once(materialize(exported), scaling)
     graph = store.graph()
     if store.has_transactions():

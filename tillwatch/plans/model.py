@@ -7,9 +7,9 @@ from tillwatch.functions.times import week_start
 from tillwatch.operators import cleaning, features, metrics, model_checks
 from tillwatch.operators.forest import COMPACT, ForestSettings, FraudForest
 from tillwatch.operators.model_checks import Holdout
-from tillwatch.plans.cleaning import write_tables
 from tillwatch.schema import MODEL_FEATURES
-from tillwatch.session import union_all
+from tillwatch.session import union_all, use_all_cores
+from tillwatch.sources.csv_tables import write_tables
 from tillwatch.sources.folders import scratch_path
 from tillwatch.sources.tables import read_distinct_updates, read_history, read_raw
 
@@ -44,9 +44,9 @@ def _full_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return FraudForest.fit(_split_history(spark, data_dir).where("NOT is_test")).importances(spark)
 
 
-def save_history_forest(spark: SparkSession, data_dir: str, model_path: str) -> None:
+def save_history_forest(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Train a compact forest on the whole history and save it."""
-    FraudForest.fit(_labelled_history(spark, data_dir), COMPACT).save(spark, model_path)
+    FraudForest.fit(_labelled_history(spark, data_dir), COMPACT).save(spark, folder)
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +95,10 @@ def forest_grouped_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_score_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None):
     """Train and save a forest, then score the updates with the saved model into a table."""
     folder = output_dir or scratch_path(spark, "model")
-    save_history_forest(spark, data_dir, f"{folder}/forest")
-    updates = read_distinct_updates(spark, data_dir, ["transaction_id", "fraud_label", *MODEL_FEATURES])
-    scores = FraudForest.load(spark, f"{folder}/forest").score(updates).drop(*MODEL_FEATURES)
+    save_history_forest(spark, data_dir, folder)
+    columns = ["transaction_id", "fraud_label", *MODEL_FEATURES]
+    updates = use_all_cores(read_distinct_updates(spark, data_dir, columns))
+    scores = FraudForest.load(spark, folder).score(updates).drop(*MODEL_FEATURES)
     scores.write.mode("overwrite").parquet(f"{folder}/scores")
     return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import cleaning, quality
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import checkpoint
 from tillwatch.sources.tables import read_raw
 
 
@@ -68,7 +68,7 @@ def transaction_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def output_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout and fill of the clean table and the user table."""
-    current = materialize(cleaning.current_versions(read_raw(spark, data_dir)))
+    current = checkpoint(cleaning.current_versions(read_raw(spark, data_dir)))
     outputs = cleaning.cleaning_outputs(current)
     return quality.table_summary(outputs.clean, "clean").union(
         quality.table_summary(outputs.users, "users")

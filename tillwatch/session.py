@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ def build_session(master: str | None = None, settings: Mapping | None = None) ->
     builder = SparkSession.builder.appName("tillwatch").config(
         map={
             "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -62,6 +63,20 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Fetch a result that has to be small, and fail rather than fetch more than `limit` rows."""
+    fetched = rows.limit(limit + 1).collect()
+    if len(fetched) > limit:
+        raise ValueError(f"there are more than {limit} {what}")
+    return fetched
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows from fewer files than there are cores, ahead of a step that is slow per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "row_seq") if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -85,20 +85,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_run_folders[key]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, where they survive the loss of executors."""
+    with _lock:
+        _shared_folder(rows.sparkSession)
+    # Renaming gives the columns new identities, so the copy can meet its own source in a join.
+    return rows.toDF(*rows.columns).checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared scratch space and read them from there.
+    """Like `checkpoint`, but as a Parquet table.
 
-    This cuts the lineage in a way that survives the loss of executors. Being Parquet, the copy
-    lets each reader prune columns, and gives the optimizer a true size to choose joins by.
+    That costs more to write. It pays where readers need few of the columns, or where the
+    optimizer should know the true size in order to choose between a broadcast and a shuffle.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for rows whose partitions and order must stay exactly as they are."""
-    with _lock:
-        _shared_folder(rows.sparkSession)
-    return rows.checkpoint()

@@ -41,7 +41,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     changes = {}
     for column, kind in TABLE_FIELDS[name].items():
         if column in found and kind == "double":
-            changes[column] = finite(F.col(column).cast(kind))
+            changes[column] = finite(column)
         elif found.get(column, kind) != kind:
             changes[column] = F.col(column).cast(kind)
     return rows.withColumns(changes) if changes else rows

@@ -12,7 +12,7 @@ from tillwatch.functions.times import utc_hour_start
 from tillwatch.operators import cleaning, quality, users
 from tillwatch.operators.ledger import PaymentLedger
 from tillwatch.schema import SOURCE_FIELDS
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import checkpoint, materialize
 from tillwatch.sources.store import Store, Table
 from tillwatch.streaming.runner import UNTIL_DRAINED, for_each_batch, start
 
@@ -47,7 +47,7 @@ def _valid_once(raw: DataFrame, text_column: str) -> DataFrame:
     """
     marked = raw.withColumn("content", fingerprint(*SOURCE_FIELDS))
     valid, _ = cleaning.split_rejects(cleaning.drop_untimed(cleaning.type_fields(marked)))
-    text = F.nullif(normalize(F.col(text_column)), F.lit("")).alias(text_column)
+    text = F.nullif(normalize(text_column), F.lit("")).alias(text_column)
     return (
         valid.select("content", "tx_timestamp", "transaction_amount", "fraud_label", text)
         .dropDuplicates(["content"])
@@ -76,7 +76,7 @@ class HourlyMonitor:
 
     def _upsert(self, load: str, changed: DataFrame) -> None:
         # A repeated batch must still be computed, for Spark to save its state.
-        changed = materialize(changed)
+        changed = checkpoint(changed)
         if load not in self.store.loads:
             self.store.commit(load, {"hours": changed})
 
@@ -109,7 +109,7 @@ class BurstMonitor:
         if not self.store.loads:
             self.store.commit(load, {"runs": users.merge_spans(spans, self._gap_seconds)})
             return
-        stored = materialize(self.store.read("runs", matching=spans.select("user_id")))
+        stored = checkpoint(self.store.read("runs", matching=spans.select("user_id")))
         merged = users.merge_spans(stored.unionByName(spans), self._gap_seconds)
         key = ["user_id", "started_at"]
         before = stored.select(*key, F.col("n").alias("stored_n"))

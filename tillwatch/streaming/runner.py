@@ -14,6 +14,8 @@ from tillwatch.sources.tables import TABLE_FIELDS, conform, table_path
 # Work off what has arrived, then stop. Use `{"processingTime": "1 minute"}` to keep running.
 UNTIL_DRAINED = {"availableNow": True}
 
+_MIN_PIECE_ROWS = 10_000
+
 # Rows count however late they come, so state is never evicted and must not live on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,21 +25,23 @@ _STATE_SETTINGS = {
 }
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, inbox: str, batches: int = 3):
+def replay(spark: SparkSession, data_dir: str, table: str, root: str, batches: int = 3):
     """Read an input table as a stream of about `batches` batches, for a backfill.
 
-    A table with too few files for that is first copied to `inbox` in pieces, in its stored order.
+    A table with too few files for that is first copied to `<root>/inbox` in pieces, in its order.
     """
     folder = table_path(data_dir, table)
     stored = spark.read.parquet(folder)
     if len(stored.inputFiles()) < batches:
-        folder = inbox
-        if not exists(spark, f"{inbox}/_SUCCESS"):
-            writer = conform(stored, table).write.mode("overwrite")
-            writer.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(inbox)
+        folder = f"{root}/inbox"
+        if not exists(spark, f"{folder}/_SUCCESS"):
+            batch_rows = stored.count() / batches
+            tasks = min(batch_rows // _MIN_PIECE_ROWS + 1, spark.sparkContext.defaultParallelism)
+            writer = stored.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks))
+            writer.mode("overwrite").parquet(folder)
     schema = ddl(TABLE_FIELDS[table])
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    per_batch = math.ceil(len(spark.read.schema(schema).parquet(folder).inputFiles()) / batches)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
     return conform(reader.parquet(folder), table)
 
 
