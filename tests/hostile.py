@@ -52,16 +52,21 @@ _ODD_CLEAN = {
 _NEVER_NULL = {"transaction_amount", "amount_to_balance_ratio", "tx_hour", "fraud_label"}
 
 
-def write_table(folder: Path, name: str, rows: list[dict], files: int = 1) -> None:
+def write_rows(path: Path, table: str, rows: list[dict]) -> None:
+    """Write one Parquet file with the columns of an input table."""
+    fields = [(column, _ARROW_TYPES[kind]) for column, kind in TABLE_FIELDS[table].items()]
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), path)
+
+
+def write_table(folder: Path, table: str, rows: list[dict], files: int = 1) -> None:
     """Store rows as an input table: one Parquet file, or a folder of several."""
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in TABLE_FIELDS[name].items()])
-    path = Path(table_path(str(folder), name))
+    path = Path(table_path(str(folder), table))
     if files == 1:
-        pq.write_table(pa.Table.from_pylist(rows, schema), path)
+        write_rows(path, table, rows)
         return
     path.mkdir()
     for part in range(files):
-        pq.write_table(pa.Table.from_pylist(rows[part::files], schema), path / f"{part}.parquet")
+        write_rows(path / f"{part}.parquet", table, rows[part::files])
 
 
 def _payment(rng: random.Random, number: int) -> dict:

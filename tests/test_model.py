@@ -139,7 +139,7 @@ def test_updates_get_the_same_scores_in_batch_and_stream(spark, tables_dir, tmp_
     assert pairwise_auc(scores.fraud_label, scores.fraud_probability) > baseline + 0.03
 
     root = tmp_path / "stream"
-    FraudForest.load(spark, str(tmp_path / "forest")).save(spark, str(root / "forest"))
+    FraudForest.load(spark, str(tmp_path)).save(spark, str(root))
     saved_at = (root / "forest" / "encoding.json").stat().st_mtime_ns
     streamed = streams.stream_forest_scores(spark, tables_dir, str(root))
     assert_same_table(streamed, batch.drop("fraud_label"))
