@@ -24,7 +24,8 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-_ODD_TEXT = ["", " ", "\xa0", "null", "Null", "nan", 'a "b", c', "back\\slash\\", "#1", "😀", "\uffee"]
+# The last two sort differently by code point than by UTF-16 unit.
+_ODD_TEXT = ["", " ", "\xa0", "null", "Null", "nan", 'a "b", c', "a\\b\\", "#1", "😀", "\uffee"]
 _ODD_RAW = {
     "string": [None, "NA", "\u3000Padded\t", "line\nbreak", "cr\rlf\r\nend", *_ODD_TEXT],
     "double": [None, "", " ", "3d", "0x1p3", "inf", "1e999", "-1", "0", " 5. ", ".5e1", "7\n"],
@@ -129,7 +130,8 @@ def _raw_rows(rng: random.Random, count: int) -> list[dict]:
         if rows and rng.random() < 0.05:
             row = dict(rng.choice(rows))
         delivered = time.date() + timedelta(days=rng.choice([0, 0, 0, 1, 6, -1]))
-        rows.append(row | {"row_seq": 2 * number, "delivery_date": max(delivered, date(2024, 2, 19))})
+        delivered = max(delivered, date(2024, 2, 19))
+        rows.append(row | {"row_seq": 2 * number, "delivery_date": delivered})
     return rows
 
 

@@ -10,9 +10,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.frames import small_frame
 from tillwatch.plans.common_sql import WITH_PAYMENTS
 from tillwatch.schema import CLEAN_FIELDS, ddl
-from tillwatch.session import small_frame
 from tillwatch.sources.tables import TABLE_FIELDS, table_path
 
 

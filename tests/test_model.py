@@ -1,4 +1,4 @@
-"""Splits, encoding and the forest, judged on held-out payments."""
+"""Splits, encoding and the forest, measured on held-out payments."""
 
 import math
 
@@ -100,10 +100,11 @@ def test_the_full_model_job_beats_the_failed_count(spark, sample_dir, tmp_path):
     good, bad = report["evaluation"].orderBy("fraud_label").collect()
     assert good.support + bad.support == math.ceil(len(payments) / 5)
     assert bad.train_rows + bad.support == payments.fraud_label.sum()
-    assert bad.class_weight == pytest.approx((good.train_rows + bad.train_rows) / 2 / bad.train_rows)
+    trained, flagged = good.train_rows + bad.train_rows, good.predicted_1 + bad.predicted_1
+    assert bad.class_weight == pytest.approx(trained / 2 / bad.train_rows)
     assert bad.predicted_0 + bad.predicted_1 == bad.support
     assert bad.recall_score == pytest.approx(bad.predicted_1 / bad.support)
-    assert bad.precision_score == pytest.approx(bad.predicted_1 / (bad.predicted_1 + good.predicted_1))
+    assert bad.precision_score == pytest.approx(bad.predicted_1 / flagged)
     right = good.predicted_0 + bad.predicted_1
     assert good.accuracy == pytest.approx(right / (good.support + bad.support))
     assert bad.roc_auc > pairwise_auc(payments.fraud_label, payments[FAILED]) + 0.03

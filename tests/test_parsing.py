@@ -8,10 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tillwatch.frames import small_frame
 from tillwatch.functions import parsing
 from tillwatch.functions.csv_line import split_fields
 from tillwatch.functions.times import utc_date, utc_hour
-from tillwatch.session import small_frame, temporary_settings
+from tillwatch.session import temporary_settings
 
 
 def texts(spark, values):
@@ -31,7 +32,11 @@ def parsed(spark, values, kind, **options):
             {"5.": 5, ".5": 0.5, " -1.5E2 ": -150, "+3": 3, "1e-999": 0},
             ["12,50", "3d", "2f", "1_000", "0x1p3", "inf", "NaN", "1e999", "\t1", "1\n", "１２", "."],
         ),
-        ("int", {"1.0": 1, "2": 2, "-2147483648": -(2**31)}, ["0.5", "yes", "2147483648", " ", None]),
+        (
+            "int",
+            {"1.0": 1, "2": 2, "-2147483648": -(2**31)},
+            ["0.5", "yes", "2147483648", " ", None],
+        ),
         ("string", {"Null": "Null", " NA": " NA", " ": " "}, parsing.MISSING_TOKENS),
     ],
 )

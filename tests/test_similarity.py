@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import clean_table, components, duck, tuples
+from tillwatch.frames import small_frame
 from tillwatch.operators import clusters, neighbours, similarity
 from tillwatch.operators.embeddings import Scaling, standardize
 from tillwatch.operators.graph import transaction_nodes
@@ -13,7 +14,6 @@ from tillwatch.operators.neighbours import CellIndex
 from tillwatch.plans import similarity as plans
 from tillwatch.plans.common_sql import WITH_GRAPH, WITH_MERGED_GRAPH
 from tillwatch.schema import EMBEDDING_COLUMNS
-from tillwatch.session import small_frame
 
 
 def unit(vectors) -> np.ndarray:

@@ -40,7 +40,7 @@ def test_stages_run_one_by_one_from_a_csv_file(spark, tmp_path, monkeypatch, cap
     source.write_text("\n".join(map(",".join, [header, *(row.values() for row in payments)])))
 
     def run(*arguments: str) -> str:
-        cli.main([*arguments, "--output", str(tmp_path / "out"), "--graph", str(tmp_path / "graph")])
+        cli.main([*arguments, "--output", f"{tmp_path}/out", "--graph", f"{tmp_path}/graph"])
         return capsys.readouterr().out.replace(" ", "")
 
     assert "|etl|clean|40|" in run("etl", "--input", str(source))

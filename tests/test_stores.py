@@ -5,9 +5,9 @@ from unittest.mock import Mock
 import pytest
 
 from tests.support import assert_same_table, clean_table, raw_feed, tuples
+from tillwatch.frames import small_frame, union_all
 from tillwatch.operators import cleaning
 from tillwatch.operators.ledger import PaymentLedgerWithUsers, UserSummaryStore
-from tillwatch.session import small_frame, union_all
 from tillwatch.sources.folders import scratch_path
 from tillwatch.sources.store import Store, Table
 

@@ -135,7 +135,8 @@ def embedding_segments(nodes: DataFrame, segments: int = 8, seed: int = 42) -> D
         groups = sorted(groups.collect(), key=lambda group: group.first_id)
         means = [group.mean for group in groups]
         numbers = F.array_position(F.lit([group.centre for group in groups]), F.col("centre"))
-        numbered = _with_nearest(placed.withColumn("segment", numbers.cast("int")), means, "nearest")
+        numbered = placed.withColumn("segment", numbers.cast("int"))
+        numbered = _with_nearest(numbered, means, "nearest")
         if len(groups) < segments:
             apart = placed.withColumn("gap", F.array_min("gaps")).where(F.col("gap") > 0)
             farthest = apart.orderBy(F.desc("gap")).first()

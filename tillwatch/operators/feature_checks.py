@@ -6,9 +6,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import small_frame, union_all
 from tillwatch.operators.ranking import with_running_sums
 from tillwatch.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from tillwatch.session import small_frame, union_all
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

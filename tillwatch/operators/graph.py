@@ -11,11 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import small_frame, union_all
 from tillwatch.operators.embeddings import build_embedding
 from tillwatch.operators.ranking import first_per_key
 from tillwatch.operators.skew import hot_keys, lookup_join
 from tillwatch.schema import EMBEDDING_COLUMNS, require_columns
-from tillwatch.session import small_frame, union_all
 
 
 class Relation(NamedTuple):
@@ -65,8 +65,8 @@ def transaction_nodes(payments: DataFrame) -> DataFrame:
     if EMBEDDING_COLUMNS[0] in payments.columns:
         properties.append(build_embedding().alias("embedding"))
     identified = payments.where(F.col("transaction_id").isNotNull())
-    latest = first_per_key(identified, ["transaction_id"], [F.desc("row_seq")])
-    return latest.select("transaction_id", "row_seq", *properties)
+    versions = identified.select("transaction_id", "row_seq", *properties)
+    return first_per_key(versions, ["transaction_id"], [F.desc("row_seq")])
 
 
 def _mentions(payments: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.functions.parsing import missing_to_null
 from tillwatch.operators import cleaning, users
 from tillwatch.operators.ranking import first_per_key
 from tillwatch.operators.skew import null_safe_join
-from tillwatch.session import union_all
 from tillwatch.sources.folders import checkpoint, materialize
 from tillwatch.sources.store import Store, Table
 
@@ -134,7 +134,8 @@ class PaymentLedger:
         else:
             rivals = incoming.limit(0).withColumn("is_clean", F.lit(False))
         previous = F.struct("tx_timestamp", "row_seq", "is_clean", *SUMMARY_INPUTS)
-        paired = null_safe_join(incoming, rivals.select(*key, previous.alias("previous")), key, "left")
+        rivals = rivals.select(*key, previous.alias("previous"))
+        paired = null_safe_join(incoming, rivals, key, "left")
         is_newer = "(tx_timestamp, row_seq) > (previous.tx_timestamp, previous.row_seq)"
         return checkpoint(paired.where(f"previous IS NULL OR {is_newer}"))
 

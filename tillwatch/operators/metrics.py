@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.frames import aggregate_to_rows
 from tillwatch.functions.labels import fraud_amount, fraud_figures, is_fraud, is_labelled
 from tillwatch.operators.ranking import with_positions, with_running_sums
 
@@ -119,14 +120,9 @@ def _ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def _as_rows(predictions: DataFrame, lines: Sequence[dict[str, Column]]) -> DataFrame:
-    structs = [F.struct(*(value.alias(name) for name, value in line.items())) for line in lines]
-    return predictions.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
-
-
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """Rows per `fraud_label` and `predicted_label`: always four cells, empty ones included."""
-    return _as_rows(
+    return aggregate_to_rows(
         predictions,
         [
             {"fraud_label": F.lit(a), "predicted_label": F.lit(p), "n": _cell(a, p)}
@@ -164,7 +160,8 @@ def classification_report(predictions: DataFrame, digits: int | None = 4) -> Dat
         },
     }
     lines |= {name: line | {"support": total} for name, line in means.items()}
-    report = _as_rows(predictions, [{"line": F.lit(name), **line} for name, line in lines.items()])
+    named = [{"line": F.lit(name), **line} for name, line in lines.items()]
+    report = aggregate_to_rows(predictions, named)
     if digits is None:
         return report
     return report.withColumns({name: F.round(name, digits) for name in scores})

@@ -7,46 +7,53 @@ to pass. Chebyshev acceleration then needs about a quarter of the passes of plai
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.functions.labels import is_fraud
 from tillwatch.operators.graph import TRANSACTION, VERTEX, PaymentGraph
-from tillwatch.operators.skew import hot_keys, is_hot, lookup_join
-from tillwatch.session import union_all
+from tillwatch.operators.skew import heaviest_keys, is_hot, lookup_join
+from tillwatch.session import run_together
 from tillwatch.sources.folders import checkpoint, materialize
 
+_EDGES_PER_TASK = 5_000_000
+
 
 class _Diffusion:
     """The graph's edges between numbered vertices, laid out for repeated passes."""
 
     def __init__(self, graph: PaymentGraph, damping: float):
         self._damping = damping
-        number = F.monotonically_increasing_id()
-        links = checkpoint(graph.links)
+        spark, key = graph.links.sparkSession, ["transaction_id"]
+        number, degree = F.monotonically_increasing_id(), F.col("degree")
+        payments = graph.transactions.select(
+            *key, is_fraud().alias("is_source"), number.alias("payment")
+        )
+        stored = [partial(checkpoint, graph.links), partial(materialize, payments)]
+        links, self.payments, busy = run_together(spark, [*stored, lambda: graph.busy_ids])
         self.entities = materialize(
             links.groupBy(VERTEX).agg(F.count("*").alias("degree")).withColumn("entity", number)
         )
-        self.payments = materialize(
-            graph.transactions.select(
-                "transaction_id", is_fraud().alias("is_source"), number.alias("payment")
-            )
-        )
-        numbered = lookup_join(links, self.entities.drop("degree"), VERTEX)
-        key = ["transaction_id"]
+        self._hubs = heaviest_keys(self.entities, ["entity"], degree)
+        hubs = heaviest_keys(self.entities, VERTEX, degree)
+        numbered = lookup_join(links, self.entities, VERTEX, hot=hubs)
         edges = checkpoint(
-            lookup_join(numbered, self.payments, key, hot=graph.busy_ids).select(
-                "payment", "entity", "is_source", is_hot(key, graph.busy_ids).alias("is_busy")
+            lookup_join(numbered, self.payments, key, hot=busy).select(
+                "payment", "entity", "is_source", is_hot(key, busy).alias("is_busy")
             )
         )
-        self._hubs = hot_keys(edges, ["entity"])
-        self._sources = edges.where("is_source").select("payment").distinct().count()
+        size, self._sources = edges.selectExpr(
+            "count(*)", "count(DISTINCT if(is_source, payment, NULL))"
+        ).first()
         # Cached by payment, ordinary edges stay in place during a pass. The edges of the few hot
         # payments are left spread out, and get their payments' levels by broadcast.
-        ordinary = edges.where("NOT is_busy").repartition("payment").sortWithinPartitions("payment")
-        self._ordinary = ordinary.drop("is_busy").persist()
-        self._busy = edges.where("is_busy").drop("is_busy") if graph.busy_ids else None
+        tasks = max(spark.sparkContext.defaultParallelism, size // _EDGES_PER_TASK)
+        ordinary = edges.where("NOT is_busy").drop("is_busy").repartition(tasks, "payment")
+        self._ordinary = ordinary.sortWithinPartitions("payment").persist()
+        self._busy = edges.where("is_busy").drop("is_busy") if busy else None
 
     def close(self) -> None:
         self._ordinary.unpersist()

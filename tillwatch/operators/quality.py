@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import aggregate_to_rows, small_frame, union_all
 from tillwatch.functions.parsing import fingerprint, missing_to_null, parse_time, strip
 from tillwatch.functions.times import utc_date
 from tillwatch.operators import cleaning
 from tillwatch.operators.skew import with_group_values
 from tillwatch.schema import BOOKKEEPING, FLAG_FIELDS, NUMBER_FIELDS, SOURCE_FIELDS
-from tillwatch.session import union_all
 from tillwatch.sources.folders import materialize
 
 _NUMERIC_FIELDS = NUMBER_FIELDS + FLAG_FIELDS
@@ -27,16 +27,11 @@ def _payment_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in BOOKKEEPING]
 
 
-def _report(rows: DataFrame, lines: Sequence[Mapping[str, Column]]) -> DataFrame:
-    """One output row per line of constants and aggregates, all from a single pass over `rows`."""
-    structs = [F.struct(*(value.alias(name) for name, value in line.items())) for line in lines]
-    return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
-
-
 def _per_column(
     rows: DataFrame, columns: Sequence[str], figures: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:
-    return _report(rows, [{"column_name": F.lit(name), **figures(name)} for name in columns])
+    lines = [{"column_name": F.lit(name), **figures(name)} for name in columns]
+    return aggregate_to_rows(rows, lines)
 
 
 def _stacked(raw: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
@@ -87,9 +82,7 @@ def approx_profile(raw: DataFrame) -> DataFrame:
             F.min(value).alias("any_value"),
         )
     )
-    names = raw.sparkSession.range(1).select(
-        F.explode(F.lit(_payment_columns(raw))).alias("column_name")
-    )
+    names = small_frame(raw.sparkSession, zip(_payment_columns(raw)), "column_name string")
     present = F.coalesce("present_rows", F.lit(0))
     return names.join(sketched, "column_name", "left").select(
         "column_name",
@@ -101,13 +94,13 @@ def approx_profile(raw: DataFrame) -> DataFrame:
 
 
 def mark_filled_numbers(raw: DataFrame) -> DataFrame:
-    """Note in `filled` which numeric fields hold any text, to tell junk from gaps after typing."""
+    """Note in `_filled` which numeric fields hold any text, to tell junk from gaps after typing."""
     filled = [
         missing_to_null(name).isNotNull().alias(name)
         for name in _NUMERIC_FIELDS
         if name in raw.columns
     ]
-    return raw.withColumn("filled", F.struct(*filled))
+    return raw.withColumn("_filled", F.struct(*filled))
 
 
 def numeric_null_counts(current: DataFrame) -> DataFrame:
@@ -120,7 +113,7 @@ def numeric_null_counts(current: DataFrame) -> DataFrame:
         [name for name in _NUMERIC_FIELDS if name in current.columns],
         lambda name: {
             "null_rows": F.count_if(F.isnull(name)),
-            "junk_rows": F.count_if(F.isnull(name) & F.col(f"filled.{name}")),
+            "junk_rows": F.count_if(F.isnull(name) & F.col(f"_filled.{name}")),
         },
     )
     return counts.where(F.col("null_rows") > 0)
@@ -140,7 +133,7 @@ def reject_reason_counts(current: DataFrame) -> DataFrame:
     """Per validation rule: the payments that break it, and those that break no other."""
     rules = cleaning.validation_rules()
     faults = reduce(operator.add, (rule.broken.cast("int") for rule in rules))
-    return _report(
+    return aggregate_to_rows(
         current.withColumn("faults", faults).where(F.col("faults") > 0),
         [
             {
@@ -157,7 +150,7 @@ def reject_reason_counts(current: DataFrame) -> DataFrame:
 def table_summary(table: DataFrame, table_name: str) -> DataFrame:
     """Position, name, type and number of filled values of each column."""
     types = dict(table.dtypes)
-    return _report(
+    return aggregate_to_rows(
         table,
         [
             {
@@ -295,4 +288,5 @@ def faulty_records(raw: DataFrame) -> DataFrame:
     names = [F.when(broken, name) for name, broken in sorted(checks, key=operator.itemgetter(0))]
     marked = typed.select("delivered.*", F.concat_ws(",", *names).alias("faulty_fields"))
     # A filter would be pushed below the typing and repeat it; an empty array drops the row too.
-    return marked.withColumn("faulty_fields", F.explode(F.array_remove(F.array("faulty_fields"), "")))
+    if_faulty = F.array_remove(F.array("faulty_fields"), "")
+    return marked.withColumn("faulty_fields", F.explode(if_faulty))

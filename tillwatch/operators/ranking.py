@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.session import collect_at_most, small_frame
+from tillwatch.frames import collect_at_most, small_frame
 from tillwatch.sources.folders import checkpoint
 
 Order = Sequence[Column | str]

@@ -195,8 +195,9 @@ class StoredIndex:
         )
         version = F.struct("generation", "row_seq")
         stored = self.store.read("entries", matching=entries.select("neighbour_id"))
+        versions = stored.select("neighbour_id", version.alias("old"))
         newer = (
-            entries.join(stored.select("neighbour_id", version.alias("old")), "neighbour_id", "left")
+            entries.join(versions, "neighbour_id", "left")
             .where(F.isnull("old") | (version > F.col("old")))
             .drop("old")
         )

@@ -17,18 +17,16 @@ MIN_HOT_ROWS = 1_000
 _SAMPLE_SHARE = 0.02
 
 
+def heaviest_keys(totals: DataFrame, keys: Sequence[str], size: Column) -> list[int]:
+    """Hashes of the hot keys, at most `MAX_HOT_KEYS`, from a table with each key's `size`."""
+    heaviest = totals.where(size >= MIN_HOT_ROWS).orderBy(size.desc()).limit(MAX_HOT_KEYS)
+    return [row[0] for row in heaviest.select(F.xxhash64(*keys)).collect()]
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the commonest keys, at most `MAX_HOT_KEYS`, estimated from a sample."""
-    commonest = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(_SAMPLE_SHARE, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") >= MIN_HOT_ROWS * _SAMPLE_SHARE)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return [row.key for row in commonest.collect()]
+    """`heaviest_keys` with sizes estimated from a sample of the rows."""
+    sampled = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    return heaviest_keys(sampled, keys, F.col("count") / _SAMPLE_SHARE)
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
@@ -64,6 +62,8 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, keys, how)
     crowded = is_hot(keys, hot)
+    # Equal values hash alike only if their types are equal too.
+    lookup = lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
     shuffled = rows.where(~crowded).join(lookup, keys, how)
     in_place = rows.where(crowded).join(F.broadcast(lookup.where(crowded)), keys, how)
     return shuffled.unionByName(in_place)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.functions.labels import is_labelled
 from tillwatch.operators import cleaning, distributions, feature_checks, fraud_rates, users
 from tillwatch.schema import MODEL_FEATURES, NUMERIC_FEATURES, VECTOR_FEATURES
-from tillwatch.session import union_all
 from tillwatch.sources.csv_tables import write_tables
 from tillwatch.sources.folders import checkpoint, scratch_path
 from tillwatch.sources.tables import read_distinct_updates, read_history, read_raw

@@ -18,7 +18,8 @@ FROM tx_history"""
 CLASS_BALANCE = f"{WITH_PAYMENTS} SELECT class_name, count(*) AS n FROM labelled GROUP BY 1"
 
 CARD_TYPE_COUNTS = f"""{WITH_PAYMENTS}
-SELECT card_type, class_name, count(*) AS n FROM labelled WHERE card_type IS NOT NULL GROUP BY ALL"""
+SELECT card_type, class_name, count(*) AS n
+FROM labelled WHERE card_type IS NOT NULL GROUP BY ALL"""
 
 
 def _rate_by(name: str) -> str:

@@ -1,17 +1,19 @@
 """Loading the payment graph, and the questions it answers."""
 
 import logging
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all, use_all_cores
 from tillwatch.operators import clusters, graph_reports, proximity
 from tillwatch.operators.embeddings import Scaling, embedding_parts, standardize
 from tillwatch.operators.graph import PROPERTIES, TRANSACTION, PaymentGraph, transaction_nodes
 from tillwatch.operators.graph_store import GraphStore
 from tillwatch.operators.similarity import StoredIndex
-from tillwatch.session import run_together, union_all, use_all_cores
+from tillwatch.session import run_together
 from tillwatch.sources.csv_tables import write_csv
 from tillwatch.sources.folders import materialize, scratch_path
 from tillwatch.sources.tables import read_history, read_updates
@@ -67,6 +69,14 @@ def graph_import(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return store.graph().census()
 
 
+class _InterruptedStore(GraphStore):
+    """A store whose load is cut off once the transactions are written, but no edges yet."""
+
+    def _commit(self, load, delta, **notes) -> None:
+        self.store.stage({"transactions": delta.tables()["transactions"]})
+        raise InterruptedError(f"{load} was stopped on purpose")
+
+
 def graph_import_restart(spark: SparkSession, data_dir: str, store_dir: str | None = None):
     """A recovery drill: stop a load half way, run it again, then offer the updates as a load.
 
@@ -74,7 +84,8 @@ def graph_import_restart(spark: SparkSession, data_dir: str, store_dir: str | No
     """
     root = store_dir or scratch_path(spark, "graph")
     history = read_history(spark, data_dir)
-    GraphStore(spark, root).store.stage({"transactions": transaction_nodes(history)})
+    with suppress(InterruptedError):
+        run_import(history, _InterruptedStore(spark, root))
 
     def total(condition):
         return F.sum(F.when(condition, F.col("n")))

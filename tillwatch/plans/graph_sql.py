@@ -1,6 +1,6 @@
 """The results of `tillwatch.plans.graph` in DuckDB SQL."""
 
-from tillwatch.plans.common_sql import RELATIONS, WITH_GRAPH, WITH_MERGED_GRAPH, each
+from tillwatch.plans.common_sql import RELATIONS, WITH_GRAPH, WITH_MERGED_GRAPH, each, graph_steps
 from tillwatch.plans.similarity_sql import SCORE, WITH_CANDIDATES
 from tillwatch.schema import EMBEDDING_COLUMNS
 
@@ -12,10 +12,24 @@ SELECT 'vertex' AS kind, 'Transaction' AS name, count(*) AS n FROM nodes""" + ""
     for label, _, edge_type in RELATIONS
 )
 
-SIZES_AFTER_RESTART = f"""{WITH_GRAPH}
-SELECT run_no, outcome, (SELECT count(*) FROM nodes) AS transactions,
-       (SELECT count(*) FROM vertices) AS vertices, (SELECT count(*) FROM links) AS edges
-FROM (VALUES (2, 'loaded'), (3, 'skipped')) runs (run_no, outcome)"""
+
+def _sizes_after(run_no: int, outcome: str, loaded: str) -> str:
+    return f"""(
+    WITH loaded AS ({loaded}), {graph_steps("loaded")}
+    SELECT {run_no} AS run_no, {outcome} AS outcome,
+           (SELECT count(DISTINCT transaction_id) FROM loaded) AS transactions,
+           (SELECT count(DISTINCT transaction_id) FROM loaded) + (SELECT count(*) FROM entities)
+               AS vertices,
+           (SELECT count(*) FROM links) AS edges)"""
+
+
+_STILL_EMPTY = "(SELECT count(transaction_id) = 0 FROM tx_history)"
+_THIRD_RUN = _sizes_after(
+    3,
+    f"CASE WHEN {_STILL_EMPTY} THEN 'loaded' ELSE 'skipped' END",
+    f"FROM tx_history UNION ALL FROM tx_updates WHERE {_STILL_EMPTY}",
+)
+SIZES_AFTER_RESTART = f"""{_sizes_after(2, "'loaded'", "FROM tx_history")} UNION ALL {_THIRD_RUN}"""
 
 VERTEX_DEGREES = f"""{WITH_GRAPH}
 SELECT vertex_label, vertex_key, n AS degree FROM figures

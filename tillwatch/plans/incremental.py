@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import small_frame
 from tillwatch.functions.times import week_start
 from tillwatch.operators.ledger import PaymentLedger, UserSummaryStore
-from tillwatch.session import small_frame
 from tillwatch.sources.folders import scratch_path
 from tillwatch.sources.tables import read_history, read_raw, read_updates
 

@@ -1,14 +1,14 @@
-"""Training, judging and applying the fraud model."""
+"""Training, evaluating and applying the fraud model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all, use_all_cores
 from tillwatch.functions.times import week_start
 from tillwatch.operators import cleaning, features, metrics, model_checks
 from tillwatch.operators.forest import COMPACT, ForestSettings, FraudForest
 from tillwatch.operators.model_checks import Holdout
 from tillwatch.schema import MODEL_FEATURES
-from tillwatch.session import union_all, use_all_cores
 from tillwatch.sources.csv_tables import write_tables
 from tillwatch.sources.folders import scratch_path
 from tillwatch.sources.tables import read_distinct_updates, read_history, read_raw
@@ -17,7 +17,7 @@ from tillwatch.sources.tables import read_distinct_updates, read_history, read_r
 def run_model(
     payments: DataFrame, output_dir: str, settings: ForestSettings = ForestSettings()
 ) -> dict[str, DataFrame]:
-    """Train a forest, judge it on held-out payments, and write and return the report's tables."""
+    """Train a forest, test it on held-out payments, and write and return the report's tables."""
     holdout = Holdout.run(features.model_features(payments), settings)
     importances = holdout.forest.importances(payments.sparkSession)
     return write_tables(

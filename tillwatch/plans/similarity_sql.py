@@ -3,7 +3,8 @@
 from tillwatch.plans.common_sql import WITH_GRAPH
 from tillwatch.schema import EMBEDDING_COLUMNS
 
-Z_SCORES = f"{WITH_GRAPH} SELECT row_seq, transaction_id, {', '.join(EMBEDDING_COLUMNS)} FROM scaled"
+Z_SCORES = f"""{WITH_GRAPH}
+SELECT row_seq, transaction_id, {", ".join(EMBEDDING_COLUMNS)} FROM scaled"""
 
 SCORE = "(1 + list_cosine_similarity(probe.embedding, other.embedding)) / 2"
 

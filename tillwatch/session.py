@@ -1,16 +1,12 @@
 """Small helpers around the Spark session."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -28,6 +24,11 @@ def build_session(master: str | None = None, settings: Mapping | None = None) ->
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether Spark runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a `with` block and put the old values back afterwards."""
@@ -54,29 +55,3 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType):
-    """A DataFrame of a few rows held in the plan itself, so reading it needs no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a result that has to be small, and fail rather than fetch more than `limit` rows."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"there are more than {limit} {what}")
-    return fetched
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows from fewer files than there are cores, ahead of a step that is slow per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, "row_seq") if 0 < len(rows.inputFiles()) < cores else rows
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of `frames`, matched by column name. A column that a frame lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

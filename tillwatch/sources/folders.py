@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.session import is_local
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
@@ -58,7 +60,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(
                 f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach"
             )

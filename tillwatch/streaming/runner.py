@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.schema import ddl
-from tillwatch.session import temporary_settings
+from tillwatch.session import is_local, temporary_settings
 from tillwatch.sources.folders import exists
 from tillwatch.sources.tables import TABLE_FIELDS, conform, table_path
 
@@ -25,6 +25,12 @@ _STATE_SETTINGS = {
 }
 
 
+def watch(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
+    """A stream of the Parquet files that arrive in `folder`, with an input table's columns."""
+    reader = spark.readStream.schema(ddl(TABLE_FIELDS[table])).options(**options)
+    return conform(reader.parquet(folder), table)
+
+
 def replay(spark: SparkSession, data_dir: str, table: str, root: str, batches: int = 3):
     """Read an input table as a stream of about `batches` batches, for a backfill.
 
@@ -39,19 +45,20 @@ def replay(spark: SparkSession, data_dir: str, table: str, root: str, batches: i
             tasks = min(batch_rows // _MIN_PIECE_ROWS + 1, spark.sparkContext.defaultParallelism)
             writer = stored.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks))
             writer.mode("overwrite").parquet(folder)
-    schema = ddl(TABLE_FIELDS[table])
-    per_batch = math.ceil(len(spark.read.schema(schema).parquet(folder).inputFiles()) / batches)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-    return conform(reader.parquet(folder), table)
+    files = spark.read.schema(stored.schema).parquet(folder).inputFiles()
+    return watch(spark, folder, table, maxFilesPerTrigger=math.ceil(len(files) / batches))
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Mapping):
     """Start a stream whose checkpoint lies with its output under `root`.
 
-    State is divided into one partition per core when the stream first starts.
+    State is kept in RocksDB unless the session names another store. It has one partition per
+    shuffle partition, each with a cost per batch, so a local session gets no more than its cores.
     """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with temporary_settings(spark, _STATE_SETTINGS | partitions):
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
