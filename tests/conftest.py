@@ -43,7 +43,7 @@ def hostile_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample", "hostile"])
+@pytest.fixture(scope="module", params=["sample", "hostile"])
 def tables_dir(request):
     """Each set of input tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -69,6 +69,12 @@ def test_another_time_pattern_and_a_time_before_1970(spark):
     assert (hour, str(day)) == (23, "1969-12-31")
 
 
+def test_a_pattern_with_an_offset_converts_to_utc(spark):
+    pattern = "yyyy-MM-dd'T'HH:mmXXX"
+    times = parsed(spark, ["2024-01-01T10:00+02:00"], "timestamp", time_pattern=pattern)
+    assert times.select(utc_hour(F.col("text"))).first()[0] == 8
+
+
 def test_normalising_strips_unicode_space_only_at_the_ends(spark):
     expected = {"　ÄB C\t\n": "äb c", " ": "", "​X": "​x", None: None}
     found = texts(spark, expected).select("given", parsing.normalize("text"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import clean_table, components, duck, tuples
 from tillwatch.frames import small_frame
-from tillwatch.operators import clusters, neighbours, similarity
+from tillwatch.operators import cells, clusters, neighbours, segments, similarity
 from tillwatch.operators.embeddings import Scaling, standardize
 from tillwatch.operators.graph import transaction_nodes
 from tillwatch.operators.neighbours import CellIndex
@@ -77,8 +77,11 @@ def test_one_payment_uses_up_one_of_its_k_places(spark):
     assert similarity.similar_to(entries, "unknown").isEmpty()
 
 
-def test_search_is_exact_across_page_layers_lanes_and_slabs(spark, monkeypatch):
+def test_search_is_exact_on_the_paths_that_only_huge_tables_take(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LANE_ROWS", 40)
+    monkeypatch.setattr(neighbours, "MAX_LISTED_CELLS", 4)
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_CELLS", 4)
+    monkeypatch.setattr(cells, "MAX_BROADCAST_PAGES", 4)
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(900, 8)) * [3, 2, 1, 1, 0.3, 0.1, 1, 0]
     vectors[::3] = vectors[0]
@@ -209,5 +212,12 @@ def test_segments_are_settled_around_their_means(spark, tables_dir):
 
 def test_there_are_no_more_segments_than_different_embeddings(spark):
     rows = [{"transaction_id": f"t{n}", "card_age": 0.1 * (n % 3)} for n in range(10)]
-    found = clusters.embedding_segments(transaction_nodes(standardize(clean_table(spark, *rows))))
+    found = segments.embedding_segments(transaction_nodes(standardize(clean_table(spark, *rows))))
     assert tuples(found, "transaction_id", "segment") == [(f"t{n}", n % 3 + 1) for n in range(10)]
+
+
+def test_poor_centres_are_repaired(spark):
+    rows = [{"transaction_id": f"t{age:02d}", "card_age": age} for age in (0, 1, 30, 31, 90, 91)]
+    useless = [[0.0] * 8, [99.0] * 8, [-99.0] * 8]
+    found = segments.settle(standardize(clean_table(spark, *rows)), useless, segments=3)
+    assert [row[1] for row in tuples(found, "transaction_id", "segment")] == [1, 1, 2, 2, 3, 3]

@@ -8,7 +8,8 @@ from tests.support import assert_same_table, clean_table, raw_feed, tuples
 from tillwatch.frames import small_frame, union_all
 from tillwatch.operators import cleaning
 from tillwatch.operators.ledger import PaymentLedgerWithUsers, UserSummaryStore
-from tillwatch.sources.folders import scratch_path
+from tillwatch.session import run_together
+from tillwatch.sources.folders import exists, materialize, scratch_path, scratch_step
 from tillwatch.sources.store import Store, Table
 
 TABLES = {"counts": Table(keys=["name"], live="n > 0"), "log": Table()}
@@ -84,6 +85,15 @@ def test_a_correction_moves_a_payment_and_repeating_it_changes_nothing(spark, tm
         assert tuples(summary.users()) == [("u2", 1, 100, None, 1)]
 
 
+def test_a_step_frees_its_own_scratch_tables_only(spark):
+    kept = materialize(spark.range(3))
+    with scratch_step(spark):
+        (freed,) = run_together(spark, [lambda: materialize(spark.range(3))])
+        files = freed.inputFiles()
+    assert files and not any(exists(spark, path) for path in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -1 +1 @@
-"""Column expressions: they take and return `Column`s and never start a job."""
+"""Row-level building blocks: column expressions, and the NumPy steps that tasks run."""

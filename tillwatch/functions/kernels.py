@@ -55,12 +55,12 @@ def _join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 
 def median_cuts(sample: pa.Table, levels: int) -> list[dict]:
-    """Halve a sample's distinct vectors `levels` times, each time along the widest axis.
+    """Halve a sample of vectors `levels` times, each time along the widest axis.
 
     Cuts are listed level by level. `low` and `high` bound the region being cut on that axis. A
     region that cannot be halved is cut at infinity, so everything stays on its lower side.
     """
-    points = np.unique(_vectors(sample), axis=0)
+    points = _vectors(sample)
     unbounded = np.full(points.shape[1], np.inf)
     regions, cuts = [(points, -unbounded, unbounded)], []
     for index in range(2**levels - 1):

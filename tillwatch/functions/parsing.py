@@ -1,5 +1,6 @@
 """Turn raw text into typed values. Nothing here fails on bad input: it yields null instead."""
 
+import re
 from collections.abc import Mapping
 from functools import partial
 
@@ -40,6 +41,7 @@ WHITE_SPACE = (
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+_ZONE_LETTERS = set("VzOXxZ")
 _TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 
@@ -73,10 +75,12 @@ def whole_number(column: str) -> Column:
 def parse_time(column: str, pattern: str | None = None) -> Column:
     """A clock time taken as UTC, whatever the session's time zone.
 
-    The text must be exactly `yyyy-MM-dd HH:mm:ss`, unless a datetime `pattern` without a zone
-    is given.
+    The text must be exactly `yyyy-MM-dd HH:mm:ss`, unless a datetime `pattern` is given. If that
+    has a zone or an offset, the text's own is used.
     """
     in_utc = F.concat(column, F.lit("Z"))
+    if pattern and _ZONE_LETTERS.intersection(re.sub("'[^']*'", "", pattern)):
+        return F.try_to_timestamp(column, F.lit(pattern))
     if pattern:
         return F.try_to_timestamp(in_utc, F.lit(f"{pattern}X"))
     return F.when(F.regexp_like(column, F.lit(_TIME)), in_utc.try_cast("timestamp"))

@@ -1,15 +1,13 @@
-"""Groups that belong together: rings of accounts, campaigns of frauds, segments of payments."""
+"""Groups that belong together: rings of accounts and campaigns of nearly equal frauds."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import is_fraud
-from tillwatch.functions.vectors import AXES, gap
+from tillwatch.functions.vectors import AXES
 from tillwatch.operators.cells import CellTree
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.graph import RELATIONS, USER
@@ -20,8 +18,6 @@ from tillwatch.sources.folders import checkpoint, materialize
 PATTERN_COLUMNS = [relation.column for relation in RELATIONS if relation.label != USER]
 
 _NO_CORE = -1
-# Segments are final once no more than this share of the payments would still change sides.
-_UNSETTLED_SHARE = 0.01
 
 
 def fraud_rings(payments: DataFrame, pattern: Sequence[str] = PATTERN_COLUMNS) -> DataFrame:
@@ -87,7 +83,7 @@ def lookalike_clusters(
     payments = checkpoint(candidates.withColumn("node", F.monotonically_increasing_id()))
     points = _with_cores(payments.select("node", "unit"), max_gap, crowd, tree_options)
     tree = CellTree.fit(points.where("stands_in"), **tree_options)
-    index = CellIndex(tree, checkpoint(tree.with_home_cell(points)), groups=["core"])
+    index = CellIndex(tree, checkpoint(tree.with_home_cell(points)), group="core")
     to_cores = points.where(F.col("core") != _NO_CORE).selectExpr("node AS a", "bigint(core) AS b")
     members = connected_components(index.links_within(max_gap).union(to_cores).distinct())
     clustered = checkpoint(payments.drop("unit").join(members, "node"))
@@ -99,55 +95,3 @@ def lookalike_clusters(
     return with_group_values(clustered, ["component"], figures).select(
         F.col("neighbour_id").alias("transaction_id"), *figures
     )
-
-
-def _with_nearest(points: DataFrame, centres: Sequence[Sequence[float]], name: str) -> DataFrame:
-    """Add the squared distances to all centres as `gaps`, and the nearest's index as `name`."""
-    listed = F.lit([list(map(float, centre)) for centre in centres])
-    gaps = F.transform(listed, lambda centre: gap(F.col("embedding"), centre))
-    return points.withColumn("gaps", gaps).withColumn(
-        name, F.expr("int(array_position(gaps, array_min(gaps))) - 1")
-    )
-
-
-def embedding_segments(nodes: DataFrame, segments: int = 8, seed: int = 42) -> DataFrame:
-    """Divide the transactions that have an embedding into k-means segments.
-
-    MLlib finds the centres. It may stop early or leave a centre without points, so its result is
-    checked and, where needed, carried on: an empty segment restarts at the farthest point.
-    Segments are numbered from 1 by their smallest id; `distance` is measured to their true mean.
-    """
-    embedded = nodes.where(F.col("embedding").isNotNull())
-    points = checkpoint(embedded.select("transaction_id", "fraud_label", "embedding"))
-    if points.isEmpty():
-        return points.selectExpr("transaction_id", "fraud_label", "0 AS segment", "0D AS distance")
-    features = points.select(array_to_vector(F.col("embedding")).alias("features"))
-    centres = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(features).clusterCenters()
-
-    while True:
-        placed = _with_nearest(points, centres, "centre")
-        # One row per centre.
-        groups = placed.groupBy("centre").agg(
-            F.min("transaction_id").alias("first_id"),
-            F.count("*").alias("size"),
-            F.array(*(F.expr(f"avg(embedding[{axis}])") for axis in AXES)).alias("mean"),
-        )
-        groups = sorted(groups.collect(), key=lambda group: group.first_id)
-        means = [group.mean for group in groups]
-        numbers = F.array_position(F.lit([group.centre for group in groups]), F.col("centre"))
-        numbered = placed.withColumn("segment", numbers.cast("int"))
-        numbered = _with_nearest(numbered, means, "nearest")
-        if len(groups) < segments:
-            apart = placed.withColumn("gap", F.array_min("gaps")).where(F.col("gap") > 0)
-            farthest = apart.orderBy(F.desc("gap")).first()
-            if farthest is None:
-                break
-            centres = [*(centres[group.centre] for group in groups), farthest.embedding]
-        else:
-            unsettled = numbered.selectExpr("count_if(nearest + 1 != segment)").first()[0]
-            if unsettled <= _UNSETTLED_SHARE * sum(group.size for group in groups):
-                break
-            centres = means
-    return numbered.selectExpr(
-        "transaction_id", "fraud_label", "segment", "sqrt(gaps[segment - 1]) AS distance"
-    )

@@ -150,6 +150,11 @@ def most_isolated(index: CellIndex, limit: int = 100, k: int = DEFAULT_K) -> Dat
     )
 
 
+def _by_cell(entries: DataFrame) -> DataFrame:
+    """Store each cell's entries together, so that a small search reads few row groups."""
+    return entries.hint("rebalance", "cell").sortWithinPartitions("cell")
+
+
 class StoredIndex:
     """A cosine index on disk, with the scaling of its embeddings, that follows corrections.
 
@@ -174,7 +179,7 @@ class StoredIndex:
         tree = CellTree.fit(entries.where(F.col("unit").isNotNull()), **tree_options)
         self.store.commit(
             "build",
-            {"entries": tree.with_home_cell(entries), "pages": tree.pages},
+            {"entries": _by_cell(tree.with_home_cell(entries)), "pages": tree.pages},
             scaling=asdict(scaling),
             layers=tree.layers,
             cell_rows=tree.cell_rows,

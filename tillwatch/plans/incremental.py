@@ -5,19 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.frames import small_frame
+from tillwatch.frames import collect_at_most, small_frame
 from tillwatch.functions.times import week_start
 from tillwatch.operators.ledger import PaymentLedger, UserSummaryStore
 from tillwatch.sources.folders import scratch_path
 from tillwatch.sources.tables import read_history, read_raw, read_updates
 
+_MAX_WEEKS = 10_000
+
 
 def merge_by_week(raw: DataFrame, ledger: PaymentLedger) -> DataFrame:
     """Merge a feed one delivery week at a time, skipping finished weeks; report on each load."""
-    # One row per calendar week.
     weeks = raw.groupBy(week_start(F.col("delivery_date")).alias("monday")).count()
     loads = []
-    for monday, delivered in sorted(weeks.collect()):
+    for monday, delivered in sorted(collect_at_most(weeks, _MAX_WEEKS, "delivery weeks")):
         delivery = raw.where(F.col("delivery_date").between(monday, monday + timedelta(days=6)))
         name = f"week-{monday}"
         ledger.merge(name, delivery)

@@ -10,7 +10,7 @@ from tillwatch.operators.forest import COMPACT, ForestSettings, FraudForest
 from tillwatch.operators.model_checks import Holdout
 from tillwatch.schema import MODEL_FEATURES
 from tillwatch.sources.csv_tables import write_tables
-from tillwatch.sources.folders import scratch_path
+from tillwatch.sources.folders import checkpoint, scratch_path
 from tillwatch.sources.tables import read_distinct_updates, read_history, read_raw
 
 
@@ -57,7 +57,8 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates, one-hot encoded with the slots learnt from the history."""
     slots = features.learn_slots(read_history(spark, data_dir))
-    return features.encode_features(read_distinct_updates(spark, data_dir, MODEL_FEATURES), slots)
+    updates = checkpoint(read_distinct_updates(spark, data_dir, MODEL_FEATURES))
+    return features.encode_features(updates, slots)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

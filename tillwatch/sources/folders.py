@@ -4,6 +4,9 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from tillwatch.session import is_local
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _run_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 _lock = threading.Lock()
 
 
@@ -70,21 +74,39 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder named by `spark.checkpoint.dir`.
-
-    It lies in a folder that this application creates for itself and that goes when it exits.
-    """
+def _run_folder(spark: SparkSession) -> str:
     with _lock:
         shared = _shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
         if key not in _run_folders:
-            run_folder = f"{shared.rstrip('/')}/tillwatch-{uuid.uuid4().hex}"
-            system, location = _locate(spark, run_folder)
+            folder = f"{shared.rstrip('/')}/tillwatch-{uuid.uuid4().hex}"
+            system, location = _locate(spark, folder)
             system.mkdirs(location)
             system.deleteOnExit(location)
-            _run_folders[key] = run_folder
-    return f"{_run_folders[key]}/{name}-{uuid.uuid4().hex[:12]}"
+            _run_folders[key] = folder
+        return _run_folders[key]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder named by `spark.checkpoint.dir`.
+
+    It lies in a folder that this application creates for itself and that goes when it exits.
+    """
+    return f"{_step_folder.get() or _run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside a `with` block at its end, as a long stream must."""
+    folder = scratch_path(spark, "step")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

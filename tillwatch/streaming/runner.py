@@ -1,6 +1,7 @@
 """Starting streams, and replaying a stored table as one."""
 
 import math
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.schema import ddl
 from tillwatch.session import is_local, temporary_settings
-from tillwatch.sources.folders import exists
+from tillwatch.sources.folders import exists, scratch_step
 from tillwatch.sources.tables import TABLE_FIELDS, conform, table_path
 
 # Work off what has arrived, then stop. Use `{"processingTime": "1 minute"}` to keep running.
 UNTIL_DRAINED = {"availableNow": True}
 
 _MIN_PIECE_ROWS = 10_000
+_starting = threading.Lock()
 
 # Rows count however late they come, so state is never evicted and must not live on the heap.
 _STATE_SETTINGS = {
@@ -58,7 +60,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Map
     settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with temporary_settings(spark, settings):
+    with _starting, temporary_settings(spark, settings):
         return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
@@ -70,7 +72,10 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Call `apply(load, rows)` per batch. A batch that is repeated has the same load name."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(
-        lambda rows, number: apply(f"batch-{number}", rows)
-    )
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        with scratch_step(rows.sparkSession):
+            apply(f"batch-{number}", rows)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch)
     return start(stream.sparkSession, writer, root, trigger)
