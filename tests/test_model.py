@@ -6,9 +6,19 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, clean_table, duck, history, pairwise_auc, tuples
-from tillwatch.operators import features, model_checks
-from tillwatch.operators.forest import Encoding, ForestSettings, FraudForest
+from tests.hostile import write_table
+from tests.support import (
+    assert_same_table,
+    clean_rows,
+    clean_table,
+    duck,
+    history,
+    pairwise_auc,
+    tuples,
+)
+from tillwatch.operators import explanations, features
+from tillwatch.operators.encoding import Encoding
+from tillwatch.operators.forest import ForestSettings, FraudForest
 from tillwatch.plans import model, streams
 from tillwatch.plans.common_sql import WITH_CLEANING
 from tillwatch.schema import MODEL_FEATURES, NUMERIC_FEATURES
@@ -73,7 +83,7 @@ def test_a_single_class_gives_certainty_and_no_importance(spark, label):
     rows = clean_table(spark, *[{"fraud_label": label, "card_age": float(n)} for n in range(30)])
     forest = FraudForest.fit(rows, TINY)
     assert tuples(forest.score(rows).select("fraud_probability").distinct()) == [(label,)]
-    grouped = model_checks.grouped_importances(forest.importances(spark))
+    grouped = explanations.grouped_importances(forest.importances(spark))
     assert tuples(grouped, "place", "source_column", "importance") == [
         (place, name, 0) for place, name in enumerate(sorted(MODEL_FEATURES), start=1)
     ]
@@ -119,6 +129,22 @@ def test_the_full_model_job_beats_the_failed_count(spark, sample_dir, tmp_path):
     assert strongest in grouped[grouped.importance > 1 / 14].source_column[:5].tolist()
 
 
+def test_full_forest_queries_agree_on_a_small_table(spark, tmp_path):
+    rows = [
+        {"card_age": None if n % 9 == 0 else n % 5, FAILED: n % 7, "fraud_label": int(n % 7 > 4)}
+        for n in range(101)
+    ]
+    write_table(tmp_path, "tx_history", clean_rows(*rows, {"fraud_label": 2}))
+    split = model.stratified_split(spark, str(tmp_path))
+    assert tuples(split.groupBy("is_test").count()) == [(False, 80), (True, 21)]
+    evaluation = model.forest_train_evaluate(spark, str(tmp_path))
+    assert tuples(evaluation, "fraud_label", "support", "roc_auc") == [(0, 15, 1), (1, 6, 1)]
+    shown = ["place", "source_column", "importance"]
+    by_slot = model.forest_top_importances(spark, str(tmp_path)).select(shown)
+    assert_same_table(by_slot, model.forest_grouped_importances(spark, str(tmp_path)).select(shown))
+    assert [row[1] for row in tuples(by_slot.where("importance > 0"))] == [FAILED, "card_age"]
+
+
 def test_only_held_out_payments_are_scored(spark, hostile_dir):
     payments = history(hostile_dir, "labelled")
     scores = model.forest_holdout_scores(spark, hostile_dir).toPandas()
@@ -184,14 +210,25 @@ def test_only_the_column_that_matters_is_a_reason_or_a_loss(spark):
         spark, *[{FAILED: 9.0 * (n % 4 == 0), "fraud_label": int(n % 4 == 0)} for n in range(200)]
     )
     forest = FraudForest.fit(rows, ForestSettings(trees=30, max_depth=2))
-    reasons = model_checks.alert_reasons(forest, rows)
+    reasons = explanations.alert_reasons(forest, rows)
     assert tuples(reasons, "row_seq", "source_column", "feature_value", "typical_value") == [
         (n + 1, FAILED, "9.0", "0.0") for n in range(0, 200, 4)
     ]
-    losses = model_checks.permutation_importance(forest, rows).where("auc_drop != 0")
+    losses = explanations.permutation_importance(forest, rows).where("auc_drop != 0")
     assert tuples(losses, "source_column") == [(FAILED,)]
 
 
+def test_contributions_add_up_to_the_distance_from_the_typical_payment(spark, hostile_dir):
+    labelled = features.model_features(read_history(spark, hostile_dir), "transaction_id")
+    forest = FraudForest.fit(labelled, TINY)
+    shares = explanations.contributions(forest, labelled)
+    rebuilt = (F.sum("contribution") + F.max("typical_probability")).alias("fraud_probability")
+    assert_same_table(
+        shares.groupBy("row_seq").agg(rebuilt),
+        forest.score(labelled).select("row_seq", "fraud_probability"),
+    )
+
+
 def test_every_alert_has_ranked_reasons(spark, sample_dir):
     reasons = model.forest_alert_reasons(spark, sample_dir).toPandas().sort_values("place")
     assert (reasons.fraud_probability > 0.5).all()

@@ -7,7 +7,8 @@ import pytest
 from tests.support import assert_same_table, clean_table, raw_feed, tuples
 from tillwatch.frames import small_frame, union_all
 from tillwatch.operators import cleaning
-from tillwatch.operators.ledger import PaymentLedgerWithUsers, UserSummaryStore
+from tillwatch.operators.ledger import PaymentLedgerWithUsers
+from tillwatch.operators.user_store import UserSummaryStore
 from tillwatch.session import run_together
 from tillwatch.sources.folders import exists, materialize, scratch_path, scratch_step
 from tillwatch.sources.store import Store, Table
@@ -19,16 +20,15 @@ def counts(spark, *rows):
     return dict.fromkeys(TABLES, small_frame(spark, rows, "name string, n int"))
 
 
-def test_loads_add_up_the_same_across_a_rewrite(spark, tmp_path):
-    loads = [[("a", 1), (None, 1), ("b", 1)], [("a", 0), (None, 2)], [("c", 3)], [("b", 0)]]
+def test_loads_add_up_the_same_when_they_are_folded(spark, tmp_path):
+    loads = [[("a", 1), (None, 1), ("b", 1)], [("a", 0), (None, 2)], [], [("c", 3)], [("b", 0)], []]
     for number, rows in enumerate(loads):
-        store = Store(spark, str(tmp_path), TABLES, rewrite_every=2)
+        store = Store(spark, str(tmp_path), TABLES, fold=2)
         store.commit(f"day/{number}", counts(spark, *rows))
     store = Store(spark, str(tmp_path), TABLES)
-    assert store.loads == [f"day/{number}" for number in range(4)]
+    assert store.loads == [f"day/{number}" for number in range(6)]
     assert tuples(store.read("counts")) == [(None, 2), ("c", 3)]
-    assert store.read("log").count() == 7
-    assert not any("load_no=0" in path for path in store.read("log").inputFiles())
+    assert tuples(store.versions("log").groupBy("load_no").count()) == [(3, 6), (5, 1)]
     wanted = small_frame(spark, [(None,), ("b",)], "name string")
     assert tuples(store.read("counts", matching=wanted)) == [(None, 2)]
 

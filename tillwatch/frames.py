@@ -10,7 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType):
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few rows held in the plan itself, so reading it needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
@@ -36,6 +38,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def add_up(keys: Sequence[str], parts: Sequence[DataFrame]) -> DataFrame:
+    """Sum partial figures per key. A figure that no part gives is 0."""
+    rows = union_all(parts)
+    figures = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures)
+    )
+
+
 def aggregate_to_rows(rows: DataFrame, lines: Iterable[Mapping[str, Column]]) -> DataFrame:
     """One output row per line of constants and aggregates, all from a single pass over `rows`."""
     structs = [F.struct(*(value.alias(name) for name, value in line.items())) for line in lines]

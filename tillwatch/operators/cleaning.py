@@ -28,8 +28,9 @@ NON_NEGATIVE_FIELDS = [
     "transaction_distance",
 ]
 
+# The columns that a feed must have, even if they are empty.
 _USED = {*MANDATORY_FIELDS, *NON_NEGATIVE_FIELDS, *FLAG_FIELDS, "tx_timestamp", "tx_location"}
-REQUIRED_COLUMNS = ["row_seq", *(name for name in SOURCE_FIELDS if name in _USED)]
+REQUIRED_FIELDS = [name for name in SOURCE_FIELDS if name in _USED]
 
 
 class Rule(NamedTuple):
@@ -73,7 +74,7 @@ def text_columns(rows: DataFrame) -> list[str]:
 
 def type_fields(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
     """Read every text field as its type. Missing and unreadable values become null."""
-    require_columns(raw, REQUIRED_COLUMNS, "the payment feed")
+    require_columns(raw, ["row_seq", *REQUIRED_FIELDS], "the payment feed")
     kinds = {name: SOURCE_FIELDS.get(name, "string") for name in text_columns(raw)}
     return parse_columns(raw, kinds, time_pattern)
 

@@ -1,6 +1,7 @@
 """A payment's embedding: the z-scores of its vector features."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ class Scaling:
     deviations: list[float]
 
     @classmethod
-    def fit(cls, payments: DataFrame) -> "Scaling":
+    def fit(cls, payments: DataFrame) -> Self:
         """Measure the population statistics of the non-null values, in one pass.
 
         A constant feature scales to exactly 0. MLlib's scaler is not used because it divides by

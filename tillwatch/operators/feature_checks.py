@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.frames import small_frame, union_all
@@ -65,7 +65,7 @@ def feature_drift(
     statistic. `unseen_rows` counts updates with a category that the history lacks.
     """
 
-    def difference(old: str, new: str):
+    def difference(old: str, new: str) -> Column:
         return F.abs(F.try_divide(old, "old_total") - F.try_divide(new, "new_total"))
 
     sizes = ["feature", "old_total", "new_total"]

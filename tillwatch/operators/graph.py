@@ -6,7 +6,7 @@ Every edge has a transaction at one end, so edges are kept as *links* of `transa
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,7 +102,7 @@ class PaymentGraph:
     id_source: DataFrame
 
     @classmethod
-    def from_payments(cls, payments: DataFrame) -> "PaymentGraph":
+    def from_payments(cls, payments: DataFrame) -> Self:
         """The graph of clean payments. Rows that share an id give one vertex with all their edges.
 
         A null leaves out only that vertex and its edges.

@@ -1,55 +1,18 @@
-"""Stored clean rows, rejects and user summaries that follow a feed without recomputing it."""
+"""Stored clean rows and rejects that follow a feed without cleaning it all again."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
 from tillwatch.functions.parsing import missing_to_null
-from tillwatch.operators import cleaning, users
-from tillwatch.operators.ranking import first_per_key
+from tillwatch.operators import cleaning
 from tillwatch.operators.skew import null_safe_join
-from tillwatch.sources.folders import checkpoint, materialize
+from tillwatch.operators.user_store import SUMMARY_INPUTS, USER_TABLES, user_changes
+from tillwatch.sources.folders import checkpoint
 from tillwatch.sources.store import Store, Table
 
-# What a payment contributes to its user's summary.
-SUMMARY_INPUTS = ["user_id", "tx_location", "transaction_amount", "fraud_label"]
-
-_TALLY_KEYS = ["user_id", "tx_location", "magnitude"]
-_USER_TABLES = {
-    "tallies": Table(keys=_TALLY_KEYS, live="payments > 0"),
-    "users": Table(keys=["user_id"], live="total_transactions > 0"),
-}
-
-
-def _user_changes(store: Store, added: DataFrame, removed: DataFrame) -> dict[str, DataFrame]:
-    """The rows of the user tables that change when payments come and go.
-
-    Only the tallies of the affected users are read, never their payments. Amounts are tallied
-    per band of magnitude, so taking back an absurd amount leaves no rounding error in the rest.
-    """
-    signed = union_all(
-        rows.select(*SUMMARY_INPUTS, F.lit(sign).alias("sign"))
-        for rows, sign in ((added, 1), (removed, -1))
-    )
-    banded = signed.where(F.col("user_id").isNotNull()).withColumn(
-        "magnitude", F.floor(F.log10(F.abs("transaction_amount")) / 5)
-    )
-    changed = tallies = materialize(users.tally(banded, _TALLY_KEYS, F.col("sign")))
-    sums = [F.sum(name).alias(name) for name in users.TALLY_SUMS]
-    if store.has("tallies"):
-        stored = store.read("tallies", matching=changed.select("user_id"))
-        tallies = checkpoint(
-            union_all([stored, changed.withColumn("changed", F.lit(True))])
-            .groupBy(*_TALLY_KEYS)
-            .agg(*sums, F.bool_or("changed").alias("changed"))
-        )
-        changed = tallies.where("changed").drop("changed")
-    emptied = tallies.withColumn("amount_sum", F.when(F.col("amounts") > 0, F.col("amount_sum")))
-    per_location = emptied.groupBy("user_id", "tx_location").agg(*sums)
-    return {"tallies": changed, "users": users.summarize_tallies(per_location)}
-
 
 class PaymentLedger:
     """The clean table and the rejects of everything delivered so far.
@@ -59,6 +22,8 @@ class PaymentLedger:
     """
 
     TABLES: Mapping[str, Table] = {"clean": Table(), "rejects": Table()}
+    # What a load needs to know about the versions it replaces, beyond their time and position.
+    _LOOKED_UP: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root, self.TABLES)
@@ -83,12 +48,9 @@ class PaymentLedger:
 
         Loads after which the ledger was still empty have no row.
         """
-        ends = self._versions().select(
-            F.col("replaces").alias("row_seq"), F.col("added_in").alias("removed_in")
-        )
         lifetimes = (
             self._versions()
-            .join(ends, "row_seq", "left")
+            .join(self._replaced(), "row_seq", "left")
             .groupBy("is_clean", "added_in", "removed_in")
             .agg(F.count("*").alias("n"), F.sum("transaction_amount").alias("amount"))
         )
@@ -96,7 +58,7 @@ class PaymentLedger:
         load, clean = F.col("load_no"), F.col("is_clean")
         stays = ~load.eqNullSafe(F.col("removed_in"))
 
-        def total(condition, name="n"):
+        def total(condition: Column, name: str = "n") -> Column:
             return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
         return (
@@ -118,9 +80,12 @@ class PaymentLedger:
             for table in ("clean", "rejects")
         )
 
+    def _replaced(self) -> DataFrame:
+        """The `row_seq` of each replaced version, and the load that it was `removed_in`."""
+        return self._versions().selectExpr("replaces AS row_seq", "added_in AS removed_in").dropna()
+
     def _current(self, table: str) -> DataFrame:
-        replaced = self._versions().select(F.col("replaces").alias("row_seq")).dropna()
-        rows = self.store.read(table).join(replaced, "row_seq", "left_anti")
+        rows = self.store.read(table).join(self._replaced(), "row_seq", "left_anti")
         return rows.drop("replaces", "added_in")
 
     def _accepted_versions(self, raw: DataFrame) -> DataFrame:
@@ -133,7 +98,7 @@ class PaymentLedger:
             rivals = cleaning.dedup_latest(null_safe_join(stored, ids, key, "left_semi"))
         else:
             rivals = incoming.limit(0).withColumn("is_clean", F.lit(False))
-        previous = F.struct("tx_timestamp", "row_seq", "is_clean", *SUMMARY_INPUTS)
+        previous = F.struct("tx_timestamp", "row_seq", "is_clean", *self._LOOKED_UP)
         rivals = rivals.select(*key, previous.alias("previous"))
         paired = null_safe_join(incoming, rivals, key, "left")
         is_newer = "(tx_timestamp, row_seq) > (previous.tx_timestamp, previous.row_seq)"
@@ -157,7 +122,8 @@ class PaymentLedger:
 class PaymentLedgerWithUsers(PaymentLedger):
     """A ledger that also keeps the user summary current, in the same loads."""
 
-    TABLES = {**PaymentLedger.TABLES, **_USER_TABLES}
+    TABLES = {**PaymentLedger.TABLES, **USER_TABLES}
+    _LOOKED_UP = SUMMARY_INPUTS
 
     def users(self) -> DataFrame:
         """The summary of every user who has clean rows."""
@@ -166,41 +132,4 @@ class PaymentLedgerWithUsers(PaymentLedger):
     def _changes(self, accepted: DataFrame) -> dict[str, DataFrame]:
         changes = super()._changes(accepted)
         withdrawn = accepted.where("previous.is_clean").select("previous.*")
-        return changes | _user_changes(self.store, changes["clean"], withdrawn)
-
-
-class UserSummaryStore:
-    """A user summary that follows already cleaned payments and their corrections."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.store = Store(spark, root, {"payments": Table(["transaction_id"]), **_USER_TABLES})
-
-    def merge(self, load: str, payments: DataFrame, generation: int) -> bool:
-        """Apply clean rows. Returns False, doing nothing, if this load is already done.
-
-        A version wins by the `generation` of its feed and then by its `row_seq`, so rows that
-        were applied before change nothing, even under another load name.
-        """
-        if load in self.store.loads:
-            return False
-        version = F.struct(F.lit(generation).alias("generation"), "row_seq").alias("version")
-        identified = payments.where(F.col("transaction_id").isNotNull())
-        latest = first_per_key(identified, ["transaction_id"], [F.desc("row_seq")])
-        added = materialize(latest.select("transaction_id", version, *SUMMARY_INPUTS))
-        removed = added.limit(0)
-        if self.store.loads:
-            stored = self.store.read("payments", matching=added.select("transaction_id")).select(
-                "transaction_id", F.struct("version", *SUMMARY_INPUTS).alias("previous")
-            )
-            accepted = checkpoint(
-                added.join(stored, "transaction_id", "left").where(
-                    F.isnull("previous") | (F.col("version") > F.col("previous.version"))
-                )
-            )
-            added, removed = accepted.drop("previous"), accepted.select("previous.*")
-        self.store.commit(load, {"payments": added, **_user_changes(self.store, added, removed)})
-        return True
-
-    def users(self) -> DataFrame:
-        """The summary of every user who has a current payment."""
-        return self.store.read("users")
+        return changes | user_changes(self.store, changes["clean"], withdrawn)

@@ -3,7 +3,7 @@
 The work is done on *levels*, a vertex's score divided by its degree. A level is the vertex's own
 injection plus `damping` times the mean level of its neighbours. Transactions only have entities
 as neighbours, so they drop out, and only one number per user or attribute is carried from pass
-to pass. Chebyshev acceleration then needs about a quarter of the passes of plain iteration.
+to pass. Chebyshev acceleration then needs about a third of the passes of plain iteration.
 """
 
 from collections.abc import Iterator
@@ -119,7 +119,9 @@ def _settle(diffusion: _Diffusion, contraction: float, tolerance: float) -> Data
         levels = state.select("entity", (level + move).alias("level"), move.alias("move"))
 
 
-def fraud_proximity(graph: PaymentGraph, damping: float = 0.85, tolerance: float = 0.01):
+def fraud_proximity(
+    graph: PaymentGraph, damping: float = 0.85, tolerance: float = 0.01
+) -> DataFrame:
     """Every vertex with its PageRank `score` when walks restart at fraudulent transactions.
 
     Scores sum to 1. A vertex that no fraud can reach has exactly 0.

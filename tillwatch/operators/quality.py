@@ -166,7 +166,7 @@ def table_summary(table: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def _fates(typed: DataFrame, current: DataFrame, keys: Sequence[str], **extra: Column):
+def _fates(typed: DataFrame, current: DataFrame, keys: Sequence[str], **extra: Column) -> DataFrame:
     """Count rows by what became of them. Superseded rows are those the other counts leave."""
     arrived = typed.groupBy(*keys).agg(
         F.count("*").alias("raw_rows"),

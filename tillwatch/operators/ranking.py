@@ -12,6 +12,10 @@ from tillwatch.sources.folders import checkpoint
 
 Order = Sequence[Column | str]
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_MAX_PUSHED_LIMIT = 1_000
+_SALTS = 1_024
+
 MAX_GROUPS = 10_000
 _SKETCH_ACCURACY = 2_000
 # The sketch's rank error is at most 1 / accuracy; a bracket reaches four times as far.
@@ -21,11 +25,16 @@ _BRACKET = 4 / _SKETCH_ACCURACY
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, keep: int = 1) -> DataFrame:
     """The first `keep` rows of each key. Null keys form a group.
 
-    Spark applies this limit before the shuffle as well, so a hot key sends only `keep` rows from
-    each task.
+    Spark applies a small limit before the shuffle as well, so a hot key sends only `keep` rows
+    from each task. For a large limit, each key is first thinned out in many salted parts.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") <= keep).drop("_rank")
+    groupings = [list(keys)]
+    if keep > _MAX_PUSHED_LIMIT:
+        groupings.insert(0, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))])
+    for grouping in groupings:
+        rank = F.row_number().over(Window.partitionBy(*grouping).orderBy(*order))
+        rows = rows.withColumn("_rank", rank).where(F.col("_rank") <= keep).drop("_rank")
+    return rows
 
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:

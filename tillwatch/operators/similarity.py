@@ -206,7 +206,9 @@ class StoredIndex:
             .where(F.isnull("old") | (version > F.col("old")))
             .drop("old")
         )
-        self.store.commit(load, {"entries": self._tree().with_home_cell(newer)})
+        tree = self._tree()
+        changes = {"entries": _by_cell(tree.with_home_cell(newer)), "pages": tree.pages.limit(0)}
+        self.store.commit(load, changes)
         return True
 
     def open(self) -> CellIndex:

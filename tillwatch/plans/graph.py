@@ -4,11 +4,11 @@ import logging
 from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all, use_all_cores
-from tillwatch.operators import clusters, graph_reports, proximity
+from tillwatch.operators import clusters, graph_reports, proximity, reach
 from tillwatch.operators.embeddings import Scaling, embedding_parts, standardize
 from tillwatch.operators.graph import PROPERTIES, TRANSACTION, PaymentGraph, transaction_nodes
 from tillwatch.operators.graph_store import GraphStore
@@ -73,11 +73,13 @@ class _InterruptedStore(GraphStore):
     """A store whose load is cut off once the transactions are written, but no edges yet."""
 
     def _commit(self, load, delta, **notes) -> None:
-        self.store.stage({"transactions": delta.tables()["transactions"]})
+        self.store.stage({"transactions": delta.changes()["transactions"]})
         raise InterruptedError(f"{load} was stopped on purpose")
 
 
-def graph_import_restart(spark: SparkSession, data_dir: str, store_dir: str | None = None):
+def graph_import_restart(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """A recovery drill: stop a load half way, run it again, then offer the updates as a load.
 
     Returns what the second and third run did, and the size of the graph after each.
@@ -87,7 +89,7 @@ def graph_import_restart(spark: SparkSession, data_dir: str, store_dir: str | No
     with suppress(InterruptedError):
         run_import(history, _InterruptedStore(spark, root))
 
-    def total(condition):
+    def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")))
 
     runs = []
@@ -113,7 +115,9 @@ def graph_report(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return graph_reports.graph_report(store_history(spark, data_dir, store).graph())
 
 
-def graph_merge_updates(spark: SparkSession, data_dir: str, store_dir: str | None = None):
+def graph_merge_updates(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Upsert the updates into the history's stored graph, and show each transaction's state."""
     store = GraphStore(spark, store_dir or scratch_path(spark, "graph"))
     store_history(spark, data_dir, store).merge("updates", read_updates(spark, data_dir))
@@ -178,12 +182,12 @@ def fraud_rate_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_fraud_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud at every location, device, category, card type and method, and whom it touches."""
-    return graph_reports.attribute_fraud_reach(_history_graph(spark, data_dir))
+    return reach.attribute_fraud_reach(_history_graph(spark, data_dir))
 
 
 def user_location_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much fraud other users meet where each user pays."""
-    return graph_reports.user_location_exposure(_history_graph(spark, data_dir))
+    return reach.user_location_exposure(_history_graph(spark, data_dir))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:

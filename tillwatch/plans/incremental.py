@@ -1,13 +1,12 @@
 """Batch jobs that bring stored tables up to date without recomputing them."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.frames import collect_at_most, small_frame
 from tillwatch.functions.times import week_start
-from tillwatch.operators.ledger import PaymentLedger, UserSummaryStore
+from tillwatch.operators.ledger import PaymentLedger
+from tillwatch.operators.user_store import UserSummaryStore
 from tillwatch.sources.folders import scratch_path
 from tillwatch.sources.tables import read_history, read_raw, read_updates
 
@@ -19,7 +18,7 @@ def merge_by_week(raw: DataFrame, ledger: PaymentLedger) -> DataFrame:
     weeks = raw.groupBy(week_start(F.col("delivery_date")).alias("monday")).count()
     loads = []
     for monday, delivered in sorted(collect_at_most(weeks, _MAX_WEEKS, "delivery weeks")):
-        delivery = raw.where(F.col("delivery_date").between(monday, monday + timedelta(days=6)))
+        delivery = raw.where(F.col("delivery_date").between(monday, F.date_add(F.lit(monday), 6)))
         name = f"week-{monday}"
         ledger.merge(name, delivery)
         loads.append((ledger.store.loads.index(name), monday, delivered))
@@ -31,13 +30,17 @@ def merge_by_week(raw: DataFrame, ledger: PaymentLedger) -> DataFrame:
     return report.join(ledger.load_history(), "load_no", "left").drop("load_no").fillna(0)
 
 
-def etl_incremental_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None):
+def etl_incremental_merge(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Merge the raw feed into stored clean and reject tables week by week."""
     ledger = PaymentLedger(spark, store_dir or scratch_path(spark, "ledger"))
     return merge_by_week(read_raw(spark, data_dir), ledger)
 
 
-def user_summary_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None):
+def user_summary_refresh(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store the history's user summary, apply the updates to it, and return it."""
     summary = UserSummaryStore(spark, store_dir or scratch_path(spark, "users"))
     summary.merge("history", read_history(spark, data_dir), generation=0)

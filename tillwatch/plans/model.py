@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all, use_all_cores
 from tillwatch.functions.times import week_start
-from tillwatch.operators import cleaning, features, metrics, model_checks
+from tillwatch.operators import cleaning, encoding, explanations, features, metrics, model_checks
 from tillwatch.operators.forest import COMPACT, ForestSettings, FraudForest
 from tillwatch.operators.model_checks import Holdout
 from tillwatch.schema import MODEL_FEATURES
@@ -25,8 +25,8 @@ def run_model(
             "evaluation": holdout.evaluation(),
             "confusion_matrix": metrics.confusion_matrix(holdout.tested),
             "classification_report": metrics.classification_report(holdout.tested),
-            "top_importances": model_checks.top_importances(importances),
-            "grouped_importances": model_checks.grouped_importances(importances),
+            "top_importances": explanations.top_importances(importances),
+            "grouped_importances": explanations.grouped_importances(importances),
         },
         output_dir,
     )
@@ -56,9 +56,9 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates, one-hot encoded with the slots learnt from the history."""
-    slots = features.learn_slots(read_history(spark, data_dir))
+    slots = encoding.learn_slots(read_history(spark, data_dir))
     updates = checkpoint(read_distinct_updates(spark, data_dir, MODEL_FEATURES))
-    return features.encode_features(updates, slots)
+    return encoding.encode_features(updates, slots)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,9 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.class_weights(_split_history(spark, data_dir).where("NOT is_test"))
 
 
-def forest_train_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def forest_train_evaluate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the whole model job on the history and return its evaluation per class."""
     folder = output_dir or scratch_path(spark, "model")
     return run_model(read_history(spark, data_dir), folder)["evaluation"]
@@ -85,15 +87,17 @@ def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 encoded features that the full forest relies on most."""
-    return model_checks.top_importances(_full_importances(spark, data_dir))
+    return explanations.top_importances(_full_importances(spark, data_dir))
 
 
 def forest_grouped_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the 14 source columns matters to the full forest."""
-    return model_checks.grouped_importances(_full_importances(spark, data_dir))
+    return explanations.grouped_importances(_full_importances(spark, data_dir))
 
 
-def forest_score_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def forest_score_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save a forest, then score the updates with the saved model into a table."""
     folder = output_dir or scratch_path(spark, "model")
     save_history_forest(spark, data_dir, folder)
@@ -120,11 +124,11 @@ def forest_permutation_importance(spark: SparkSession, data_dir: str) -> DataFra
     """How much held-out quality a forest loses when each column is shuffled."""
     split = _split_history(spark, data_dir)
     forest = FraudForest.fit(split.where("NOT is_test"), COMPACT)
-    return model_checks.permutation_importance(forest, split.where("is_test"))
+    return explanations.permutation_importance(forest, split.where("is_test"))
 
 
 def forest_alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each update that a forest flags: the columns that raised its probability, and how far."""
     forest = FraudForest.fit(_labelled_history(spark, data_dir), COMPACT)
     updates = read_distinct_updates(spark, data_dir, ["transaction_id", *MODEL_FEATURES])
-    return model_checks.alert_reasons(forest, updates)
+    return explanations.alert_reasons(forest, updates)

@@ -2,7 +2,6 @@
 
 A load writes only its changed rows, to `<root>/<table>/load_no=<n>`, and then a marker file.
 Readers follow the markers, so a stopped load is invisible and its next attempt overwrites it.
-Now and then a load writes whole tables instead, which keeps the number of folders to read small.
 A store has one writer at a time.
 """
 
@@ -14,6 +13,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.operators.ranking import first_per_key
 from tillwatch.operators.skew import null_safe_join
 from tillwatch.schema import ddl
@@ -37,91 +37,88 @@ class Table:
 
 
 class Store:
-    """The tables under one folder, as of the last finished load."""
-
-    def __init__(
-        self, spark: SparkSession, root: str, tables: Mapping[str, Table], rewrite_every: int = 32
-    ):
-        self.spark, self.root, self.tables = spark, root, tables
-        self._rewrite_every = rewrite_every
-        markers = [
-            name for name in list_names(spark, f"{root}/_loads") if name.endswith(_MARKER_SUFFIX)
-        ]
+    """The tables under one folder, as of the last finished load.
+
+    Every `fold`-th load takes in the loads since the last such one, and so on upwards. Both the
+    folders to read and the times a row is rewritten thus grow with the logarithm of the loads.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Table], fold: int = 16):
+        self.spark, self.root, self._tables, self._fold = spark, root, tables, fold
+        names = list_names(spark, f"{root}/_loads")
+        markers = [name for name in names if name.endswith(_MARKER_SUFFIX)]
         self.loads = [
             unquote(name.removesuffix(_MARKER_SUFFIX).partition("-")[2]) for name in markers
         ]
-        self._state = (
-            read_json(spark, f"{root}/_loads/{markers[-1]}")
-            if markers
-            else {"schemas": {}, "parts": {}, "notes": {}}
-        )
+        self._state = {"parts": [], "schemas": {}, "notes": {}}
+        if markers:
+            self._state = read_json(spark, f"{root}/_loads/{markers[-1]}")
 
     @property
     def notes(self) -> dict:
         """Small values that loads stored beside the tables."""
         return self._state["notes"]
 
-    def has(self, table: str) -> bool:
-        """Whether a finished load wrote this table."""
-        return table in self._state["parts"]
-
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """The current rows of a table.
 
         With `matching`, only rows that agree with one of its rows in all its columns, which must
         be among the table's keys if it has any. That filter comes before any other work.
         """
-        rows = self._all_versions(table)
+        rows = self.versions(table)
         if matching is not None:
             rows = null_safe_join(rows, matching, matching.columns, "left_semi")
-        return self._current(table, rows, len(self._state["parts"][table]))
+        if len(self._state["parts"]) > 1:
+            rows = self._latest(table, rows)
+        return rows.where(self._tables[table].live).drop("load_no")
+
+    def versions(self, table: str, parts: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows of a table with their `load_no`, replaced and removed ones included."""
+        if not self.loads:
+            raise LookupError(f"nothing has been loaded into {self.root}")
+        folder = f"{self.root}/{table}"
+        fields = self._state["schemas"][table] | {"load_no": "int"}
+        paths = [f"{folder}/load_no={number}" for number in parts or self._state["parts"]]
+        reader = self.spark.read.schema(ddl(fields)).option("basePath", folder)
+        return reader.parquet(*paths).select(*fields)
 
-    def stage(self, changes: Mapping[str, DataFrame]) -> dict[str, list[int]]:
-        """Write the files of the next load, still invisible. Returns each table's new parts."""
-        writes = [partial(self._write, name, rows) for name, rows in changes.items()]
-        return dict(zip(changes, run_together(self.spark, writes), strict=True))
+    def stage(self, changes: Mapping[str, DataFrame]) -> None:
+        """Write the files of the next load. They stay invisible without its marker."""
+        run_together(self.spark, [partial(self._write, *change) for change in changes.items()])
 
     def commit(self, load: str, changes: Mapping[str, DataFrame], **notes) -> None:
-        """Apply changed rows, at most one per key, to several tables as the load named `load`."""
+        """Apply every table's changed rows, at most one per key, as the load named `load`."""
         if load in self.loads:
             raise ValueError(f"load {load!r} is already in {self.root}")
-        parts = self.stage(changes)
-        schemas = {
-            name: self._state["schemas"].get(name, {}) | dict(rows.dtypes)
-            for name, rows in changes.items()
-        }
+        self.stage(changes)
+        number, known, folded = len(self.loads), self._state["schemas"], self._folded()
         state = {
-            "schemas": self._state["schemas"] | schemas,
-            "parts": self._state["parts"] | parts,
+            "parts": [part for part in self._state["parts"] if part not in folded] + [number],
+            "schemas": {t: known.get(t, {}) | dict(changes[t].dtypes) for t in self._tables},
             "notes": self.notes | notes,
         }
-        marker = f"{len(self.loads):010d}-{quote(load, safe='')}{_MARKER_SUFFIX}"
+        marker = f"{number:010d}-{quote(load, safe='')}{_MARKER_SUFFIX}"
         create_json(self.spark, f"{self.root}/_loads/{marker}", state)
         self._state = state
         self.loads.append(load)
 
-    def _all_versions(self, table: str) -> DataFrame:
-        folder = f"{self.root}/{table}"
-        fields = self._state["schemas"][table] | {"load_no": "int"}
-        paths = [f"{folder}/load_no={number}" for number in self._state["parts"][table]]
-        reader = self.spark.read.schema(ddl(fields)).option("basePath", folder)
-        return reader.parquet(*paths).select(*fields)
-
-    def _current(self, table: str, versions: DataFrame, loads: int) -> DataFrame:
-        layout = self.tables[table]
-        if layout.keys and loads > 1:
-            versions = first_per_key(versions, layout.keys, [F.desc("load_no")])
-        return versions.where(layout.live).drop("load_no")
-
-    def _write(self, table: str, rows: DataFrame) -> list[int]:
-        number, earlier = len(self.loads), self._state["parts"].get(table, [])
-        if len(earlier) >= self._rewrite_every:
-            versions = self._all_versions(table).unionByName(
-                rows.withColumn("load_no", F.lit(number)), allowMissingColumns=True
-            )
-            rows, earlier = self._current(table, versions, len(earlier) + 1), []
+    def _folded(self) -> list[int]:
+        """The earlier loads that the next one takes in."""
+        count, span = len(self.loads) + 1, 1
+        while count % (span * self._fold) == 0:
+            span *= self._fold
+        return [part for part in self._state["parts"] if part >= count - span]
+
+    def _latest(self, table: str, versions: DataFrame) -> DataFrame:
+        keys = self._tables[table].keys
+        return first_per_key(versions, keys, [F.desc("load_no")]) if keys else versions
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        number = len(self.loads)
+        if folded := self._folded():
+            versions = [self.versions(table, folded), rows.withColumn("load_no", F.lit(number))]
+            rows = self._latest(table, union_all(versions)).drop("load_no")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.tables[table].partition_by).parquet(
+        writer.partitionBy(*self._tables[table].partition_by).parquet(
             f"{self.root}/{table}/load_no={number}"
         )
-        return [*earlier, number]

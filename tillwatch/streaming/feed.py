@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.labels import fraud_figures, sum_or_zero
+from tillwatch.frames import add_up
 from tillwatch.functions.parsing import fingerprint, normalize
 from tillwatch.functions.times import utc_hour_start
 from tillwatch.operators import cleaning, quality, users
@@ -14,10 +14,12 @@ from tillwatch.operators.ledger import PaymentLedger
 from tillwatch.schema import SOURCE_FIELDS
 from tillwatch.sources.folders import checkpoint, materialize
 from tillwatch.sources.store import Store, Table
-from tillwatch.streaming.runner import UNTIL_DRAINED, for_each_batch, start
+from tillwatch.streaming.runner import UNTIL_DRAINED, first_arrivals, for_each_batch, start
 
 
-def follow_feed(raw: DataFrame, ledger: PaymentLedger, trigger: Mapping = UNTIL_DRAINED):
+def follow_feed(
+    raw: DataFrame, ledger: PaymentLedger, trigger: Mapping = UNTIL_DRAINED
+) -> StreamingQuery:
     """Merge every batch of raw rows into a ledger."""
     return for_each_batch(raw, ledger.merge, ledger.store.root, trigger)
 
@@ -40,45 +42,47 @@ class Quarantine:
 
 
 def _valid_once(raw: DataFrame, text_column: str) -> DataFrame:
-    """Time, amount, label and one normalised text of each valid row; resends are dropped.
-
-    There is no watermark on purpose: payments come in weeks late, and one clock set to a far
-    year would push all others out. The state holds only a fingerprint per row.
-    """
+    """Time, amount, label and one normalised text of each valid row; resends are dropped."""
     marked = raw.withColumn("content", fingerprint(*SOURCE_FIELDS))
     valid, _ = cleaning.split_rejects(cleaning.drop_untimed(cleaning.type_fields(marked)))
     text = F.nullif(normalize(text_column), F.lit("")).alias(text_column)
-    return (
-        valid.select("content", "tx_timestamp", "transaction_amount", "fraud_label", text)
-        .dropDuplicates(["content"])
-        .drop("content")
-    )
+    payments = valid.select("content", text, "tx_timestamp", "transaction_amount", "fraud_label")
+    return first_arrivals(payments, ["content", text_column]).drop("content")
 
 
 class HourlyMonitor:
     """Payments and fraud per hour of payment time and device type."""
 
+    _KEYS = ["hour_start", "device_type"]
+
     def __init__(self, spark: SparkSession, root: str):
-        self.store = Store(spark, root, {"hours": Table(keys=["hour_start", "device_type"])})
+        self.store = Store(spark, root, {"hours": Table(keys=self._KEYS)})
 
     def start(self, raw: DataFrame, trigger: Mapping = UNTIL_DRAINED) -> StreamingQuery:
-        """Aggregate in Spark's state store, and upsert the hours that each batch changed."""
-        hours = (
-            _valid_once(raw, "device_type")
-            .groupBy(utc_hour_start(F.col("tx_timestamp")).alias("hour_start"), "device_type")
-            .agg(*fraud_figures(), sum_or_zero("transaction_amount").alias("total_amount"))
-        )
-        return for_each_batch(hours, self._upsert, self.store.root, trigger, mode="update")
+        """Add every batch to the stored hours that it falls in."""
+        payments = _valid_once(raw, "device_type")
+        return for_each_batch(payments, self._add, self.store.root, trigger, mode="update")
 
     def hours(self) -> DataFrame:
         """The current figures."""
-        return self.store.read("hours")
+        return self.store.read("hours").selectExpr(
+            *self._KEYS, "n", "frauds", "frauds / n AS fraud_rate", "total_amount"
+        )
 
-    def _upsert(self, load: str, changed: DataFrame) -> None:
+    def _add(self, load: str, payments: DataFrame) -> None:
+        singles = payments.select(
+            utc_hour_start(F.col("tx_timestamp")).alias("hour_start"),
+            "device_type",
+            *users.single_payment_figures(),
+        )
         # A repeated batch must still be computed, for Spark to save its state.
-        changed = checkpoint(changed)
-        if load not in self.store.loads:
-            self.store.commit(load, {"hours": changed})
+        hours = materialize(add_up(self._KEYS, [singles]))
+        if load in self.store.loads:
+            return
+        if self.store.loads:
+            stored = self.store.read("hours", matching=hours.select(self._KEYS))
+            hours = add_up(self._KEYS, [hours, stored])
+        self.store.commit(load, {"hours": hours})
 
 
 class BurstMonitor:
@@ -95,7 +99,7 @@ class BurstMonitor:
     def start(self, raw: DataFrame, trigger: Mapping = UNTIL_DRAINED) -> StreamingQuery:
         """Merge every batch into the stored runs."""
         payments = _valid_once(raw, "user_id").where(F.col("user_id").isNotNull())
-        return for_each_batch(payments, self._merge, self.store.root, trigger)
+        return for_each_batch(payments, self._merge, self.store.root, trigger, mode="update")
 
     def bursts(self, min_payments: int = 3) -> DataFrame:
         """The runs that are long enough to report."""

@@ -2,9 +2,10 @@
 
 import math
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.schema import ddl
@@ -33,7 +34,9 @@ def watch(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
     return conform(reader.parquet(folder), table)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, root: str, batches: int = 3):
+def replay(
+    spark: SparkSession, data_dir: str, table: str, root: str, batches: int = 3
+) -> DataFrame:
     """Read an input table as a stream of about `batches` batches, for a backfill.
 
     A table with too few files for that is first copied to `<root>/inbox` in pieces, in its order.
@@ -51,7 +54,28 @@ def replay(spark: SparkSession, data_dir: str, table: str, root: str, batches: i
     return watch(spark, folder, table, maxFilesPerTrigger=math.ceil(len(files) / batches))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Mapping):
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, in the batch that first brings its `keys`. Needs the output mode `update`.
+
+    `dropDuplicates` would send all copies of a row to one task; an aggregation merges them before
+    the shuffle. A row is new if the only batch time recorded for it is that of the present batch.
+
+    There is no watermark on purpose: payments come in weeks late, and one clock set to a far year
+    would push all others out.
+    """
+    values = [F.first(name).alias(name) for name in stream.columns if name not in keys]
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(*values, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .select(stream.columns)
+    )
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Mapping
+) -> StreamingQuery:
     """Start a stream whose checkpoint lies with its output under `root`.
 
     State is kept in RocksDB unless the session names another store. It has one partition per
