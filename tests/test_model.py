@@ -25,7 +25,7 @@ from tillwatch.schema import MODEL_FEATURES, NUMERIC_FEATURES
 from tillwatch.sources.tables import read_history, read_updates
 
 FAILED = "failed_transaction_count_7d"
-TINY = ForestSettings(trees=6, max_depth=4, trees_per_grove=4)
+TINY = ForestSettings(trees=6, max_depth=4, rows_per_tree=1000)
 
 
 def labels(spark, good: int, bad: int):
@@ -91,7 +91,7 @@ def test_a_single_class_gives_certainty_and_no_importance(spark, label):
 
 def test_a_saved_forest_scores_as_before_and_ignores_the_risk_score(spark, hostile_dir, tmp_path):
     forest = FraudForest.fit(features.model_features(read_history(spark, hostile_dir)), TINY)
-    assert sum(grove.getNumTrees for grove in forest.groves) == TINY.trees
+    assert [grove.getNumTrees for grove in forest.groves] == [2, 2, 2]
     path = str(tmp_path / "forest")
     assert not FraudForest.is_saved(spark, path)
     forest.save(spark, path)
@@ -104,6 +104,19 @@ def test_a_saved_forest_scores_as_before_and_ignores_the_risk_score(spark, hosti
     )
 
 
+def test_trees_grown_on_shards_use_every_row_and_keep_their_quality(spark, sample_dir):
+    split = features.stratified_split(features.model_features(read_history(spark, sample_dir)))
+    training, areas = split.where("NOT is_test"), []
+    for rows_per_tree in (10_000, 1_900):
+        settings = ForestSettings(trees=70, max_depth=10, rows_per_tree=rows_per_tree)
+        forest = FraudForest.fit(training, settings)
+        scores = forest.score(split.where("is_test")).toPandas()
+        areas.append(pairwise_auc(scores.fraud_label, scores.fraud_probability))
+    assert (forest.trees, len(forest.groves)) == (70, 4)
+    assert sum(grove.summary.predictions.count() for grove in forest.groves) == training.count()
+    assert areas[1] > areas[0] - 0.02
+
+
 def test_the_full_model_job_beats_the_failed_count(spark, sample_dir, tmp_path):
     payments = history(sample_dir, "labelled")
     report = model.run_model(read_history(spark, sample_dir), str(tmp_path))

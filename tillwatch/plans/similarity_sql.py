@@ -14,14 +14,18 @@ candidates AS MATERIALIZED (
     WHERE list_min(embedding) <> 0 OR list_max(embedding) <> 0)"""
 
 WITH_ANSWERS = f"""{WITH_CANDIDATES},
-answers AS (
-    SELECT request_id, row_number() OVER (
-               PARTITION BY request_id ORDER BY {SCORE} DESC, other.transaction_id)::INT AS place,
-           other.transaction_id AS neighbour_id, other.transaction_amount, other.risk_score,
-           other.fraud_label, {SCORE} AS score
+best AS (
+    SELECT request_id,
+           min((-{SCORE}, other.transaction_id), least(coalesce(k, 10) - 1, 999999)) AS found
     FROM similarity_requests JOIN candidates probe USING (transaction_id)
          JOIN candidates other ON other.transaction_id <> probe.transaction_id
-    QUALIFY place < coalesce(k, 10))"""
+    WHERE coalesce(k, 10) > 1 GROUP BY request_id),
+answers AS (
+    SELECT request_id, place::INT AS place, transaction_id AS neighbour_id, transaction_amount,
+           risk_score, fraud_label, -pair[1] AS score
+    FROM (SELECT request_id, unnest(found) AS pair, generate_subscripts(found, 1) AS place
+          FROM best)
+         JOIN candidates ON transaction_id = pair[2])"""
 
 REQUESTED_NEIGHBOURS = f"{WITH_ANSWERS} SELECT * FROM answers"
 
