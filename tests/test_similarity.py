@@ -103,6 +103,17 @@ def test_search_is_exact_on_the_paths_that_only_huge_tables_take(spark, monkeypa
         assert rows.neighbour_id.tolist() == [f"p{n:05d}" for n in order if n != own][: k - 1]
 
 
+def test_a_heap_of_copies_is_searched_through_its_first_ids(spark):
+    vectors = np.random.default_rng(3).normal(size=(3600, 8))
+    vectors[::3] = vectors[0]
+    index = CellIndex.build(as_entries(spark, vectors), cell_rows=200)
+    assert index.without_surplus_copies(3).entries.count() == 2400 + 3
+    edges = similarity.neighbour_graph(index, k=3, effort=similarity.EXACT).toPandas()
+    found = edges.sort_values("place").groupby("transaction_id").neighbour_id.agg(list)
+    assert len(edges) == 2 * len(found) == 2 * 3600
+    assert (found["p00003"], found["p03597"]) == (["p00000", "p00006"], ["p00000", "p00003"])
+
+
 def test_approximate_answers_are_nearly_all_hits(spark, tables_dir):
     nodes, units = all_candidates(tables_dir)
     answers = plans.similar_transactions_approx(spark, tables_dir).toPandas()

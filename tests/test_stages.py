@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import RAW_PAYMENT
+from tests.support import RAW_PAYMENT, raw_feed
 from tillwatch import cli
 from tillwatch.plans.stages import Stages
 
@@ -29,8 +29,19 @@ def test_any_other_failure_stops_the_run(stages):
     stages.model.assert_not_called()
 
 
-def test_stages_run_one_by_one_from_a_csv_file(spark, tmp_path, monkeypatch, capsys):
+@pytest.fixture
+def command(spark, monkeypatch, capsys):
+    """Run a command in the tests' session and return its output without spaces."""
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
+
+    def run(*arguments: str) -> str:
+        cli.main(arguments)
+        return capsys.readouterr().out.replace(" ", "")
+
+    return run
+
+
+def test_stages_run_one_by_one_from_a_csv_file(command, tmp_path):
     payments = [
         RAW_PAYMENT | {"transaction_id": f"T{n}", "card_age": str(n), "fraud_label": str(n % 2)}
         for n in range(40)
@@ -38,16 +49,28 @@ def test_stages_run_one_by_one_from_a_csv_file(spark, tmp_path, monkeypatch, cap
     header = [name.removeprefix("tx_").title() for name in RAW_PAYMENT]
     source = tmp_path / "payments.csv"
     source.write_text("\n".join(map(",".join, [header, *(row.values() for row in payments)])))
+    graph = ["--graph", f"{tmp_path}/graph"]
+    folders = ["--output", f"{tmp_path}/out", *graph]
+
+    assert "|etl|clean|40|" in command("etl", "--input", str(source), *folders)
+    assert "|graph|edges|240|" in command("graph", *folders)
+    assert "|explore|Fraud|20|" in command("explore", *folders)
+    assert "|model|test_rows|8|" in command("model", "--trees", "3", *folders)
+    assert "|1|t1|100.0|" in command("similar", "t0", "-k", "2", *graph)
+
+
+def test_a_parquet_feed_without_positions_is_numbered(command, spark, tmp_path):
+    feed = raw_feed(spark, {"transaction_amount": "0"}, {}).drop("row_seq", "delivery_date")
+    feed.write.parquet(f"{tmp_path}/feed")
+    source = ["--input", f"{tmp_path}/feed", "--input-format", "parquet"]
+    assert "|etl|clean|1|" in command("etl", *source, "--output", f"{tmp_path}/out")
 
-    def run(*arguments: str) -> str:
-        cli.main([*arguments, "--output", f"{tmp_path}/out", "--graph", f"{tmp_path}/graph"])
-        return capsys.readouterr().out.replace(" ", "")
 
-    assert "|etl|clean|40|" in run("etl", "--input", str(source))
-    assert "|graph|edges|240|" in run("graph")
-    assert "|explore|Fraud|20|" in run("explore")
-    assert "|model|test_rows|8|" in run("model", "--trees", "3")
-    assert "|1|t1|100.0|" in run("similar", "--transaction-id", "t0", "-k", "2")
+def test_queries_can_be_listed_and_run(command, hostile_dir, tmp_path):
+    assert "\nclass_balance:Howmany" in command("queries")
+    shown = command("query", "class_balance", "--data-dir", hostile_dir, "--output", str(tmp_path))
+    assert "|Non-Fraud|" in shown
+    assert list(tmp_path.glob("class_balance/*.csv"))
 
 
 def test_cleaning_needs_an_input(tmp_path):

@@ -1,43 +1,45 @@
-"""The command line: run one stage or all of them, or look up similar payments."""
+"""Find and explain fraud in card payments: run the stages, a single query or a lookup."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch import plans
 from tillwatch.operators import similarity
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.graph_store import GraphStore
 from tillwatch.plans.cleaning import records_from_lines
 from tillwatch.plans.stages import Stages, stage_totals
 from tillwatch.session import build_session
-from tillwatch.sources.csv_tables import read_transactions, with_row_seq
+from tillwatch.sources.csv_tables import read_transactions, with_row_seq, write_csv
 from tillwatch.sources.lines import read_lines
 
 _SHOWN_ROWS = 50
+_STAGES = {
+    "all": "run etl, graph, explore and model in order",
+    "etl": "clean the raw feed",
+    "graph": "load the payment graph once and report on it",
+    "explore": "work out the tables behind the charts",
+    "model": "train and evaluate the forest",
+}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
-    add = parser.add_argument
-    add("command", choices=["all", "etl", "graph", "explore", "model", "similar"])
-    add("--output", required=True, help="folder for the clean table and all reports")
-    add("--graph", help="folder of the stored graph (default: OUTPUT/graph)")
-    add("--input", help="the raw feed, a file or a folder; needed by all and etl")
-    add(
-        "--input-format",
-        choices=["csv", "deliveries", "parquet"],
-        default="csv",
-        help="csv: files with one shared header; deliveries: CSV files whose headers differ",
-    )
-    add("--time-pattern", help="datetime pattern of the feed, if not yyyy-MM-dd HH:mm:ss")
-    add("--trees", type=int, default=ForestSettings.trees, help="trees in the forest")
-    add("--max-depth", type=int, default=ForestSettings.max_depth, help="depth of the trees")
-    add("--transaction-id", help="the payment to look up; needed by similar")
-    add("-k", type=int, default=similarity.DEFAULT_K, help="search size, the payment included")
-    add("--master", help="Spark master, unless spark-submit sets it")
-    return parser
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries in `tillwatch.plans`, by name."""
+    queries = {}
+    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            signature = inspect.signature(function)
+            is_public = function.__module__ == module.name and not name.startswith("_")
+            gives_rows = signature.return_annotation is DataFrame
+            if is_public and gives_rows and "data_dir" in signature.parameters:
+                queries[name] = function
+    return queries
 
 
 def _raw_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -48,30 +50,10 @@ def _raw_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_transactions(spark, options.input)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a command and print its reports."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command in ("all", "etl") and not options.input:
-        parser.error(f"{options.command} needs --input")
-    if options.command == "similar" and options.transaction_id is None:
-        parser.error("similar needs --transaction-id")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tillwatch").setLevel(logging.INFO)
-
+def _run_stages(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    graph_dir = options.graph or f"{options.output}/graph"
-    if options.command == "similar":
-        store = GraphStore(spark, graph_dir)
-        if not store.has_transactions():
-            parser.error(f"no graph is loaded in {graph_dir}")
-        candidates = similarity.search_candidates(store.graph().transactions)
-        neighbours = similarity.similar_to(candidates, options.transaction_id, options.k)
-        neighbours.show(options.k, truncate=False)
-        return
-
     forest = ForestSettings(trees=options.trees, max_depth=options.max_depth)
-    stages = Stages(spark, options.output, graph_dir, forest)
+    stages = Stages(spark, options.output, options.graph or f"{options.output}/graph", forest)
     if options.command == "all":
         results = stages.run_all(_raw_feed(spark, options), options.time_pattern)
     elif options.command == "etl":
@@ -79,9 +61,73 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         results = {options.command: getattr(stages, options.command)()}
 
-    for stage, tables in results.items():
-        for name, table in tables.items():
-            if stage != "etl" and name != "risk_score_density":
-                print(f"{stage}: {name}")
-                table.show(_SHOWN_ROWS, truncate=40)
+    for stage in ("graph", "explore", "model"):
+        for name, table in results.get(stage, {}).items():
+            print(f"{stage}: {name}")
+            table.show(_SHOWN_ROWS, truncate=40)
     stage_totals(results).show(truncate=False)
+
+
+def _show_similar(options: argparse.Namespace) -> None:
+    store = GraphStore(build_session(options.master), options.graph)
+    if not store.has_transactions():
+        raise SystemExit(f"no graph is loaded in {options.graph}")
+    candidates = similarity.search_candidates(store.graph().transactions)
+    neighbours = similarity.similar_to(candidates, options.transaction_id, options.k)
+    neighbours.show(options.k, truncate=False)
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _run_query(options: argparse.Namespace) -> None:
+    result = ready_made_queries()[options.name](build_session(options.master), options.data_dir)
+    if options.output:
+        result = write_csv(result, options.output, options.name)
+    result.show(_SHOWN_ROWS, truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
+    parser.set_defaults(trees=ForestSettings.trees, max_depth=ForestSettings.max_depth)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, purpose: str) -> Callable:
+        arguments = commands.add_parser(name, help=purpose, description=purpose)
+        arguments.set_defaults(run=run)
+        arguments.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        return arguments.add_argument
+
+    for stage, purpose in _STAGES.items():
+        add = command(stage, _run_stages, purpose)
+        add("--output", required=True, help="folder of the clean table and all reports")
+        add("--graph", help="folder of the stored graph (default: OUTPUT/graph)")
+        if stage in ("all", "etl"):
+            add("--input", required=True, help="the raw feed, a file or a folder")
+            add("--input-format", choices=["csv", "deliveries", "parquet"], default="csv")
+            add("--time-pattern", help="datetime pattern of the feed, if not yyyy-MM-dd HH:mm:ss")
+        if stage in ("all", "model"):
+            add("--trees", type=int, default=ForestSettings.trees)
+            add("--max-depth", type=int, default=ForestSettings.max_depth)
+
+    add = command("similar", _show_similar, "show the payments most like a given one")
+    add("transaction_id", help="the id as it stands in the clean table")
+    add("--graph", required=True, help="folder of the stored graph")
+    add("-k", type=int, default=similarity.DEFAULT_K, help="search size, the payment included")
+
+    command("queries", _list_queries, "list the ready-made queries")
+    add = command("query", _run_query, "run a ready-made query")
+    add("name", choices=ready_made_queries(), metavar="NAME")
+    add("--data-dir", required=True, help="folder of the input tables")
+    add("--output", help="folder to write the whole result into, as CSV")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that `arguments`, or else the command line, names."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
+    options.run(options)

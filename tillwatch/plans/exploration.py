@@ -104,7 +104,7 @@ def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments beyond the whiskers of those box plots."""
+    """The payments beyond the whiskers of their class's box plots, for review."""
     return distributions.box_outliers(read_history(spark, data_dir))
 
 

@@ -110,7 +110,7 @@ def graph_import_restart(
 
 
 def graph_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The five-section overview, read from the stored graph of the history."""
+    """An overview of the stored graph: an example's neighbours, sizes and three fraud rankings."""
     store = GraphStore(spark, store_dir or scratch_path(spark, "graph"))
     return graph_reports.graph_report(store_history(spark, data_dir, store).graph())
 

@@ -109,7 +109,7 @@ def forest_score_updates(
 
 
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three leaf sizes compared on three stratified folds."""
+    """The forest's ROC AUC for three leaf sizes on three stratified folds, and the best size."""
     return model_checks.cross_validate(_labelled_history(spark, data_dir))
 
 

@@ -9,27 +9,27 @@ _SCORE = "risk_score"
 
 
 def risk_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its exact ROC AUC, overall and per location, device and card type."""
+    """The risk score's exact ROC AUC, overall and per location, device and card type."""
     segments = ["tx_location", "device_type", "card_type"]
     return metrics.roc_auc_by_segment(read_history(spark, data_dir), _SCORE, segments)
 
 
 def risk_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Right and wrong decisions when scores above one half are flagged."""
+    """Right and wrong decisions when risk scores above one half are flagged."""
     return metrics.confusion_matrix(metrics.with_prediction(read_history(spark, data_dir), _SCORE))
 
 
 def risk_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and F1 of those decisions."""
+    """Precision, recall and F1 when risk scores above one half are flagged."""
     predictions = metrics.with_prediction(read_history(spark, data_dir), _SCORE)
     return metrics.classification_report(predictions)
 
 
 def risk_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraud caught and the good payments stopped at every possible threshold."""
+    """The fraud caught and the good payments stopped at every threshold of the risk score."""
     return metrics.threshold_curve(read_history(spark, data_dir), _SCORE)
 
 
 def risk_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its calibration and lift in ten equal groups."""
+    """The risk score's calibration and lift in ten equal groups."""
     return metrics.score_deciles(read_history(spark, data_dir), _SCORE)
