@@ -1,12 +1,17 @@
-"""The command line, and how a full run treats a failing stage."""
+"""The command line, reruns, and how a full run treats a failing stage."""
 
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 
-from tests.support import RAW_PAYMENT, raw_feed
+from tests.hostile import write_table
+from tests.support import RAW_PAYMENT, clean_rows, raw_feed, raw_rows, tuples
 from tillwatch import cli
-from tillwatch.plans.stages import Stages
+from tillwatch.operators.forest import ForestSettings
+from tillwatch.operators.graph_store import GraphStore
+from tillwatch.plans import incremental, model, streams
+from tillwatch.plans.stages import Stages, stage_totals
 
 
 @pytest.fixture
@@ -59,6 +64,29 @@ def test_stages_run_one_by_one_from_a_csv_file(command, tmp_path):
     assert "|1|t1|100.0|" in command("similar", "t0", "-k", "2", *graph)
 
 
+def test_a_second_full_run_skips_the_graph_load_and_gives_the_same_totals(spark, tmp_path):
+    rows = [{"transaction_id": f"T{n}", "fraud_label": str(n % 2)} for n in range(12)]
+    totals = []
+    for _ in range(2):
+        stages = Stages(spark, f"{tmp_path}/out", f"{tmp_path}/graph", ForestSettings(trees=2))
+        totals.append(tuples(stage_totals(stages.run_all(raw_feed(spark, *rows)))))
+    assert totals[0] == totals[1] and len(totals[0]) == 10
+    assert GraphStore(spark, f"{tmp_path}/graph").store.loads == ["import-0"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [incremental.etl_incremental_merge, model.forest_score_updates, streams.stream_user_bursts],
+)
+def test_running_a_query_again_in_its_folder_changes_nothing(spark, tmp_path, query):
+    weeks = [{"transaction_id": f"T{d}", "delivery_date": date(2024, 1, d)} for d in (1, 2, 9)]
+    write_table(tmp_path, "raw_transactions", raw_rows(*weeks))
+    for table in ("tx_history", "tx_updates"):
+        write_table(tmp_path, table, clean_rows({}, {"fraud_label": 1}))
+    first, second = (tuples(query(spark, str(tmp_path), f"{tmp_path}/kept")) for _ in range(2))
+    assert first and first == second
+
+
 def test_a_parquet_feed_without_positions_is_numbered(command, spark, tmp_path):
     feed = raw_feed(spark, {"transaction_amount": "0"}, {}).drop("row_seq", "delivery_date")
     feed.write.parquet(f"{tmp_path}/feed")

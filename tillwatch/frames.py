@@ -27,12 +27,6 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows from fewer files than there are cores, ahead of a step that is slow per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, "row_seq") if 0 < len(rows.inputFiles()) < cores else rows
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

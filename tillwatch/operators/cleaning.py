@@ -17,6 +17,7 @@ from tillwatch.functions.times import utc_hour
 from tillwatch.operators.ranking import first_per_key
 from tillwatch.operators.users import user_summary
 from tillwatch.schema import BOOKKEEPING, FLAG_FIELDS, SOURCE_FIELDS, clean_order, require_columns
+from tillwatch.sources.folders import use_all_cores
 
 # The fields that a payment must have, and those that must not be negative.
 MANDATORY_FIELDS = ["transaction_id", "user_id", "transaction_amount", "fraud_label"]
@@ -91,7 +92,7 @@ def dedup_latest(versions: DataFrame, key: str = "transaction_id") -> DataFrame:
 
 def current_versions(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
     """The typed, latest version of every payment in a raw feed, valid or not."""
-    return dedup_latest(drop_untimed(type_fields(raw, time_pattern)))
+    return dedup_latest(drop_untimed(type_fields(use_all_cores(raw), time_pattern)))
 
 
 def split_rejects(typed: DataFrame) -> tuple[DataFrame, DataFrame]:

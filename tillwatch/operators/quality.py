@@ -13,7 +13,7 @@ from tillwatch.functions.times import utc_date
 from tillwatch.operators import cleaning
 from tillwatch.operators.skew import with_group_values
 from tillwatch.schema import BOOKKEEPING, FLAG_FIELDS, NUMBER_FIELDS, SOURCE_FIELDS
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import materialize, use_all_cores
 
 _NUMERIC_FIELDS = NUMBER_FIELDS + FLAG_FIELDS
 
@@ -70,7 +70,7 @@ def approx_profile(raw: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     sketched = (
-        _stacked(raw, _payment_columns(raw), "value")
+        _stacked(use_all_cores(raw), _payment_columns(raw), "value")
         .groupBy("column_name")
         .agg(
             F.count(value).alias("present_rows"),
@@ -235,7 +235,7 @@ def row_outcomes(typed: DataFrame) -> DataFrame:
 
 def version_history(raw: DataFrame) -> DataFrame:
     """Per raw id: its current row, its first time, and how often it was sent and changed."""
-    versions = raw.select(
+    versions = use_all_cores(raw).select(
         missing_to_null("transaction_id").alias("transaction_id"),
         parse_time("tx_timestamp").alias("tx_timestamp"),
         fingerprint(*(missing_to_null(name) for name in SOURCE_FIELDS)).alias("content"),

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.frames import union_all, use_all_cores
+from tillwatch.frames import union_all
 from tillwatch.operators import clusters, graph_reports, proximity, reach
 from tillwatch.operators.embeddings import Scaling, embedding_parts, standardize
 from tillwatch.operators.graph import PROPERTIES, TRANSACTION, PaymentGraph, transaction_nodes
@@ -15,7 +15,7 @@ from tillwatch.operators.graph_store import GraphStore
 from tillwatch.operators.similarity import StoredIndex
 from tillwatch.session import run_together
 from tillwatch.sources.csv_tables import write_csv
-from tillwatch.sources.folders import materialize, scratch_path
+from tillwatch.sources.folders import materialize, scratch_path, use_all_cores
 from tillwatch.sources.tables import read_history, read_updates
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,11 @@ EXPORT_FOLDER = "transaction_vectors"
 INDEX_FOLDER = "cosine_index"
 
 
+def export_vectors(payments: DataFrame, scaling: Scaling, folder: str) -> DataFrame:
+    """Write payments with their z-scores into `folder` as CSV, and return them as read back."""
+    return write_csv(scaling.standardize(use_all_cores(payments)), folder, EXPORT_FOLDER)
+
+
 def run_import(payments: DataFrame, store: GraphStore) -> bool:
     """Export standardized payments, load the graph from that export, and index its embeddings.
 
@@ -33,7 +38,7 @@ def run_import(payments: DataFrame, store: GraphStore) -> bool:
     """
     spark, root = payments.sparkSession, store.store.root
     scaling = Scaling.fit(payments)
-    exported = write_csv(scaling.standardize(use_all_cores(payments)), root, EXPORT_FOLDER)
+    exported = export_vectors(payments, scaling, root)
     loaded = not store.has_transactions() and store.load_once(materialize(exported), scaling)
     graph = store.graph()
     if store.has_transactions():

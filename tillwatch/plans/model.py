@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.frames import union_all, use_all_cores
+from tillwatch.frames import union_all
 from tillwatch.functions.times import week_start
 from tillwatch.operators import cleaning, encoding, explanations, features, metrics, model_checks
 from tillwatch.operators.forest import COMPACT, ForestSettings, FraudForest
 from tillwatch.operators.model_checks import Holdout
 from tillwatch.schema import MODEL_FEATURES
 from tillwatch.sources.csv_tables import write_tables
-from tillwatch.sources.folders import checkpoint, scratch_path
+from tillwatch.sources.folders import checkpoint, scratch_path, use_all_cores
 from tillwatch.sources.tables import read_distinct_updates, read_history, read_raw
 
 

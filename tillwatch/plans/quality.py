@@ -46,14 +46,14 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows are dropped for their time, superseded, rejected and clean."""
-    typed = cleaning.type_fields(read_raw(spark, data_dir))
-    return quality.etl_funnel(typed, cleaning.dedup_latest(cleaning.drop_untimed(typed)))
+    raw = read_raw(spark, data_dir)
+    return quality.etl_funnel(cleaning.type_fields(raw), cleaning.current_versions(raw))
 
 
 def daily_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day's delivery: what became of its rows, and how late they were."""
-    typed = cleaning.type_fields(read_raw(spark, data_dir))
-    return quality.daily_feed_quality(typed, cleaning.dedup_latest(cleaning.drop_untimed(typed)))
+    raw = read_raw(spark, data_dir)
+    return quality.daily_feed_quality(cleaning.type_fields(raw), cleaning.current_versions(raw))
 
 
 def raw_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.session import is_local
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_TINY_BYTES = 1 << 19
+_ROW_GROUP_BYTES = 128 << 20
 _run_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 _lock = threading.Lock()
@@ -62,6 +65,21 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that come from fewer row groups than there are cores, ahead of a costly step.
+
+    Tiny inputs are not worth the shuffle, and large ones are spread already.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    located = (_locate(spark, unquote(path)) for path in files)
+    size = sum(system.getFileStatus(location).getLen() for system, location in located)
+    is_lumpy = _TINY_BYTES < size < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, "row_seq") if is_lumpy else rows
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
