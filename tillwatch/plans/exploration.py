@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
 from tillwatch.functions.labels import is_labelled
-from tillwatch.operators import cleaning, distributions, feature_checks, fraud_rates, users
+from tillwatch.operators import cleaning, distributions, feature_stats, fraud_rates, users
 from tillwatch.schema import MODEL_FEATURES, NUMERIC_FEATURES, VECTOR_FEATURES
 from tillwatch.sources.csv_tables import write_tables
 from tillwatch.sources.folders import checkpoint, scratch_path
@@ -131,13 +131,13 @@ def fraud_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which numeric features move together, with the risk score or with the label."""
     labelled = read_history(spark, data_dir).where(is_labelled())
-    return feature_checks.correlations(labelled, [*NUMERIC_FEATURES, "risk_score", "fraud_label"])
+    return feature_stats.correlations(labelled, [*NUMERIC_FEATURES, "risk_score", "fraud_label"])
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature in the updates has moved from the history."""
     updates = checkpoint(read_distinct_updates(spark, data_dir, MODEL_FEATURES))
-    return feature_checks.feature_drift(read_history(spark, data_dir), updates)
+    return feature_stats.feature_drift(read_history(spark, data_dir), updates)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
 from tillwatch.functions.times import week_start
-from tillwatch.operators import cleaning, encoding, explanations, features, metrics, model_checks
+from tillwatch.operators import cleaning, encoding, explanations, features, metrics, validation
 from tillwatch.operators.forest import COMPACT, ForestSettings, FraudForest
-from tillwatch.operators.model_checks import Holdout
 from tillwatch.schema import MODEL_FEATURES
 from tillwatch.sources.csv_tables import write_tables
 from tillwatch.sources.folders import checkpoint, scratch_path, use_all_cores
@@ -18,7 +17,7 @@ def run_model(
     payments: DataFrame, output_dir: str, settings: ForestSettings = ForestSettings()
 ) -> dict[str, DataFrame]:
     """Train a forest, test it on held-out payments, and write and return the report's tables."""
-    holdout = Holdout.run(features.model_features(payments), settings)
+    holdout = validation.Holdout.run(features.model_features(payments), settings)
     importances = holdout.forest.importances(payments.sparkSession)
     return write_tables(
         {
@@ -81,7 +80,7 @@ def forest_train_evaluate(
 
 def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled payment; the held-out ones with the full forest's verdict."""
-    holdout = Holdout.run(_labelled_history(spark, data_dir, "transaction_id"))
+    holdout = validation.Holdout.run(_labelled_history(spark, data_dir, "transaction_id"))
     return union_all([holdout.training, holdout.tested]).drop(*MODEL_FEATURES)
 
 
@@ -110,14 +109,14 @@ def forest_score_updates(
 
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's ROC AUC for three leaf sizes on three stratified folds, and the best size."""
-    return model_checks.cross_validate(_labelled_history(spark, data_dir))
+    return validation.cross_validate(_labelled_history(spark, data_dir))
 
 
 def forest_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest trained on the feed's first four weeks, against two baselines in later weeks."""
     clean = cleaning.clean_payments(read_raw(spark, data_dir))
     weekly = clean.withColumn("week_start", week_start(F.col("delivery_date")))
-    return model_checks.backtest(features.model_features(weekly, "week_start", "risk_score"))
+    return validation.backtest(features.model_features(weekly, "week_start", "risk_score"))
 
 
 def forest_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
