@@ -94,7 +94,7 @@ def test_components_join_long_chains_and_stars_across_batches(spark):
     star = spark.range(5000, 8000).selectExpr("9000L AS a", "id AS b")
     edges = chain.union(star).repartition(7)
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
-        found = connected_components(edges).toPandas()
+        found = connected_components(edges, edges_per_task=150).toPandas()
     assert found.node.is_unique
     assert set(found.groupby("component").node.agg(frozenset)) == {
         frozenset(range(2000)),

@@ -109,9 +109,20 @@ def spanning_links(probes: pa.Table, entries: pa.Table) -> dict:
     return {"a": nodes[linked], "b": nodes[labels[linked]]}
 
 
-def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch of edges `a`-`b`: every node with the first-ranked node it is connected to."""
-    for edges in batches:
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= size:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def local_roots(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
+    """For each block of edges `a`-`b`: every node with the first-ranked node it is connected to."""
+    for edges in _blocks(batches, block_size):
         ranks = np.concatenate([edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()])
         by_rank = np.argsort(ranks)
         nodes = pa.concat_arrays([edges["a"], edges["b"]]).take(by_rank).dictionary_encode()

@@ -1,5 +1,7 @@
 """Connected components by repeated contraction."""
 
+import math
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,29 +11,33 @@ from tillwatch.functions.kernels import local_roots
 from tillwatch.operators.skew import lookup_join
 from tillwatch.sources.folders import checkpoint
 
+EDGES_PER_TASK = 500_000
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Every node with each `root` that it has in some batch of edges.
+
+def _local_roots(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    """Every node with each `root` that it has in some block of edges.
 
     Nodes are ranked by a fresh hash, so a fixed share of them is absorbed whatever their names.
     """
     kind = dict(edges.dtypes)["a"]
-    ranked = edges.select(
+    edges = checkpoint(edges)
+    ranked = edges.coalesce(math.ceil(edges.count() / edges_per_task) or 1).select(
         "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("a", "b"))
     )
-    return checkpoint(ranked.mapInArrow(local_roots, f"node {kind}, root {kind}"))
+    merge = partial(local_roots, block_size=edges_per_task)
+    return checkpoint(ranked.mapInArrow(merge, f"node {kind}, root {kind}"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The `component` of every `node` in the undirected edges `a`-`b`, named by one of its nodes.
 
-    Each task first merges what is connected within a batch of its own edges, like a map-side
+    Each task first merges what is connected within a block of its own edges, like a map-side
     combine. A node that got several roots links them, and those links are the next, smaller
     graph. The number of passes grows with the logarithm of the size, not with the longest chain.
     """
     levels = []
     for seed in count():
-        roots = _local_roots(edges, seed)
+        roots = _local_roots(edges, seed, edges_per_task)
         parents = checkpoint(
             roots.groupBy("node").agg(
                 F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("parent"),
