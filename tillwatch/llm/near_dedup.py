@@ -205,7 +205,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps. Of rows equal in id and text, one stays."""
     dropped = materialize(near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id"))
-    gone, version = spare_name(docs, "gone"), spare_name(docs, "version")
+    gone, copy = spare_name(docs, "gone"), spare_name(docs, "copy")
     kept = docs.join(dropped.toDF(gone), F.col("doc_id") == F.col(gone), "left_anti")
-    versions = kept.withColumn(version, F.xxhash64("text"))
-    return first_per_key(versions, ["doc_id", version], [version]).drop(version)
+    # Spark applies this limit before the shuffle too, so a heap of equal rows crowds no task.
+    number = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    return kept.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
