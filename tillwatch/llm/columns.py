@@ -1,4 +1,4 @@
-"""Column expressions that several operators share."""
+"""Column expressions and joins that several operators share."""
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
@@ -6,7 +6,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.sources.folders import materialize
+
 NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]"
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
@@ -25,6 +28,12 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
 
 
+def id_list(ids: DataFrame) -> DataFrame:
+    """Distinct ids or keys to pick documents by. If they are few, no text is shuffled for that."""
+    ids = materialize(ids.distinct())
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def attach(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
     """Add to each row, as the struct `name`, the one row of `findings` with its `key`, or null."""
     found = spare_name(rows, f"{name}_key")

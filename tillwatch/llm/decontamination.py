@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import map_bytes, utf8
-from tillwatch.llm.columns import ascii_lower, bind, document_key, spare_name
+from tillwatch.llm.columns import ascii_lower, bind, document_key, id_list, spare_name
 from tillwatch.llm.words import NOT_ALPHANUMERIC, Words
 from tillwatch.sources.folders import materialize
 
@@ -218,5 +218,5 @@ class Contamination:
     def clean_documents(self) -> DataFrame:
         """The input rows without any match, unchanged."""
         key = spare_name(self._docs, "key")
-        tainted = materialize(self._windows.select(F.col("key").alias(key)).distinct())
+        tainted = id_list(self._windows.select(F.col("key").alias(key)))
         return self._docs.join(tainted, document_key() == F.col(key), "left_anti")

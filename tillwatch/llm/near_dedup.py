@@ -1,29 +1,31 @@
 """Group near copies by MinHash buckets, with star-shaped candidates instead of all pairs.
 
 Documents with equal shingle sets are merged first. Each other document is compared, on its full
-set, with the hub of each of its buckets. A star misses two members that resemble each other but not
-the hub, so a bucket whose members still lie in several groups gets further hubs until none can
-gain from it. The groups are therefore those that comparing all pairs of every bucket would give.
+set, with the hub of each of its buckets, which settles nearly all of them.
+
+A star misses two members that resemble each other but not the hub. The members of buckets that
+still hold several groups are therefore dealt into finer buckets by their rarest shingles, and those
+get further hubs until none could gain a link. So no link within any bucket is lost.
 """
 
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import map_bytes, utf8
-from tillwatch.llm.columns import draw, spare_name
+from tillwatch.llm.columns import draw, id_list, spare_name
 from tillwatch.llm.minhash import MinHash
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.ranking import first_per_key
-from tillwatch.operators.skew import heaviest_keys, lookup_join, with_group_values
+from tillwatch.operators.skew import heaviest_keys, hot_keys, lookup_join, with_group_values
 from tillwatch.sources.folders import materialize
 
 # Each pass gives an undecided bucket this many times more hubs than the pass before.
 _HUB_GROWTH = 16
 # A hub meets the members of its bucket in parts of about this size.
 _STAR_PART = 512
+_MEMBER = ["bucket", "doc_id", "size", "reach"]
 
 
 def _could_link(overlap: Column, size: Column, other_size: Column, minhash: MinHash) -> Column:
@@ -32,26 +34,17 @@ def _could_link(overlap: Column, size: Column, other_size: Column, minhash: MinH
 
 
 def _with_smallest_id(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """The rows whose `key` has more than one id, with the smallest of them as `name`."""
-    smallest = materialize(
-        rows.groupBy(key)
-        .agg(F.min("doc_id").alias(name), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-        .where(F.col(name) < F.col("last"))
-    )
-    hot = heaviest_keys(smallest, [key], F.col("n"))
-    return lookup_join(rows, smallest.select(key, name), [key], hot=hot)
+    return with_group_values(rows, [key], {name: F.min("doc_id")})
 
 
-def _spokes(sketches: DataFrame) -> DataFrame:
-    """The members of every bucket other than its `hub`, the one with the smallest id."""
-    distinct = materialize(first_per_key(sketches, ["digest"], ["doc_id"]).drop("digest"))
-    members = distinct.select(F.explode("buckets").alias("bucket"), "doc_id", "size")
-    return with_group_values(members, ["bucket"], {"hub": F.min("doc_id")}).where("doc_id != hub")
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return joined.select(*members.columns, F.coalesce("component", "doc_id").alias("group"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The links `a`-`b` among candidate pairs of a `hub` and a `doc_id`."""
-    pairs = materialize(pairs.select("hub", "doc_id").distinct())
+    pairs = pairs.select("hub", "doc_id").distinct()
     # A hub's text is sent once to each part of its star, so no task gets a large star whole.
     parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
@@ -66,16 +59,47 @@ def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     return materialize(compared.where("is_similar").selectExpr("hub AS a", "doc_id AS b"))
 
 
-def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, with their `group` and the bucket's figures.
+def _unsettled(spokes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents, with their `group`, that share a bucket with one of another group."""
+    extremes = {"low": F.min("group"), "high": F.max("group")}
+    hot = hot_keys(spokes, ["bucket"])
+    mixed = with_group_values(_with_groups(spokes, groups), ["bucket"], extremes, hot)
+    return mixed.where("low < high").select("doc_id", "group").distinct()
 
-    `n_outside` counts the members outside the bucket's largest group, its `main_group`.
+
+def _finer_buckets(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Make a `bucket` of each shingle that could be the rarest that two linked texts share.
+
+    If it is, they share only it and commoner ones: at most the member's `reach`. That rules out
+    texts that have just boilerplate or a distant original in common, without forming their pairs.
     """
-    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        *members.columns, F.coalesce("component", "doc_id").alias("group")
+
+    def step(batch: list[bytes]) -> tuple[list[int], list[np.ndarray]]:
+        sets = minhash.shingle_sets(batch)
+        return [len(hashes) for hashes in sets], [hashes.view(np.int64) for hashes in sets]
+
+    versions = texts.withColumn("version", F.xxhash64("text"))
+    sets = materialize(map_bytes(versions, [utf8()], step, "size long, shingles array<long>"))
+    held = sets.withColumn("bucket", F.explode("shingles")).drop("shingles")
+    spread = {"holders": F.count("*"), "low": F.min("group"), "high": F.max("group")}
+    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "bucket")
+    return (
+        with_group_values(held, ["bucket"], spread)
+        .where("low < high")
+        .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+        .where(100 * F.col("reach") >= minhash.percent * F.col("size"))
+        .select(*_MEMBER, "group")
     )
+
+
+def _open_members(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could link two groups in their bucket, with that bucket's figures.
+
+    `n_outside` counts the members outside the bucket's largest group, its `main_group`.
+    """
+    members = materialize(members)
     buckets = materialize(
-        grouped.groupBy("bucket", "group")
+        members.groupBy("bucket", "group")
         .agg(F.count("*").alias("n"), F.min("size").alias("size"))
         .groupBy("bucket")
         .agg(
@@ -87,39 +111,8 @@ def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
         .where("n_outside > 0")
     )
     hot = heaviest_keys(buckets, ["bucket"], F.col("n_members"))
-    return materialize(lookup_join(grouped, buckets, ["bucket"], hot=hot))
-
-
-def _linkable(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The undecided members that have enough shingles in common with other groups to join one.
-
-    Shingles that all of a group's texts have and no other text has cannot add to such a link. What
-    is left, the member's `reach`, rules out documents that only share boilerplate, and no pair has
-    to be formed for it.
-    """
-    owners = texts.join(members.select("doc_id", "group").distinct(), "doc_id")
-    sets = map_bytes(
-        owners.select("group", "text"),
-        [utf8()],
-        lambda batch: [[hashes.view(np.int64) for hashes in minhash.shingle_sets(batch)]],
-        "shingles array<long>",
-    )
-    private = (
-        sets.select("group", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("count"))
-        .where("low = high")
-        .groupBy(F.col("low").alias("group"), "count")
-        .agg(F.count("*").alias("n_private"))
-        .join(owners.groupBy("group").count(), ["group", "count"])
-        .drop("count")
-    )
-    size, reach = F.col("size"), F.col("reach")
-    return (
-        lookup_join(members, materialize(private), ["group"], "left")
-        .withColumn("reach", size - F.coalesce("n_private", F.lit(0)))
-        .where(_could_link(reach, size, F.greatest("least_size", reach), minhash))
-        .select("bucket", "doc_id", "size", "reach")
+    return lookup_join(members, buckets, ["bucket"], hot=hot).where(
+        _could_link(F.col("reach"), F.col("size"), F.col("least_size"), minhash)
     )
 
 
@@ -143,34 +136,35 @@ def _further_stars(members: DataFrame, is_hub: Column, minhash: MinHash) -> Data
     )
 
 
-def _groups(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """The `component` of every `node`, an id, that is linked with another."""
-    copies = _with_smallest_id(sketches.select("digest", "doc_id"), "digest", "original")
-    spokes = materialize(_spokes(sketches))
-    involved = spokes.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct()
-    texts = materialize(
-        docs.select("doc_id", "text").join(materialize(involved), "doc_id", "left_semi").distinct()
-    )
-    links = _confirm(spokes, texts, minhash).union(copies.select("original", "doc_id"))
-    groups = connected_components(links)
-
-    members = _undecided(spokes.drop("hub"), groups)
-    if not members.isEmpty():
-        members = _undecided(_linkable(members, texts, minhash), groups)
+def _completed(
+    groups: DataFrame, members: DataFrame, texts: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """Join `groups` wherever two `members` of a finer bucket are linked."""
     for attempt in count(1):
-        if members.isEmpty():
-            break
-        is_chosen = draw(attempt, "doc_id") * F.col("n_outside") < float(_HUB_GROWTH**attempt)
+        members, hubs = _open_members(members, minhash), _HUB_GROWTH**attempt
+        is_chosen = draw(attempt, "doc_id") * F.col("n_outside") < hubs
         is_hub = (F.col("group") != F.col("main_group")) & is_chosen
         found = _confirm(_further_stars(members, is_hub, minhash), texts, minhash)
         if not found.isEmpty():
             groups = connected_components(found.union(groups.select("node", "component")))
-        # A bucket is decided once all its members outside the main group have been hubs.
-        waiting = members.where(~is_hub & (F.col("n_outside") > _HUB_GROWTH**attempt))
-        if waiting.isEmpty():
-            break
-        members = _undecided(waiting.select("bucket", "doc_id", "size", "reach"), groups)
-    return groups
+        # A bucket is done once all its members outside the main group have been hubs.
+        waiting = members.where(~is_hub & (F.col("n_outside") > hubs))
+        if waiting.where("group != main_group").isEmpty():
+            return groups
+        members = _with_groups(waiting.select(_MEMBER), groups)
+
+
+def _groups(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `component` of every `node`, an id, that is linked with another."""
+    sets = materialize(_with_smallest_id(sketches, "digest", "original").drop("digest"))
+    members = sets.where("doc_id = original").select(F.explode("buckets").alias("bucket"), "doc_id")
+    spokes = materialize(_with_smallest_id(members, "bucket", "hub").where("doc_id != hub"))
+    involved = id_list(spokes.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")))
+    texts = materialize(docs.select("doc_id", "text").join(involved, "doc_id", "semi").distinct())
+    copies = sets.where("doc_id != original").select("original", "doc_id")
+    groups = connected_components(_confirm(spokes, texts, minhash).union(copies))
+    rest = _finer_buckets(texts.join(_unsettled(spokes, groups), "doc_id"), minhash)
+    return _completed(groups, rest, texts, minhash)
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -204,9 +198,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps. Of rows equal in id and text, one stays."""
-    dropped = materialize(near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id"))
     gone, copy = spare_name(docs, "gone"), spare_name(docs, "copy")
-    kept = docs.join(dropped.toDF(gone), F.col("doc_id") == F.col(gone), "left_anti")
+    dropped = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id").toDF(gone)
+    kept = docs.join(id_list(dropped), F.col("doc_id") == F.col(gone), "left_anti")
     # Spark applies this limit before the shuffle too, so a heap of equal rows crowds no task.
     number = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
     return kept.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
