@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import math
+from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.frames import small_frame
 from tillwatch.plans.common_sql import WITH_PAYMENTS
 from tillwatch.schema import CLEAN_FIELDS, ddl
+from tillwatch.session import temporary_settings
 from tillwatch.sources.tables import TABLE_FIELDS, table_path
 
 
@@ -158,3 +160,25 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a small result, sorted."""
     chosen = rows.select(*(columns or rows.columns))
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes a local session reads from files during an action."""
+    figures = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = figures.getLong("bytesRead")
+    with temporary_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        action()
+    return figures.getLong("bytesRead") - before
+
+
+def passes_over(rows: DataFrame, job: Callable[[DataFrame], object]) -> float:
+    """How many times a job reads its input."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    job(rows.mapInArrow(counted, rows.schema))
+    return seen.value / rows.count()

@@ -4,16 +4,16 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import assert_same_table, clean_table, raw_feed, tuples
+from tests.support import assert_same_table, bytes_read, clean_table, raw_feed, tuples
 from tillwatch.frames import small_frame, union_all
 from tillwatch.operators import cleaning
 from tillwatch.operators.ledger import PaymentLedgerWithUsers
 from tillwatch.operators.user_store import UserSummaryStore
-from tillwatch.session import run_together
-from tillwatch.sources.folders import exists, materialize, scratch_path, scratch_step
-from tillwatch.sources.store import Store, Table
+from tillwatch.session import run_together, temporary_settings
+from tillwatch.sources.folders import checkpoint, exists, materialize, scratch_path, scratch_step
+from tillwatch.sources.store import Store, Table, delivery_name
 
-TABLES = {"counts": Table(keys=["name"], live="n > 0"), "log": Table()}
+TABLES = {"counts": Table(keys=["name"], live="n > 0", lookup=["name"]), "log": Table()}
 
 
 def counts(spark, *rows):
@@ -33,6 +33,44 @@ def test_loads_add_up_the_same_when_they_are_folded(spark, tmp_path):
     assert tuples(store.read("counts", matching=wanted)) == [(None, 2)]
 
 
+def test_a_small_merge_reads_a_small_part_of_a_large_store(spark, tmp_path):
+    summary = UserSummaryStore(spark, str(tmp_path))
+    payments = spark.range(1_000_000).selectExpr(
+        "id AS row_seq",
+        "concat('t', id) AS transaction_id",
+        "concat('u', id DIV 2) AS user_id",
+        "'oslo' AS tx_location",
+        "1D AS transaction_amount",
+        "0 AS fraud_label",
+    )
+    summary.merge("history", payments, generation=0)
+    moved = clean_table(spark, {"transaction_id": "t7", "user_id": "u9", "fraud_label": 1})
+    keys = summary.store.read("payments").selectExpr("max(transaction_id)")
+    merging = bytes_read(spark, lambda: summary.merge("updates", moved, generation=1))
+    assert 0 < merging < bytes_read(spark, keys.collect) / 4
+    changed = summary.users().where("total_transactions != 2")
+    assert tuples(changed, "user_id", "total_transactions") == [("u3", 1), ("u9", 3)]
+
+
+def test_a_large_lookup_leaves_the_rows_of_a_hot_key_where_they_lie(spark, tmp_path):
+    store = Store(spark, str(tmp_path), {"links": Table(lookup=["name"])})
+    rows = spark.range(0, 30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS name")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.commit("first", {"links": rows})
+    found = store.read("links", matching=spark.range(6_000).toDF("name"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        placed = found.selectExpr("name", "spark_partition_id() AS task").toPandas()
+    assert len(placed) == 14_000 and placed[placed.name == 0].task.nunique() > 1
+
+
+def test_a_delivery_is_named_by_its_rows_in_any_order(spark):
+    def name(*rows) -> str:
+        return delivery_name("updates", small_frame(spark, rows, "a int, b int"))
+
+    assert name((1, None), (2, 3)) == name((2, 3), (1, None))
+    assert len({name(), name((1, None)), name((None, 1)), name((1, None), (1, None))}) == 4
+
+
 def test_a_stopped_load_leaves_no_trace_and_a_finished_one_cannot_repeat(spark, tmp_path):
     Store(spark, str(tmp_path), TABLES).commit("first", counts(spark, ("a", 1)))
     Store(spark, str(tmp_path), TABLES).stage(counts(spark, ("lost", 9)))
@@ -85,10 +123,11 @@ def test_a_correction_moves_a_payment_and_repeating_it_changes_nothing(spark, tm
         assert tuples(summary.users()) == [("u2", 1, 100, None, 1)]
 
 
-def test_a_step_frees_its_own_scratch_tables_only(spark):
-    kept = materialize(spark.range(3))
+@pytest.mark.parametrize("keep", [materialize, checkpoint])
+def test_a_step_frees_its_own_scratch_tables_only(spark, keep):
+    kept = keep(spark.range(3))
     with scratch_step(spark):
-        (freed,) = run_together(spark, [lambda: materialize(spark.range(3))])
+        (freed,) = run_together(spark, [lambda: keep(spark.range(3))])
         files = freed.inputFiles()
     assert files and not any(exists(spark, path) for path in files)
     assert kept.count() == 3

@@ -69,11 +69,11 @@ def transaction_nodes(payments: DataFrame) -> DataFrame:
     return first_per_key(versions, ["transaction_id"], [F.desc("row_seq")])
 
 
-def _mentions(payments: DataFrame) -> DataFrame:
-    """One row per user or attribute that a payment names.
-
-    A union rather than an unpivot, so that asking for one label reads only its column.
-    """
+def _mentions(payments: DataFrame, in_one_pass: bool) -> DataFrame:
+    """One row per user or attribute that a payment names."""
+    if in_one_pass:
+        named = [F.col(column).alias(label) for label, column, _ in RELATIONS]
+        return payments.unpivot("transaction_id", named, *VERTEX).dropna(subset="vertex_key")
     return union_all(
         payments.where(F.col(column).isNotNull()).select(
             "transaction_id", F.lit(label).alias("vertex_label"), F.col(column).alias("vertex_key")
@@ -102,14 +102,15 @@ class PaymentGraph:
     id_source: DataFrame
 
     @classmethod
-    def from_payments(cls, payments: DataFrame) -> Self:
+    def from_payments(cls, payments: DataFrame, in_one_pass: bool = False) -> Self:
         """The graph of clean payments. Rows that share an id give one vertex with all their edges.
 
-        A null leaves out only that vertex and its edges.
+        A null leaves out only that vertex and its edges. Each label's links come from a scan of
+        just its column, unless they are all needed and should come `in_one_pass`.
         """
         needed = ["row_seq", "transaction_id", *(r.column for r in RELATIONS), *PROPERTIES]
         require_columns(payments, needed, "the payment table")
-        mentions = _mentions(payments)
+        mentions = _mentions(payments, in_one_pass)
         return cls(
             transactions=transaction_nodes(payments),
             entities=mentions.select(VERTEX).distinct(),

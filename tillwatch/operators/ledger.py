@@ -1,11 +1,12 @@
 """Stored clean rows and rejects that follow a feed without cleaning it all again."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.frames import union_all
+from tillwatch.frames import add_up, union_all
 from tillwatch.functions.parsing import missing_to_null
 from tillwatch.operators import cleaning
 from tillwatch.operators.skew import null_safe_join
@@ -13,6 +14,8 @@ from tillwatch.operators.user_store import SUMMARY_INPUTS, USER_TABLES, user_cha
 from tillwatch.sources.folders import checkpoint
 from tillwatch.sources.store import Store, Table
 
+_IS_NEWER = "((tx_timestamp, row_seq) > (previous.tx_timestamp, previous.row_seq)) IS NOT FALSE"
+
 
 class PaymentLedger:
     """The clean table and the rejects of everything delivered so far.
@@ -21,7 +24,7 @@ class PaymentLedger:
     `replaces`, which hides that row wherever it lies. Nothing else is rewritten.
     """
 
-    TABLES: Mapping[str, Table] = {"clean": Table(), "rejects": Table()}
+    TABLES: Mapping[str, Table] = dict.fromkeys(["clean", "rejects"], Table(lookup=["raw_id"]))
     # What a load needs to know about the versions it replaces, beyond their time and position.
     _LOOKED_UP: Sequence[str] = ()
 
@@ -32,7 +35,7 @@ class PaymentLedger:
         """Upsert a raw delivery. Returns False, doing nothing, if this load is already done."""
         if load in self.store.loads:
             return False
-        self.store.commit(load, self._changes(self._accepted_versions(raw)))
+        self.store.commit(load, self._changes(self._offers(raw).where(_IS_NEWER)))
         return True
 
     def clean(self) -> DataFrame:
@@ -43,40 +46,10 @@ class PaymentLedger:
         """The payments whose latest version is invalid."""
         return self._current("rejects").drop("raw_id")
 
-    def load_history(self) -> DataFrame:
-        """Per load number: clean rows added and removed, and the stored totals after it.
-
-        Loads after which the ledger was still empty have no row.
-        """
-        lifetimes = (
-            self._versions()
-            .join(self._replaced(), "row_seq", "left")
-            .groupBy("is_clean", "added_in", "removed_in")
-            .agg(F.count("*").alias("n"), F.sum("transaction_amount").alias("amount"))
-        )
-        until = F.coalesce("removed_in", F.lit(len(self.store.loads) - 1))
-        load, clean = F.col("load_no"), F.col("is_clean")
-        stays = ~load.eqNullSafe(F.col("removed_in"))
-
-        def total(condition: Column, name: str = "n") -> Column:
-            return F.sum(F.when(condition, F.col(name)).otherwise(0))
-
-        return (
-            lifetimes.withColumn("load_no", F.explode(F.sequence("added_in", until)))
-            .groupBy("load_no")
-            .agg(
-                total(clean & (load == F.col("added_in"))).alias("clean_added"),
-                total(clean & ~stays).alias("clean_removed"),
-                total(clean & stays).alias("clean_rows"),
-                total(~clean & stays).alias("reject_rows"),
-                total(clean & stays, "amount").alias("clean_amount"),
-            )
-        )
-
-    def _versions(self) -> DataFrame:
-        """Every version that was ever accepted."""
+    def _versions(self, ids: DataFrame | None = None) -> DataFrame:
+        """Every version that was ever accepted, or only those with the `raw_id` of some `ids`."""
         return union_all(
-            self.store.read(table).withColumn("is_clean", F.lit(table == "clean"))
+            self.store.read(table, matching=ids).withColumn("is_clean", F.lit(table == "clean"))
             for table in ("clean", "rejects")
         )
 
@@ -88,21 +61,18 @@ class PaymentLedger:
         rows = self.store.read(table).join(self._replaced(), "row_seq", "left_anti")
         return rows.drop("replaces", "added_in")
 
-    def _accepted_versions(self, raw: DataFrame) -> DataFrame:
-        """The delivered versions that are newer than the stored ones, given as `previous`."""
+    def _offers(self, raw: DataFrame) -> DataFrame:
+        """The latest delivered version of each payment, with the stored one as `previous`."""
         key = ["transaction_id"]
         incoming = cleaning.current_versions(raw.drop("delivery_date"))
         if self.store.loads:
-            stored = self._versions().withColumn("transaction_id", F.col("raw_id"))
-            ids = raw.select(missing_to_null("transaction_id").alias("transaction_id")).distinct()
-            rivals = cleaning.dedup_latest(null_safe_join(stored, ids, key, "left_semi"))
+            stored = self._versions(raw.select(missing_to_null("transaction_id").alias("raw_id")))
+            rivals = cleaning.dedup_latest(stored.withColumn("transaction_id", F.col("raw_id")))
         else:
             rivals = incoming.limit(0).withColumn("is_clean", F.lit(False))
         previous = F.struct("tx_timestamp", "row_seq", "is_clean", *self._LOOKED_UP)
         rivals = rivals.select(*key, previous.alias("previous"))
-        paired = null_safe_join(incoming, rivals, key, "left")
-        is_newer = "(tx_timestamp, row_seq) > (previous.tx_timestamp, previous.row_seq)"
-        return checkpoint(paired.where(f"previous IS NULL OR {is_newer}"))
+        return checkpoint(null_safe_join(incoming, rivals, key, "left"))
 
     def _changes(self, accepted: DataFrame) -> dict[str, DataFrame]:
         lineage = F.struct(
@@ -133,3 +103,67 @@ class PaymentLedgerWithUsers(PaymentLedger):
         changes = super()._changes(accepted)
         withdrawn = accepted.where("previous.is_clean").select("previous.*")
         return changes | user_changes(self.store, changes["clean"], withdrawn)
+
+
+class WeeklyLedger(PaymentLedger):
+    """A ledger that is fed by delivery week, and can tell its state after each week.
+
+    A week may be delivered again with more rows, even after later weeks. Its `receipts` tell which
+    rows are new, and its `outranked` versions still count for the time before the later weeks.
+    """
+
+    TABLES = {**PaymentLedger.TABLES, "receipts": Table(), "outranked": Table()}
+
+    def merge_week(self, load: str, monday: date, raw: DataFrame) -> bool:
+        """Upsert the new rows of a week. Returns False, doing nothing, if this load is done."""
+        if load in self.store.loads:
+            return False
+        weeks = self.store.notes.get("weeks", [])
+        if str(monday) in weeks:
+            received = self.store.read("receipts").where(F.col("week_start") == monday)
+            raw = raw.join(received, "row_seq", "left_anti")
+        offers = self._offers(raw)
+        outranked = offers.where(f"NOT ({_IS_NEWER})").select(
+            F.col("transaction_id").alias("raw_id"),
+            "tx_timestamp",
+            "row_seq",
+            "transaction_amount",
+            (~cleaning.is_invalid()).alias("is_clean"),
+            F.lit(len(self.store.loads)).alias("added_in"),
+        )
+        receipts = raw.select("row_seq", F.lit(monday).alias("week_start"))
+        changes = self._changes(offers.where(_IS_NEWER))
+        changes |= {"receipts": receipts, "outranked": outranked}
+        self.store.commit(load, changes, weeks=[*weeks, str(monday)])
+        return True
+
+    def weekly_history(self) -> DataFrame:
+        """Per week: the rows delivered, clean rows added and removed, and the totals after it."""
+        weeks = F.lit(self.store.notes["weeks"]).cast("array<date>")
+        week, clean = F.col("week_start"), F.col("is_clean")
+        version = F.struct("tx_timestamp", "row_seq")
+        by_week = Window.partitionBy("raw_id").orderBy("since", version.desc())
+        lifetimes = (
+            union_all([self._versions(), self.store.read("outranked")])
+            .withColumn("since", F.get(weeks, "added_in"))
+            .withColumn("was_current", version == F.max(version).over(by_week))
+            .where("was_current")
+            .withColumn("until", F.lead("since").over(by_week))
+            .groupBy("is_clean", "since", "until")
+            .agg(F.count("*").alias("n"), F.sum("transaction_amount").alias("amount"))
+        )
+        stays = (week >= F.col("since")) & F.coalesce(week < F.col("until"), F.lit(True))
+
+        def counted(condition: Column, name: str = "n") -> Column:
+            return F.when(condition, F.col(name))
+
+        changes = lifetimes.withColumn("week_start", F.explode(F.array_distinct(weeks))).select(
+            week,
+            counted(clean & (week == F.col("since"))).alias("clean_added"),
+            counted(clean & (week == F.col("until"))).alias("clean_removed"),
+            counted(clean & stays).alias("clean_rows"),
+            counted(~clean & stays).alias("reject_rows"),
+            counted(clean & stays, "amount").alias("clean_amount"),
+        )
+        delivered = self.store.read("receipts").select(week, F.lit(1).alias("delivered_rows"))
+        return add_up(["week_start"], [delivered, changes]).where("delivered_rows > 0")

@@ -7,6 +7,7 @@ to pass. Chebyshev acceleration then needs about a third of the passes of plain
 """
 
 from collections.abc import Iterator
+from itertools import cycle
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from tillwatch.functions.labels import is_fraud
 from tillwatch.operators.graph import TRANSACTION, VERTEX, PaymentGraph
 from tillwatch.operators.skew import heaviest_keys, is_hot, lookup_join
 from tillwatch.session import run_together
-from tillwatch.sources.folders import checkpoint, materialize
+from tillwatch.sources.folders import checkpoint, materialize, scratch_path
 
 _EDGES_PER_TASK = 5_000_000
 
@@ -106,9 +107,13 @@ def _settle(diffusion: _Diffusion, contraction: float, tolerance: float) -> Data
     """
     level, residual = F.col("level"), F.col("residual")
     levels = diffusion.entities.select("entity", *(F.lit(0.0).alias(n) for n in ("level", "move")))
-    depth = 0
-    for keep, gain in _chebyshev_weights(contraction):
-        state = materialize(diffusion.step(levels))
+    spark, depth = levels.sparkSession, 0
+    # A pass reads only the one before it, so two tables serve in turn.
+    tables = cycle([scratch_path(spark, "levels") for _ in range(2)])
+    for (keep, gain), table in zip(_chebyshev_weights(contraction), tables, strict=False):
+        stepped = diffusion.step(levels)
+        stepped.write.mode("overwrite").parquet(table)
+        state = spark.read.schema(stepped.schema).parquet(table)
         just_reached, worst = state.agg(
             F.count_if((level == 0) & (residual != 0)), F.max(F.abs(F.try_divide(residual, level)))
         ).first()

@@ -14,7 +14,7 @@ SUMMARY_INPUTS = ["user_id", "tx_location", "transaction_amount", "fraud_label"]
 
 _TALLY_KEYS = ["user_id", "tx_location", "magnitude"]
 USER_TABLES = {
-    "tallies": Table(keys=_TALLY_KEYS, live="payments > 0"),
+    "tallies": Table(keys=_TALLY_KEYS, live="payments > 0", lookup=["user_id"]),
     "users": Table(keys=["user_id"], live="total_transactions > 0"),
 }
 
@@ -35,7 +35,7 @@ def user_changes(store: Store, added: DataFrame, removed: DataFrame) -> dict[str
     changed = tallies = materialize(users.tally(banded, _TALLY_KEYS, F.col("sign")))
     sums = [F.sum(name).alias(name) for name in users.TALLY_SUMS]
     if store.loads:
-        stored = store.read("tallies", matching=changed.select("user_id"))
+        stored = store.read("tallies", matching=changed)
         tallies = checkpoint(
             union_all([stored, changed.withColumn("changed", F.lit(True))])
             .groupBy(*_TALLY_KEYS)
@@ -51,7 +51,8 @@ class UserSummaryStore:
     """A user summary that follows already cleaned payments and their corrections."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = Store(spark, root, {"payments": Table(["transaction_id"]), **USER_TABLES})
+        payments = Table(keys=["transaction_id"], lookup=["transaction_id"])
+        self.store = Store(spark, root, {"payments": payments, **USER_TABLES})
 
     def merge(self, load: str, payments: DataFrame, generation: int) -> bool:
         """Apply clean rows. Returns False, doing nothing, if this load is already done.
@@ -67,7 +68,7 @@ class UserSummaryStore:
         added = materialize(latest.select("transaction_id", version, *SUMMARY_INPUTS))
         removed = added.limit(0)
         if self.store.loads:
-            stored = self.store.read("payments", matching=added.select("transaction_id")).select(
+            stored = self.store.read("payments", matching=added).select(
                 "transaction_id", F.struct("version", *SUMMARY_INPUTS).alias("previous")
             )
             accepted = checkpoint(

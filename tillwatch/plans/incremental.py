@@ -1,40 +1,37 @@
 """Batch jobs that bring stored tables up to date without recomputing them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.frames import collect_at_most, small_frame
+from tillwatch.frames import collect_at_most
 from tillwatch.functions.times import week_start
-from tillwatch.operators.ledger import PaymentLedger
+from tillwatch.operators.ledger import WeeklyLedger
 from tillwatch.operators.user_store import UserSummaryStore
 from tillwatch.sources.folders import scratch_path
+from tillwatch.sources.store import delivery_identity, delivery_name
 from tillwatch.sources.tables import read_history, read_raw, read_updates
 
 _MAX_WEEKS = 10_000
 
 
-def merge_by_week(raw: DataFrame, ledger: PaymentLedger) -> DataFrame:
-    """Merge a feed one delivery week at a time, skipping finished weeks; report on each load."""
-    weeks = raw.groupBy(week_start(F.col("delivery_date")).alias("monday")).count()
-    loads = []
-    for monday, delivered in sorted(collect_at_most(weeks, _MAX_WEEKS, "delivery weeks")):
+def merge_by_week(raw: DataFrame, ledger: WeeklyLedger) -> DataFrame:
+    """Merge a feed one delivery week at a time, skipping unchanged weeks; report on every week."""
+    weeks = raw.groupBy(week_start(F.col("delivery_date"))).agg(delivery_identity(raw))
+    for monday, identity in sorted(collect_at_most(weeks, _MAX_WEEKS, "delivery weeks")):
         delivery = raw.where(F.col("delivery_date").between(monday, F.date_add(F.lit(monday), 6)))
-        name = f"week-{monday}"
-        ledger.merge(name, delivery)
-        loads.append((ledger.store.loads.index(name), monday, delivered))
+        ledger.merge_week(f"week-{monday}-{identity}", monday, delivery)
     if not ledger.store.loads:
-        ledger.merge("empty", raw)
-    report = small_frame(
-        raw.sparkSession, loads, "load_no int, week_start date, delivered_rows bigint"
-    )
-    return report.join(ledger.load_history(), "load_no", "left").drop("load_no").fillna(0)
+        ledger.merge_week("empty", date.max, raw)
+    return ledger.weekly_history()
 
 
 def etl_incremental_merge(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Merge the raw feed into stored clean and reject tables week by week."""
-    ledger = PaymentLedger(spark, store_dir or scratch_path(spark, "ledger"))
+    ledger = WeeklyLedger(spark, store_dir or scratch_path(spark, "ledger"))
     return merge_by_week(read_raw(spark, data_dir), ledger)
 
 
@@ -43,6 +40,7 @@ def user_summary_refresh(
 ) -> DataFrame:
     """Store the history's user summary, apply the updates to it, and return it."""
     summary = UserSummaryStore(spark, store_dir or scratch_path(spark, "users"))
-    summary.merge("history", read_history(spark, data_dir), generation=0)
-    summary.merge("updates", read_updates(spark, data_dir), generation=1)
+    history, updates = read_history(spark, data_dir), read_updates(spark, data_dir)
+    summary.merge(delivery_name("history", history), history, generation=0)
+    summary.merge(delivery_name("updates", updates), updates, generation=1)
     return summary.users()

@@ -42,17 +42,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that was just written its final name, which must still be free."""
+    system, target = _locate(spark, path)
+    if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
+        raise FileExistsError(f"{path} was created by another writer")
+
+
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small JSON file that appears whole or not at all."""
-    system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.draft")
+    system, draft = _locate(spark, f"{path}.draft")
     stream = system.create(draft, True)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{path} was created by another writer")
+    publish(spark, f"{path}.draft", path)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
@@ -74,8 +85,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(files) < cores:
         return rows
-    located = (_locate(spark, unquote(path)) for path in files)
-    size = sum(system.getFileStatus(location).getLen() for system, location in located)
+    size = sum(size_of(spark, unquote(path)) for path in files)
     is_lumpy = _TINY_BYTES < size < cores * _ROW_GROUP_BYTES
     return rows.repartition(cores, "row_seq") if is_lumpy else rows
 
@@ -89,6 +99,8 @@ def _shared_folder(spark: SparkSession) -> str:
                 f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach"
             )
         folder = tempfile.mkdtemp(prefix="tillwatch-")
+        system, location = _locate(spark, folder)
+        system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -117,7 +129,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def scratch_step(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside a `with` block at its end, as a long stream must."""
+    """Free the tables and checkpoints made in a `with` block at its end, as a long stream must."""
     folder = scratch_path(spark, "step")
     system, location = _locate(spark, folder)
     system.mkdirs(location)
@@ -131,6 +143,9 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of executors."""
+    if _step_folder.get():
+        # Spark keeps its own checkpoints where a step could not free them.
+        return materialize(rows)
     with _lock:
         _shared_folder(rows.sparkSession)
     # Renaming gives the columns new identities, so the copy can meet its own source in a join.

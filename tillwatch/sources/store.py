@@ -10,17 +10,21 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
 from tillwatch.operators.ranking import first_per_key
-from tillwatch.operators.skew import null_safe_join
+from tillwatch.operators.skew import hot_keys, is_hot, null_safe_join
 from tillwatch.schema import ddl
 from tillwatch.session import run_together
 from tillwatch.sources.folders import create_json, list_names, read_json
 
+# A lookup of up to this many keys names them to Parquet. More would touch most pages anyway.
+MAX_LISTED_KEYS = 2_000
+
 _MARKER_SUFFIX = ".json"
+_LOCATOR = "_locator"
 
 
 @dataclass(frozen=True)
@@ -29,11 +33,40 @@ class Table:
 
     With `keys`, a row replaces earlier rows with the same key, and removes them if it fails the
     SQL condition `live`. Without keys, rows are only ever added.
+
+    A table that is read by the columns `lookup` is stored in the order of their hash, so that
+    finding a few values skips nearly all files and pages.
     """
 
     keys: Sequence[str] = ()
     live: str = "true"
     partition_by: Sequence[str] = ()
+    lookup: Sequence[str] = ()
+
+
+def delivery_name(kind: str, rows: DataFrame) -> str:
+    """A load name that is the same for the same rows in any order, and differs for any others."""
+    return f"{kind}-{rows.agg(delivery_identity(rows)).first()[0]}"
+
+
+def delivery_identity(rows: DataFrame) -> Column:
+    """Aggregate: the number of rows and the sum of their hashes, as text."""
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return F.concat_ws("-", F.count("*"), F.sum(content.cast("decimal(20)")))
+
+
+def _matching_rows(rows: DataFrame, wanted: DataFrame, is_unique: bool) -> DataFrame:
+    """The stored rows whose lookup columns are among the distinct rows of `wanted`."""
+    keys = wanted.columns
+    listed = [row[0] for row in wanted.select(F.xxhash64(*keys)).take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        near = rows.where(f"{_LOCATOR} IN ({', '.join(f'{one}L' for one in listed) or 'NULL'})")
+        return null_safe_join(near, F.broadcast(wanted), keys, "left_semi")
+    crowded = is_hot(keys, [] if is_unique else hot_keys(rows, keys))
+    shuffled = null_safe_join(rows.where(~crowded), wanted, keys, "left_semi")
+    few = F.broadcast(wanted.where(crowded))
+    return shuffled.union(null_safe_join(rows.where(crowded), few, keys, "left_semi"))
 
 
 class Store:
@@ -62,25 +95,20 @@ class Store:
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """The current rows of a table.
 
-        With `matching`, only rows that agree with one of its rows in all its columns, which must
-        be among the table's keys if it has any. That filter comes before any other work.
+        With `matching`, only rows that agree with one of its rows in the table's `lookup` columns,
+        which must be among its keys if it has any. That filter comes before any other work.
         """
-        rows = self.versions(table)
+        rows, layout = self._scan(table), self._tables[table]
         if matching is not None:
-            rows = null_safe_join(rows, matching, matching.columns, "left_semi")
+            wanted = matching.select(*layout.lookup).distinct()
+            rows = _matching_rows(rows, wanted, is_unique=layout.lookup == layout.keys)
         if len(self._state["parts"]) > 1:
             rows = self._latest(table, rows)
-        return rows.where(self._tables[table].live).drop("load_no")
+        return rows.where(layout.live).drop("load_no", _LOCATOR)
 
     def versions(self, table: str, parts: Sequence[int] | None = None) -> DataFrame:
         """The stored rows of a table with their `load_no`, replaced and removed ones included."""
-        if not self.loads:
-            raise LookupError(f"nothing has been loaded into {self.root}")
-        folder = f"{self.root}/{table}"
-        fields = self._state["schemas"][table] | {"load_no": "int"}
-        paths = [f"{folder}/load_no={number}" for number in parts or self._state["parts"]]
-        reader = self.spark.read.schema(ddl(fields)).option("basePath", folder)
-        return reader.parquet(*paths).select(*fields)
+        return self._scan(table, parts).drop(_LOCATOR)
 
     def stage(self, changes: Mapping[str, DataFrame]) -> None:
         """Write the files of the next load. They stay invisible without its marker."""
@@ -102,6 +130,15 @@ class Store:
         self._state = state
         self.loads.append(load)
 
+    def _scan(self, table: str, parts: Sequence[int] | None = None) -> DataFrame:
+        if not self.loads:
+            raise LookupError(f"nothing has been loaded into {self.root}")
+        folder = f"{self.root}/{table}"
+        fields = self._state["schemas"][table] | {_LOCATOR: "bigint", "load_no": "int"}
+        paths = [f"{folder}/load_no={number}" for number in parts or self._state["parts"]]
+        reader = self.spark.read.schema(ddl(fields)).option("basePath", folder)
+        return reader.parquet(*paths).select(*fields)
+
     def _folded(self) -> list[int]:
         """The earlier loads that the next one takes in."""
         count, span = len(self.loads) + 1, 1
@@ -114,11 +151,15 @@ class Store:
         return first_per_key(versions, keys, [F.desc("load_no")]) if keys else versions
 
     def _write(self, table: str, rows: DataFrame) -> None:
-        number = len(self.loads)
+        number, layout = len(self.loads), self._tables[table]
         if folded := self._folded():
             versions = [self.versions(table, folded), rows.withColumn("load_no", F.lit(number))]
             rows = self._latest(table, union_all(versions)).drop("load_no")
+        if layout.lookup:
+            # The task that a row comes from splits the rows of a hot value among several files.
+            added = {_LOCATOR: F.xxhash64(*layout.lookup), "_origin": F.spark_partition_id()}
+            order = [*layout.partition_by, _LOCATOR]
+            ranged = rows.withColumns(added).repartitionByRange(*order, "_origin")
+            rows = ranged.sortWithinPartitions(*order).drop("_origin")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self._tables[table].partition_by).parquet(
-            f"{self.root}/{table}/load_no={number}"
-        )
+        writer.partitionBy(*layout.partition_by).parquet(f"{self.root}/{table}/load_no={number}")

@@ -56,7 +56,7 @@ class HourlyMonitor:
     _KEYS = ["hour_start", "device_type"]
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = Store(spark, root, {"hours": Table(keys=self._KEYS)})
+        self.store = Store(spark, root, {"hours": Table(keys=self._KEYS, lookup=self._KEYS)})
 
     def start(self, raw: DataFrame, trigger: Mapping = UNTIL_DRAINED) -> StreamingQuery:
         """Add every batch to the stored hours that it falls in."""
@@ -80,7 +80,7 @@ class HourlyMonitor:
         if load in self.store.loads:
             return
         if self.store.loads:
-            stored = self.store.read("hours", matching=hours.select(self._KEYS))
+            stored = self.store.read("hours", matching=hours)
             hours = add_up(self._KEYS, [hours, stored])
         self.store.commit(load, {"hours": hours})
 
@@ -93,7 +93,7 @@ class BurstMonitor:
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = users.BURST_GAP_SECONDS):
-        runs = Table(keys=["user_id", "started_at"], live="n > 0")
+        runs = Table(keys=["user_id", "started_at"], live="n > 0", lookup=["user_id"])
         self.store, self._gap_seconds = Store(spark, root, {"runs": runs}), gap_seconds
 
     def start(self, raw: DataFrame, trigger: Mapping = UNTIL_DRAINED) -> StreamingQuery:
@@ -113,7 +113,7 @@ class BurstMonitor:
         if not self.store.loads:
             self.store.commit(load, {"runs": users.merge_spans(spans, self._gap_seconds)})
             return
-        stored = checkpoint(self.store.read("runs", matching=spans.select("user_id")))
+        stored = checkpoint(self.store.read("runs", matching=spans))
         merged = users.merge_spans(stored.unionByName(spans), self._gap_seconds)
         key = ["user_id", "started_at"]
         before = stored.select(*key, F.col("n").alias("stored_n"))

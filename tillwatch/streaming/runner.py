@@ -2,6 +2,7 @@
 
 import math
 import threading
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.schema import ddl
 from tillwatch.session import is_local, temporary_settings
-from tillwatch.sources.folders import exists, scratch_step
+from tillwatch.sources.folders import list_names, publish, scratch_step, size_of
 from tillwatch.sources.tables import TABLE_FIELDS, conform, table_path
 
 # Work off what has arrived, then stop. Use `{"processingTime": "1 minute"}` to keep running.
 UNTIL_DRAINED = {"availableNow": True}
 
-_MIN_PIECE_ROWS = 10_000
+MAX_BATCH_BYTES = 64 << 30
+
+_MIN_PIECE_ROWS, _MAX_PIECE_ROWS = 10_000, 2_000_000
+# Files of equal rows differ a little in bytes, which should not cost a further batch.
+_UNEVENNESS = 1.1
 _starting = threading.Lock()
 
 # Rows count however late they come, so state is never evicted and must not live on the heap.
@@ -34,24 +39,43 @@ def watch(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
     return conform(reader.parquet(folder), table)
 
 
+def _take_in(rows: DataFrame, key: str, inbox: str, batches: int) -> int:
+    """Copy the rows whose `key` the inbox lacks into a new folder of it, as files of even size.
+
+    Returns the bytes of the inbox's newest folder. A folder appears whole or not at all.
+    """
+    spark = rows.sparkSession
+    folders = [f"{inbox}/{name}" for name in list_names(spark, inbox) if name.isdigit()]
+    if folders:
+        rows = rows.join(spark.read.schema(rows.schema).parquet(*folders), key, "left_anti")
+    if (count := rows.count()) or not folders:
+        tasks = min(count // batches // _MIN_PIECE_ROWS + 1, spark.sparkContext.defaultParallelism)
+        piece_rows = min(math.ceil(count / batches / tasks), _MAX_PIECE_ROWS)
+        draft = f"{inbox}/_draft-{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", piece_rows).parquet(draft)
+        folders.append(f"{inbox}/{len(folders):010d}")
+        publish(spark, draft, folders[-1])
+    return size_of(spark, folders[-1])
+
+
 def replay(
-    spark: SparkSession, data_dir: str, table: str, root: str, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    root: str,
+    batches: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Read an input table as a stream of about `batches` batches, for a backfill.
+    """Stream the rows of an input table that no earlier run under `root` has streamed.
 
-    A table with too few files for that is first copied to `<root>/inbox` in pieces, in its order.
+    New rows are told by the table's first column, and pass through `<root>/inbox`. The table may
+    therefore grow, be compacted or move between runs. They come in about `batches` batches, or in
+    more where one would exceed `max_batch_bytes`. To follow a folder without a copy, use `watch`.
     """
-    folder = table_path(data_dir, table)
-    stored = spark.read.parquet(folder)
-    if len(stored.inputFiles()) < batches:
-        folder = f"{root}/inbox"
-        if not exists(spark, f"{folder}/_SUCCESS"):
-            batch_rows = stored.count() / batches
-            tasks = min(batch_rows // _MIN_PIECE_ROWS + 1, spark.sparkContext.defaultParallelism)
-            writer = stored.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks))
-            writer.mode("overwrite").parquet(folder)
-    files = spark.read.schema(stored.schema).parquet(folder).inputFiles()
-    return watch(spark, folder, table, maxFilesPerTrigger=math.ceil(len(files) / batches))
+    rows, inbox = conform(spark.read.parquet(table_path(data_dir, table)), table), f"{root}/inbox"
+    size = _take_in(rows, next(iter(TABLE_FIELDS[table])), inbox, batches)
+    batch_bytes = min(math.ceil(size * _UNEVENNESS / batches), max_batch_bytes)
+    return watch(spark, f"{inbox}/[0-9]*", table, maxBytesPerTrigger=batch_bytes)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
