@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import clean_table, components, duck, tuples
+from tests.support import assert_same_table, clean_table, components, duck, history, tuples
 from tillwatch.frames import small_frame
 from tillwatch.operators import cells, clusters, neighbours, segments, similarity
 from tillwatch.operators.embeddings import Scaling, standardize
@@ -13,7 +13,8 @@ from tillwatch.operators.graph import transaction_nodes
 from tillwatch.operators.neighbours import CellIndex
 from tillwatch.plans import similarity as plans
 from tillwatch.plans.common_sql import WITH_GRAPH, WITH_MERGED_GRAPH
-from tillwatch.schema import EMBEDDING_COLUMNS
+from tillwatch.schema import EMBEDDING_COLUMNS, VECTOR_FEATURES
+from tillwatch.sources.tables import read_history, read_updates
 
 
 def unit(vectors) -> np.ndarray:
@@ -171,6 +172,34 @@ def test_votes_are_exact(spark, tables_dir):
         assert vote.mean_score == pytest.approx(scores[best].mean(), abs=1e-11)
 
 
+def test_every_update_gets_a_vote_from_a_history_of_a_single_hour(spark, sample_dir, tmp_path):
+    noon = read_history(spark, sample_dir).where("tx_hour = 12")
+    noon.write.parquet(f"{tmp_path}/tx_history.parquet")
+    read_updates(spark, sample_dir).write.parquet(f"{tmp_path}/tx_updates.parquet")
+    complete = history(sample_dir, "updates").dropna(subset=list(VECTOR_FEATURES))
+    assert plans.neighbour_fraud_vote(spark, str(tmp_path)).count() == len(complete)
+
+
+def test_a_probe_in_an_emptied_region_widens_its_search(spark):
+    vectors = np.random.default_rng(4).normal(size=(300, 8))
+    whole = CellIndex.build(as_entries(spark, vectors), cell_rows=20)
+    index = CellIndex(whole.tree, whole.entries.where(F.col("cell") == whole.tree.cell_count))
+    left = [int(name[1:]) for (name,) in tuples(index.entries, "neighbour_id")]
+    probes = whole.entries.selectExpr("neighbour_id AS probe_id", "unit", "1 AS k")
+    nearest = np.array(left)[(unit(vectors) @ unit(vectors)[left].T).argmax(axis=1)]
+    assert tuples(index.nearest(probes, 1), "probe_id", "neighbour_id") == [
+        (f"p{probe:05d}", f"p{entry:05d}") for probe, entry in enumerate(nearest)
+    ]
+
+
+def test_a_lookup_in_the_index_equals_a_scan_for_any_k(spark):
+    entries = as_entries(spark, np.random.default_rng(5).normal(size=(1500, 8)))
+    index = CellIndex.build(entries, cell_rows=100)
+    for k in (5, 1200):
+        scanned = similarity.similar_to(entries, "p00007", k)
+        assert_same_table(similarity.look_up(index, "p00007", k), scanned)
+
+
 def close_groups(units: np.ndarray, ids) -> set[frozenset]:
     pairs = np.argwhere(np.triu((1 + units @ units.T) / 2 >= 0.9999, 1)).tolist()
     return {frozenset(ids[member] for member in group) for group in components(pairs)}

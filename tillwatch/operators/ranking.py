@@ -13,7 +13,7 @@ from tillwatch.sources.folders import checkpoint
 Order = Sequence[Column | str]
 
 # The default of spark.sql.optimizer.windowGroupLimitThreshold.
-_MAX_PUSHED_LIMIT = 1_000
+MAX_PUSHED_LIMIT = 1_000
 _SALTS = 1_024
 
 MAX_GROUPS = 10_000
@@ -29,7 +29,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, keep: int
     from each task. For a large limit, each key is first thinned out in many salted parts.
     """
     groupings = [list(keys)]
-    if keep > _MAX_PUSHED_LIMIT:
+    if keep > MAX_PUSHED_LIMIT:
         groupings.insert(0, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))])
     for grouping in groupings:
         rank = F.row_number().over(Window.partitionBy(*grouping).orderBy(*order))

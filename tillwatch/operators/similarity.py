@@ -2,16 +2,17 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import small_frame, union_all
 from tillwatch.functions.labels import is_fraud
 from tillwatch.functions.vectors import AXES, gap, similarity, with_unit_vector
 from tillwatch.operators.cells import CellTree
 from tillwatch.operators.embeddings import Scaling, build_embedding
 from tillwatch.operators.graph import transaction_nodes
 from tillwatch.operators.neighbours import CellIndex
-from tillwatch.operators.ranking import top
+from tillwatch.operators.ranking import MAX_PUSHED_LIMIT, top
 from tillwatch.operators.skew import lookup_join
 from tillwatch.sources.folders import checkpoint, materialize
 from tillwatch.sources.store import Store, Table
@@ -46,16 +47,6 @@ def similar_to(candidates: DataFrame, transaction_id: str | None, k: int = DEFAU
     )
 
 
-def _other_than_itself(matches: DataFrame) -> DataFrame:
-    """From each probe's `k` nearest, keep the `k - 1` first that aren't its `transaction_id`."""
-    place = F.row_number().over(Window.partitionBy("probe_id").orderBy("gap", "neighbour_id"))
-    return (
-        matches.where(~F.col("neighbour_id").eqNullSafe(F.col("transaction_id")))
-        .withColumn("place", place)
-        .where(F.col("place") < F.col("k"))
-    )
-
-
 def _own_vectors(index: CellIndex) -> DataFrame:
     return index.entries.select(F.col("neighbour_id").alias("transaction_id"), "unit")
 
@@ -65,19 +56,36 @@ def _every_entry_as_probe(index: CellIndex, k: int) -> DataFrame:
 
 
 def answer_requests(index: CellIndex, requests: DataFrame, effort: float = EXACT) -> DataFrame:
-    """The neighbours for each request (`request_id`, `transaction_id`, `k`), best first."""
+    """The neighbours for each request (`request_id`, `transaction_id`, `k`), best first.
+
+    Requests with a huge `k` are answered in full, but apart, so that they slow down no others.
+    """
+    k = F.col("k")
     asked = requests.select(
         F.col("request_id").alias("probe_id"),
         "transaction_id",
-        F.coalesce("k", F.lit(DEFAULT_K)).alias("k"),
-    ).where(F.col("k") > 1)
+        F.coalesce(k, F.lit(DEFAULT_K)).alias("k"),
+    ).where(k > 1)
     probes = lookup_join(asked, _own_vectors(index), ["transaction_id"])
-    max_k = asked.agg(F.max("k")).first()[0] or DEFAULT_K
-    return _other_than_itself(index.nearest(probes, max_k, effort)).select(
+    is_huge = k > MAX_PUSHED_LIMIT
+    usual_k, huge_k = asked.agg(F.max(F.when(~is_huge, k)), F.max(F.when(is_huge, k))).first()
+    answers = union_all(
+        index.nearest(probes.where(chosen), max_k, effort, own_id="transaction_id")
+        for chosen, max_k in ((~is_huge, usual_k or DEFAULT_K), (is_huge, huge_k))
+        if max_k
+    )
+    return answers.select(
         F.col("probe_id").alias("request_id"), "place", "neighbour_id", *SHOWN_PROPERTIES, "score"
     )
 
 
+def look_up(index: CellIndex, transaction_id: str | None, k: int = DEFAULT_K) -> DataFrame:
+    """What `similar_to` returns, from only the cells of an index that lie near the payment."""
+    fields = "request_id bigint, transaction_id string, k int"
+    request = small_frame(index.entries.sparkSession, [(0, transaction_id, k)], fields)
+    return answer_requests(index, request).drop("request_id")
+
+
 def request_outcomes(requests: DataFrame, neighbours: DataFrame, known_ids: DataFrame) -> DataFrame:
     """One row per request: why it has no answer, or a digest of its `answer_requests` rows."""
     status = (
@@ -103,8 +111,8 @@ def request_outcomes(requests: DataFrame, neighbours: DataFrame, known_ids: Data
 def neighbour_graph(index: CellIndex, k: int = DEFAULT_K, effort: float = APPROXIMATE) -> DataFrame:
     """Link every entry to its `k - 1` most similar others."""
     bare = CellIndex(index.tree, index.entries.drop(*SHOWN_PROPERTIES))
-    matches = bare.nearest(_every_entry_as_probe(index, k), k, effort)
-    return _other_than_itself(matches).select("transaction_id", "place", "neighbour_id", "score")
+    matches = bare.nearest(_every_entry_as_probe(index, k), k, effort, own_id="transaction_id")
+    return matches.select("transaction_id", "place", "neighbour_id", "score")
 
 
 def fraud_votes(index: CellIndex, standardized: DataFrame, voters: int = 10) -> DataFrame:
@@ -115,9 +123,9 @@ def fraud_votes(index: CellIndex, standardized: DataFrame, voters: int = 10) ->
     probes = with_unit_vector(standardized.withColumn("embedding", build_embedding())).select(
         F.col("row_seq").alias("probe_id"), "transaction_id", "unit", F.lit(voters + 1).alias("k")
     )
-    matches = index.nearest(checkpoint(probes).where(F.col("unit").isNotNull()), voters + 1)
+    searchable = checkpoint(probes).where(F.col("unit").isNotNull())
     return (
-        _other_than_itself(matches)
+        index.nearest(searchable, voters + 1, own_id="transaction_id")
         .groupBy(F.col("probe_id").alias("row_seq"), "transaction_id")
         .agg(
             F.count_if(is_fraud()).cast("int").alias("fraud_neighbours"),
@@ -134,7 +142,7 @@ def most_isolated(index: CellIndex, limit: int = 100, k: int = DEFAULT_K) -> Dat
     whose bound exceeds it need a full search too.
     """
     searched = index.without_surplus_copies(k)
-    bounded = materialize(searched.with_reach(_every_entry_as_probe(index, k)))
+    bounded = searched.with_reach(_every_entry_as_probe(index, k))
 
     def widest(probes: DataFrame) -> DataFrame:
         last = searched.nearest_within_reach(probes, k).where(F.col("place") == k)
@@ -150,9 +158,14 @@ def most_isolated(index: CellIndex, limit: int = 100, k: int = DEFAULT_K) -> Dat
     )
 
 
-def _by_cell(entries: DataFrame) -> DataFrame:
-    """Store each cell's entries together, so that a small search reads few row groups."""
-    return entries.hint("rebalance", "cell").sortWithinPartitions("cell")
+def _entry_tables(entries: DataFrame, tree: CellTree) -> dict[str, DataFrame]:
+    """Each cell's entries are stored together, so that a small search reads few row groups."""
+    version = ["generation", "row_seq"]
+    placed = tree.with_home_cell(entries.drop(*version))
+    return {
+        "entries": placed.hint("rebalance", "cell").sortWithinPartitions("cell"),
+        "versions": entries.select("neighbour_id", *version),
+    }
 
 
 class StoredIndex:
@@ -162,7 +175,12 @@ class StoredIndex:
     what changed; build a new index when the table has grown severalfold.
     """
 
-    _TABLES = {"entries": Table(keys=["neighbour_id"]), "pages": Table()}
+    # Entries lie by cell for searches, and their versions by id for refreshes.
+    _TABLES = {
+        "entries": Table(keys=["neighbour_id"]),
+        "versions": Table(keys=["neighbour_id"], lookup=["neighbour_id"]),
+        "pages": Table(),
+    }
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root, self._TABLES)
@@ -179,7 +197,7 @@ class StoredIndex:
         tree = CellTree.fit(entries.where(F.col("unit").isNotNull()), **tree_options)
         self.store.commit(
             "build",
-            {"entries": _by_cell(tree.with_home_cell(entries)), "pages": tree.pages},
+            _entry_tables(entries, tree) | {"pages": tree.pages},
             scaling=asdict(scaling),
             layers=tree.layers,
             cell_rows=tree.cell_rows,
@@ -199,22 +217,20 @@ class StoredIndex:
             _as_entries(nodes, "row_seq").withColumn("generation", F.lit(generation))
         )
         version = F.struct("generation", "row_seq")
-        stored = self.store.read("entries", matching=entries.select("neighbour_id"))
+        stored = self.store.read("versions", matching=entries)
         versions = stored.select("neighbour_id", version.alias("old"))
-        newer = (
+        newer = checkpoint(
             entries.join(versions, "neighbour_id", "left")
             .where(F.isnull("old") | (version > F.col("old")))
             .drop("old")
         )
         tree = self._tree()
-        changes = {"entries": _by_cell(tree.with_home_cell(newer)), "pages": tree.pages.limit(0)}
-        self.store.commit(load, changes)
+        self.store.commit(load, _entry_tables(newer, tree) | {"pages": tree.pages.limit(0)})
         return True
 
     def open(self) -> CellIndex:
         """The current entries, ready to be searched."""
         entries = self.store.read("entries").where(F.col("unit").isNotNull())
-        entries = entries.drop("row_seq", "generation")
         return CellIndex(self._tree(), checkpoint(entries) if self.store.loads[1:] else entries)
 
     def known_ids(self) -> DataFrame:

@@ -11,12 +11,15 @@ from tillwatch.frames import union_all
 from tillwatch.operators import clusters, graph_reports, proximity, reach
 from tillwatch.operators.embeddings import Scaling, embedding_parts, standardize
 from tillwatch.operators.graph import PROPERTIES, TRANSACTION, PaymentGraph, transaction_nodes
+from tillwatch.operators.graph_lookup import linked_lookalikes
 from tillwatch.operators.graph_store import GraphStore
-from tillwatch.operators.similarity import StoredIndex
+from tillwatch.operators.neighbours import CellIndex
+from tillwatch.operators.similarity import StoredIndex, search_candidates
 from tillwatch.session import run_together
 from tillwatch.sources.csv_tables import write_csv
 from tillwatch.sources.folders import materialize, scratch_path, use_all_cores
-from tillwatch.sources.tables import read_history, read_updates
+from tillwatch.sources.store import delivery_name
+from tillwatch.sources.tables import read_history, read_requests, read_updates
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +52,17 @@ def run_import(payments: DataFrame, store: GraphStore) -> bool:
     return loaded
 
 
+def open_index(store: GraphStore) -> CellIndex:
+    """The cosine index that `run_import` built for a store. A graph without payments needs none."""
+    index = StoredIndex(store.store.spark, f"{store.store.root}/{INDEX_FOLDER}")
+    log.info("cosine index of %s: %s", store.store.root, "ready" if index.exists() else "absent")
+    if index.exists():
+        return index.open()
+    if store.has_transactions():
+        raise LookupError(f"the graph in {store.store.root} has no index yet; run its import again")
+    return CellIndex.build(search_candidates(store.graph().transactions))
+
+
 def _log_examples(graph: PaymentGraph) -> None:
     for row in graph_reports.example_payments(graph).collect():
         log.info("stored: %s", row)
@@ -120,12 +134,22 @@ def graph_report(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return graph_reports.graph_report(store_history(spark, data_dir, store).graph())
 
 
+def graph_index_lookup(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Import the history, answer the requests from its index, and show what links each pair."""
+    store = GraphStore(spark, store_dir or scratch_path(spark, "graph"))
+    run_import(read_history(spark, data_dir), store)
+    return linked_lookalikes(store, open_index(store), read_requests(spark, data_dir))
+
+
 def graph_merge_updates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Upsert the updates into the history's stored graph, and show each transaction's state."""
     store = GraphStore(spark, store_dir or scratch_path(spark, "graph"))
-    store_history(spark, data_dir, store).merge("updates", read_updates(spark, data_dir))
+    updates = read_updates(spark, data_dir)
+    store_history(spark, data_dir, store).merge(delivery_name("updates", updates), updates)
     return store.transaction_status().select(
         "transaction_id",
         "status",

@@ -1,7 +1,7 @@
 """The results of `tillwatch.plans.graph` in DuckDB SQL."""
 
 from tillwatch.plans.common_sql import RELATIONS, WITH_GRAPH, WITH_MERGED_GRAPH, each, graph_steps
-from tillwatch.plans.similarity_sql import SCORE, WITH_CANDIDATES
+from tillwatch.plans.similarity_sql import SCORE, WITH_ANSWERS, WITH_CANDIDATES
 from tillwatch.schema import EMBEDDING_COLUMNS
 
 GRAPH_CENSUS = f"""{WITH_GRAPH}
@@ -104,6 +104,18 @@ UNION ALL SELECT 'devices', *, NULL, NULL, NULL FROM ({_DEVICES}) WHERE place <=
 UNION ALL SELECT 'failed', place, transaction_id, failed_7d, NULL, NULL, transaction_amount,
                  risk_score, fraud_label FROM ({_FAILED}) WHERE place <= 15"""
 
+LINKED_LOOKALIKES = f"""{WITH_ANSWERS},
+shared AS (
+    SELECT request_id, place,
+        array_to_string(list_sort(list(DISTINCT own.vertex_label)), ',') AS labels
+    FROM answers JOIN similarity_requests asked USING (request_id)
+    JOIN links own ON own.transaction_id = asked.transaction_id
+    SEMI JOIN links other ON other.transaction_id = neighbour_id
+        AND other.vertex_label = own.vertex_label AND other.vertex_key = own.vertex_key
+    GROUP BY ALL)
+SELECT answers.*, coalesce(labels, '') AS shared_labels
+FROM answers LEFT JOIN shared USING (request_id, place)"""
+
 _WITH_PATHS = f"""{WITH_GRAPH},
 made AS (SELECT transaction_id, vertex_key AS user_id FROM links WHERE edge_type = 'MADE'),
 marked AS (
