@@ -1,7 +1,10 @@
 """Splits, encoding and the forest, measured on held-out payments."""
 
 import math
+from dataclasses import replace
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -16,16 +19,18 @@ from tests.support import (
     pairwise_auc,
     tuples,
 )
+from tillwatch.operators import encoding as encoding_module
 from tillwatch.operators import explanations, features
+from tillwatch.operators import forest as forest_module
 from tillwatch.operators.encoding import Encoding
-from tillwatch.operators.forest import ForestSettings, FraudForest
+from tillwatch.operators.forest import ForestSettings, FraudForest, training_tasks
 from tillwatch.plans import model, streams
 from tillwatch.plans.common_sql import WITH_CLEANING
 from tillwatch.schema import MODEL_FEATURES, NUMERIC_FEATURES
 from tillwatch.sources.tables import read_history, read_updates
 
 FAILED = "failed_transaction_count_7d"
-TINY = ForestSettings(trees=6, max_depth=4, rows_per_tree=1000)
+TINY = ForestSettings(trees=6, max_depth=4)
 
 
 def labels(spark, good: int, bad: int):
@@ -91,7 +96,6 @@ def test_a_single_class_gives_certainty_and_no_importance(spark, label):
 
 def test_a_saved_forest_scores_as_before_and_ignores_the_risk_score(spark, hostile_dir, tmp_path):
     forest = FraudForest.fit(features.model_features(read_history(spark, hostile_dir)), TINY)
-    assert [grove.getNumTrees for grove in forest.groves] == [2, 2, 2]
     path = str(tmp_path / "forest")
     assert not FraudForest.is_saved(spark, path)
     forest.save(spark, path)
@@ -104,17 +108,69 @@ def test_a_saved_forest_scores_as_before_and_ignores_the_risk_score(spark, hosti
     )
 
 
-def test_trees_grown_on_shards_use_every_row_and_keep_their_quality(spark, sample_dir):
-    split = features.stratified_split(features.model_features(read_history(spark, sample_dir)))
-    training, areas = split.where("NOT is_test"), []
-    for rows_per_tree in (10_000, 1_900):
-        settings = ForestSettings(trees=70, max_depth=10, rows_per_tree=rows_per_tree)
-        forest = FraudForest.fit(training, settings)
-        scores = forest.score(split.where("is_test")).toPandas()
-        areas.append(pairwise_auc(scores.fraud_label, scores.fraud_probability))
-    assert (forest.trees, len(forest.groves)) == (70, 4)
-    assert sum(grove.summary.predictions.count() for grove in forest.groves) == training.count()
-    assert areas[1] > areas[0] - 0.02
+def test_a_stopped_save_leaves_the_earlier_model_serving(spark, tmp_path):
+    rows, folder = clean_table(spark, {}, {"fraud_label": 1}), str(tmp_path)
+    first, second = FraudForest.fit_each(rows, [TINY, replace(TINY, trees=2)])
+    first.save(spark, folder)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(forest_module, "create_json", Mock(side_effect=OSError("made-up outage")))
+        second.save(spark, folder)
+    assert FraudForest.load(spark, folder).trees == 6
+    second.save(spark, folder)
+    assert FraudForest.load(spark, folder).trees == 2
+
+
+def test_every_category_gets_a_slot_or_training_is_refused(spark, monkeypatch):
+    towns = [{"tx_location": f"town {n // 2}"} for n in range(12_000)]
+    rows = clean_table(spark, *towns, {"tx_location": "town 0", "device_type": "rare"})
+    categories = Encoding.fit(rows).categories
+    assert len(categories["tx_location"]) == 6_000 and "rare" in categories["device_type"]
+    monkeypatch.setattr(encoding_module, "MAX_CATEGORIES", 5_000)
+    with pytest.raises(ValueError, match="more than 5000 categories"):
+        Encoding.fit(rows)
+
+
+def test_null_and_the_text_nan_are_ranked_as_one_feature(spark):
+    kinds = [{"device_type": device, "fraud_label": 1} for device in (None, "nan")]
+    forest = FraudForest.fit(clean_table(spark, *[*kinds, {}] * 30), replace(TINY, trees=30))
+    ranked = explanations.top_importances(forest.importances(spark)).toPandas()
+    assert ranked.feature_name.is_unique and "device_type_nan" in set(ranked.feature_name[:2])
+    assert ranked.importance.sum() == pytest.approx(1)
+
+
+def test_all_groves_grow_on_one_bounded_sample_and_score_without_a_shuffle(spark, capsys):
+    rows = clean_table(spark, *[{"fraud_label": int(n % 5 == 0), FAILED: n % 5} for n in range(500)])
+    forest = FraudForest.fit(rows, replace(TINY, trees=70, max_training_rows=100))
+    assert [grove.getNumTrees for grove in forest.groves] == [35, 35]
+    for grove in forest.groves:
+        seen = grove.summary.predictions.groupBy("label", "weight").count()
+        assert tuples(seen) == [(0, 0.625, 80), (1, 2.5, 20)]
+        assert (grove.getMinInstancesPerNode(), grove.getMinWeightFractionPerNode()) == (5, 0)
+    forest.score(rows).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_training_tasks_follow_the_cores_and_the_width_of_the_rows():
+    assert [training_tasks(10**6, 300, 8, cores) for cores in (8, 80, 800)] == [3, 20, 200]
+    assert training_tasks(10**6, 6_000, 8, cores=8) == 60
+
+
+def test_the_better_forest_on_unseen_new_payments_is_served(spark, tables_dir, tmp_path):
+    past = history(tables_dir).sort_values("row_seq")
+    updates = history(tables_dir, "updates").sort_values("row_seq")
+    current = pd.concat([past, updates]).dropna(subset="transaction_id")
+    current = current.drop_duplicates("transaction_id", keep="last").query("fraud_label in (0, 1)")
+    tested = math.ceil((~current.transaction_id.isin(past.transaction_id)).sum() / 5)
+
+    report = model.forest_retrain_promote(spark, tables_dir, str(tmp_path))
+    challenger, champion = report.orderBy("model_name").collect()
+    assert champion.test_rows == challenger.test_rows == tested
+    assert champion.train_rows == past.fraud_label.isin([0, 1]).sum()
+    assert challenger.train_rows + tested == len(current)
+    assert challenger.train_frauds + challenger.test_frauds == current.fraud_label.sum()
+    assert challenger.is_serving == (challenger.roc_auc > champion.roc_auc) != champion.is_serving
+    assert min(champion.roc_auc, challenger.roc_auc) > 0.7
+    assert len(list(tmp_path.glob("forest/*/encoding.json"))) == 1 + challenger.is_serving
 
 
 def test_the_full_model_job_beats_the_failed_count(spark, sample_dir, tmp_path):
@@ -163,7 +219,9 @@ def test_only_held_out_payments_are_scored(spark, hostile_dir):
     scores = model.forest_holdout_scores(spark, hostile_dir).toPandas()
     assert sorted(scores.row_seq) == sorted(payments.row_seq)
     assert (scores.fraud_probability.notna() == scores.is_test).all()
-    tested = scores[scores.is_test].merge(payments[["row_seq", FAILED]])
+    tested = scores[scores.is_test].merge(payments[["row_seq", *MODEL_FEATURES]])
+    alike = tested.groupby(MODEL_FEATURES, dropna=False).fraud_probability
+    assert alike.size().max() > 1 and alike.nunique().max() == 1
     assert len(tested) == math.ceil(len(payments) / 5)
     assert (tested.predicted_label == (tested.fraud_probability > 0.5)).all()
     baseline = pairwise_auc(tested.fraud_label, tested[FAILED])
@@ -180,10 +238,9 @@ def test_updates_get_the_same_scores_in_batch_and_stream(spark, tables_dir, tmp_
 
     root = tmp_path / "stream"
     FraudForest.load(spark, str(tmp_path)).save(spark, str(root))
-    saved_at = (root / "forest" / "encoding.json").stat().st_mtime_ns
     streamed = streams.stream_forest_scores(spark, tables_dir, str(root))
     assert_same_table(streamed, batch.drop("fraud_label"))
-    assert (root / "forest" / "encoding.json").stat().st_mtime_ns == saved_at
+    assert len(list(root.glob("forest/*"))) == 1
     assert spark.read.parquet(str(root / "alerts")).count() == scores.predicted_label.sum()
 
 
@@ -215,7 +272,9 @@ def test_shuffling_the_strongest_number_costs_quality(spark, tables_dir):
     drops = drops.set_index("source_column")
     assert sorted(drops.index) == sorted(MODEL_FEATURES)
     assert drops.base_auc.nunique() == 1
-    assert drops.auc_drop[strongest_number(history(tables_dir, "labelled"))] >= 0.01
+    payments = history(tables_dir, "labelled")
+    assert drops.base_auc.min() > pairwise_auc(payments.fraud_label, payments[FAILED]) + 0.03
+    assert drops.auc_drop[strongest_number(payments)] >= 0.01
 
 
 def test_only_the_column_that_matters_is_a_reason_or_a_loss(spark):

@@ -7,10 +7,11 @@ from tillwatch.frames import union_all
 from tillwatch.functions.times import week_start
 from tillwatch.operators import cleaning, encoding, explanations, features, metrics, validation
 from tillwatch.operators.forest import COMPACT, ForestSettings, FraudForest
+from tillwatch.operators.promotion import retrain_and_promote
 from tillwatch.schema import MODEL_FEATURES
 from tillwatch.sources.csv_tables import write_tables
 from tillwatch.sources.folders import checkpoint, scratch_path, use_all_cores
-from tillwatch.sources.tables import read_distinct_updates, read_history, read_raw
+from tillwatch.sources.tables import read_distinct_updates, read_history, read_raw, read_updates
 
 
 def run_model(
@@ -107,6 +108,14 @@ def forest_score_updates(
     return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
 
 
+def forest_retrain_promote(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Retrain with the updates, and serve the new forest if it does better on unseen payments."""
+    history, updates = read_history(spark, data_dir), read_updates(spark, data_dir)
+    return retrain_and_promote(history, updates, model_dir or scratch_path(spark, "model"))
+
+
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's ROC AUC for three leaf sizes on three stratified folds, and the best size."""
     return validation.cross_validate(_labelled_history(spark, data_dir))
