@@ -12,6 +12,7 @@ from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.graph_store import GraphStore
 from tillwatch.plans import incremental, model, streams
 from tillwatch.plans.stages import Stages, stage_totals
+from tillwatch.session import temporary_settings
 
 
 @pytest.fixture
@@ -74,6 +75,17 @@ def test_a_second_full_run_skips_the_graph_load_and_gives_the_same_totals(spark,
     assert GraphStore(spark, f"{tmp_path}/graph").store.loads == ["import-0"]
 
 
+def test_of_two_rows_whose_ids_collide_the_later_gives_the_stored_properties(spark, tmp_path):
+    early = [{"transaction_id": f"T{n}", "card_age": f"{n}"} for n in range(40)]
+    late = [{"transaction_id": f"t{n}", "card_age": f"{n}.5"} for n in range(40)]
+    stages = Stages(spark, f"{tmp_path}/out", f"{tmp_path}/graph")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stages.etl(raw_feed(spark, *early, *late))
+    stages.graph()
+    stored = GraphStore(spark, f"{tmp_path}/graph").graph().transactions
+    assert tuples(stored, "card_age") == [(n + 0.5,) for n in range(40)]
+
+
 @pytest.mark.parametrize(
     "query",
     [incremental.etl_incremental_merge, model.forest_score_updates, streams.stream_user_bursts],

@@ -14,9 +14,11 @@ from tillwatch.operators import similarity
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.graph_store import GraphStore
 from tillwatch.plans.cleaning import records_from_lines
+from tillwatch.plans.graph import open_index
 from tillwatch.plans.stages import Stages, stage_totals
 from tillwatch.session import build_session
-from tillwatch.sources.csv_tables import read_transactions, with_row_seq, write_csv
+from tillwatch.sources.csv_feed import read_transactions
+from tillwatch.sources.csv_tables import with_row_seq, write_csv
 from tillwatch.sources.lines import read_lines
 
 _SHOWN_ROWS = 50
@@ -27,6 +29,11 @@ _STAGES = {
     "explore": "work out the tables behind the charts",
     "model": "train and evaluate the forest",
 }
+_FOREST_OPTIONS = {
+    "trees": "number of trees",
+    "max_depth": "depth of a tree, 30 at most",
+    "max_training_rows": "size of the stratified sample that stands for a larger training set",
+}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -52,7 +59,7 @@ def _raw_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run_stages(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    forest = ForestSettings(trees=options.trees, max_depth=options.max_depth)
+    forest = ForestSettings(**{name: getattr(options, name) for name in _FOREST_OPTIONS})
     stages = Stages(spark, options.output, options.graph or f"{options.output}/graph", forest)
     if options.command == "all":
         results = stages.run_all(_raw_feed(spark, options), options.time_pattern)
@@ -72,9 +79,8 @@ def _show_similar(options: argparse.Namespace) -> None:
     store = GraphStore(build_session(options.master), options.graph)
     if not store.has_transactions():
         raise SystemExit(f"no graph is loaded in {options.graph}")
-    candidates = similarity.search_candidates(store.graph().transactions)
-    neighbours = similarity.similar_to(candidates, options.transaction_id, options.k)
-    neighbours.show(options.k, truncate=False)
+    neighbours = similarity.look_up(open_index(store), options.transaction_id, options.k)
+    neighbours.orderBy("place").show(options.k, truncate=False)
 
 
 def _list_queries(_: argparse.Namespace) -> None:
@@ -91,7 +97,7 @@ def _run_query(options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
-    parser.set_defaults(trees=ForestSettings.trees, max_depth=ForestSettings.max_depth)
+    parser.set_defaults(**{name: getattr(ForestSettings, name) for name in _FOREST_OPTIONS})
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, purpose: str) -> Callable:
@@ -109,8 +115,9 @@ def _parser() -> argparse.ArgumentParser:
             add("--input-format", choices=["csv", "deliveries", "parquet"], default="csv")
             add("--time-pattern", help="datetime pattern of the feed, if not yyyy-MM-dd HH:mm:ss")
         if stage in ("all", "model"):
-            add("--trees", type=int, default=ForestSettings.trees)
-            add("--max-depth", type=int, default=ForestSettings.max_depth)
+            for name, meaning in _FOREST_OPTIONS.items():
+                default = getattr(ForestSettings, name)
+                add(f"--{name.replace('_', '-')}", type=int, default=default, help=meaning)
 
     add = command("similar", _show_similar, "show the payments most like a given one")
     add("transaction_id", help="the id as it stands in the clean table")

@@ -25,3 +25,9 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.transform(quoted, _unquote)
     )
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open. Stray quotes open none."""
+    field = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+    return line.contains('"') & ~line.rlike(rf"\A{field}(?:,{field})*+\z")

@@ -14,7 +14,9 @@ from tillwatch.operators.skew import lookup_join
 from tillwatch.schema import BOOKKEEPING, DERIVED_FIELDS, HEADER_NAMES, SOURCE_FIELDS
 from tillwatch.sources.csv_tables import column_names
 
+# Unknown columns beyond this many are carried together, as a JSON object in one text column.
 MAX_EXTRA_COLUMNS = 500
+SURPLUS_COLUMN = "other_fields"
 
 # Each source field with the lower-case name it has in a header.
 SOURCE_HEADERS = {name: HEADER_NAMES.get(name, name) for name in SOURCE_FIELDS}
@@ -30,7 +32,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """The lower-cased `header` fields of each file that has a well-formed header."""
     first_lines = (
-        lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
+        lines.where(F.col("line_no") == 1)
+        .withColumn("line_text", F.ltrim("line_text", F.lit("\N{BYTE ORDER MARK}")))
+        .where(F.col("line_text") != "")
         .groupBy("file_name")
         .agg(F.min_by("line_text", "line_seq").alias("line_text"))
     )
@@ -38,39 +42,51 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return headers.where(F.col("header").isNotNull())
 
 
-def delivered_columns(lines: DataFrame) -> dict[str, str]:
-    """Every column that some payment file has, mapped to its name in the headers."""
+def delivered_columns(lines: DataFrame) -> tuple[dict[str, str], bool]:
+    """The columns of the payment files, each with its header name, and whether there are more.
+
+    Of the unknown names, the `MAX_EXTRA_COLUMNS` that most headers have get a column of their own.
+    """
     known = list(SOURCE_HEADERS.values())
     fields = (
         file_headers(lines)
         .where(F.arrays_overlap("header", F.lit(known)))
         .select(F.explode("header").alias("name"))
-        .distinct()
-        .limit(len(known) + MAX_EXTRA_COLUMNS + 1)
+        .groupBy("name")
+        .count()
+        .orderBy(F.col("name").isin(known).desc(), F.desc("count"), "name")
     )
-    found = {row.name for row in fields.collect()}
-    extra = sorted(found.difference(known))
-    if len(extra) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_EXTRA_COLUMNS} unknown columns")
-    taken = [*SOURCE_FIELDS, *DERIVED_FIELDS, *BOOKKEEPING, *_LINE_COLUMNS]
+    found = [row.name for row in fields.take(len(known) + MAX_EXTRA_COLUMNS + 1)]
+    unknown = [name for name in found if name not in known]
+    extra = sorted(unknown[:MAX_EXTRA_COLUMNS])
+    taken = [*SOURCE_FIELDS, *DERIVED_FIELDS, *BOOKKEEPING, *_LINE_COLUMNS, SURPLUS_COLUMN]
     present = {name: header for name, header in SOURCE_HEADERS.items() if header in found}
-    return present | dict(zip(column_names(extra, taken), extra, strict=True))
+    named = present | dict(zip(column_names(extra, taken), extra, strict=True))
+    return named, len(unknown) > len(extra)
 
 
-def _places(header: Column, names: list[str]) -> Column:
+def _places(header: Column, names: Column) -> Column:
     """The index of each name's first match in the header, or -1."""
-    return F.transform(F.lit(names), lambda name: (F.array_position(header, name) - 1).cast("int"))
+    return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
 
 
 class Deliveries:
-    """The result of `split_lines`, bound to `columns`, a mapping of column to header name."""
+    """The result of `split_lines`, bound to `columns`, a mapping of column to header name.
+
+    With `surplus`, records carry the fields under all other names as well.
+    """
 
-    def __init__(self, lines: DataFrame, columns: Mapping[str, str] = SOURCE_HEADERS):
-        self._columns = list(columns)
+    def __init__(
+        self, lines: DataFrame, columns: Mapping[str, str] = SOURCE_HEADERS, surplus: bool = False
+    ):
+        self._columns, self._surplus = list(columns), surplus
+        header, names = F.col("header"), F.lit(list(columns.values()))
+        others = F.array_except(header, names)
         self._layouts = file_headers(lines).select(
             "file_name",
             F.size("header").alias("width"),
-            _places(F.col("header"), list(columns.values())).alias("places"),
+            _places(header, names).alias("places"),
+            F.map_from_arrays(others, _places(header, others)).alias("other_places"),
         )
         size, width = F.array_size("fields"), F.col("width")
         kind = (
@@ -86,10 +102,12 @@ class Deliveries:
     def records(self) -> DataFrame:
         """One row of untrimmed text per sound record. Absent and missing fields are null."""
         fields = [f"get(bound, {at}) AS `{name}`" for at, name in enumerate(self._columns)]
+        others = F.transform_values("other_places", lambda _, place: F.get("fields", place))
         return (
             self._lines.where(F.col("kind").isin("full", "short"))
+            .withColumn(SURPLUS_COLUMN, F.nullif(F.to_json(others), F.lit("{}")))
             .withColumn("bound", F.transform("places", lambda place: F.get("fields", place)))
-            .selectExpr("line_seq", "file_name", *fields)
+            .selectExpr("line_seq", "file_name", *fields, *[SURPLUS_COLUMN] * self._surplus)
             .withColumns({name: missing_to_null(name) for name in self._columns})
         )
 

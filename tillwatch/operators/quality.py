@@ -40,17 +40,23 @@ def _stacked(raw: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     return fields.withColumn(name, missing_to_null(name))
 
 
+def _missing(name: str) -> dict[str, Column]:
+    total = F.count("*")
+    return {"missing_rows": total - F.count(missing_to_null(name)), "total_rows": total}
+
+
 def null_counts(raw: DataFrame) -> DataFrame:
     """Missing values per column of the raw feed, zeros included."""
-    total = F.count("*")
-    return _per_column(
-        raw,
-        _payment_columns(raw),
-        lambda name: {
-            "missing_rows": total - F.count(missing_to_null(name)),
-            "total_rows": total,
-        },
-    )
+    return _per_column(raw, _payment_columns(raw), _missing)
+
+
+def profile_arrivals(raw: DataFrame, time_pattern: str | None) -> tuple[DataFrame, DataFrame]:
+    """From one scan: the `null_counts`, and the counts that `funnel_from_arrivals` starts with."""
+    untimed = {"untimed": F.count_if(parse_time("tx_timestamp", time_pattern).isNull())}
+    counted = _per_column(raw, _payment_columns(raw), lambda name: _missing(name) | untimed)
+    lines = small_frame(raw.sparkSession, counted.collect(), counted.schema)
+    arrived = lines.limit(1).selectExpr("total_rows AS raw_rows", "untimed AS bad_timestamp_rows")
+    return lines.drop("untimed"), arrived
 
 
 def flag_value_counts(raw: DataFrame) -> DataFrame:
@@ -167,12 +173,18 @@ def table_summary(table: DataFrame, table_name: str) -> DataFrame:
 
 
 def _fates(typed: DataFrame, current: DataFrame, keys: Sequence[str], **extra: Column) -> DataFrame:
-    """Count rows by what became of them. Superseded rows are those the other counts leave."""
     arrived = typed.groupBy(*keys).agg(
         F.count("*").alias("raw_rows"),
         F.count_if(F.isnull("tx_timestamp")).alias("bad_timestamp_rows"),
         *(value.alias(name) for name, value in extra.items()),
     )
+    return funnel_from_arrivals(arrived, current, keys, list(extra))
+
+
+def funnel_from_arrivals(
+    arrived: DataFrame, current: DataFrame, keys: Sequence[str] = (), extra: Sequence[str] = ()
+) -> DataFrame:
+    """Count rows by what became of them. Superseded rows are those the other counts leave."""
     kept = current.groupBy(*keys).agg(
         F.count("*").alias("kept_rows"), F.count_if(cleaning.is_invalid()).alias("reject_rows")
     )

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.sources.csv_tables import with_input_order
+from tillwatch.sources.folders import materialize
 
 LINES_PER_PIECE = 250_000
+_RUNS_PER_PIECE = 256
 
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -14,28 +16,51 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     return with_input_order(reader.text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
-def restore_files(
-    archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE
-) -> DataFrame:
-    """Unpack archived lines into files under `folder`, and return the lines read from there.
+def _in_pieces(archive: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Give each line its `piece`, and mark those that start a run of consecutive numbers.
 
-    Each line keeps the name and numbers it has in the archive, so that quarantined lines can be
-    traced to the original delivery. A long file is written in pieces by several tasks.
+    An archive without gaps has one run per piece.
     """
-    piece_no = F.floor(F.col("line_seq") / lines_per_piece)
-    pieces = archive.withColumn("piece", F.sha2(F.concat_ws("/", "file_name", piece_no), 256))
-    (
-        pieces.repartition("piece")
-        .sortWithinPartitions("piece", "line_seq")
-        .select("piece", "line_text")
-        .write.partitionBy("piece")
-        .text(folder, lineSep="\n")
+    stretch = F.floor(F.col("line_seq") / lines_per_piece)
+    order = Window.partitionBy("file_name", stretch).orderBy("line_seq")
+    follows = [F.lag(name).over(order) == F.col(name) - 1 for name in ("line_seq", "line_no")]
+    part = F.floor(F.count_if("starts_run").over(order) / _RUNS_PER_PIECE)
+    return (
+        archive.withColumn("starts_run", ~(follows[0] & follows[1]).eqNullSafe(True))
+        .withColumn("piece", F.sha2(F.concat_ws("/", "file_name", stretch, part), 256))
+        .withColumn("place", F.row_number().over(order))
     )
-    restored = read_lines(archive.sparkSession, folder, "\n").select(
+
+
+def unpack(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+    """Write archived lines as files under `folder`, long ones in pieces, and return their index.
+
+    The index has a row per piece, with its file's name and the numbers at the start of each run.
+    """
+    pieces = _in_pieces(archive, lines_per_piece)
+    ordered = pieces.sortWithinPartitions("piece", "line_seq").select("piece", "line_text")
+    ordered.write.partitionBy("piece").text(folder, lineSep="\n")
+    runs = F.sort_array(F.collect_list(F.struct("place", "line_seq", "line_no"))).alias("runs")
+    return materialize(pieces.where("starts_run").groupBy("piece", "file_name").agg(runs))
+
+
+def read_unpacked(index: DataFrame, folder: str) -> DataFrame:
+    """The lines that `unpack` wrote, with the file names and numbers of the archive."""
+    lines = read_lines(index.sparkSession, folder, "\n").select(
         F.regexp_extract("file_name", "piece=([0-9a-f]+)/[^/]+$", 1).alias("piece"),
-        F.col("line_no").alias("place"),
+        (F.col("line_no") - 1).alias("offset"),
         "line_text",
     )
-    place = F.row_number().over(Window.partitionBy("piece").orderBy("line_seq"))
-    origins = pieces.drop("line_text").withColumn("place", place.cast("bigint"))
-    return restored.join(origins, ["piece", "place"]).select(archive.columns)
+    place = F.col("runs")[0]["place"] + F.col("offset")
+    run = F.element_at(F.filter("runs", lambda run: run["place"] <= place), -1)
+    into_run = place - F.col("run.place")
+    return (
+        lines.join(index, "piece")
+        .withColumn("run", run)
+        .select(
+            (F.col("run.line_seq") + into_run).alias("line_seq"),
+            "file_name",
+            (F.col("run.line_no") + into_run).alias("line_no"),
+            "line_text",
+        )
+    )
