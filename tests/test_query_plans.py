@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tillwatch.plans import exploration, graph, model, quality
+from tests.support import passes_over
+from tillwatch.plans import cleaning, exploration, graph, model, quality
+from tillwatch.sources.tables import read_history, read_raw
 
 
 @pytest.fixture
@@ -48,3 +50,13 @@ def test_the_split_and_the_outliers_shuffle_no_payment(plan_of):
 
 def test_all_columns_are_profiled_in_one_scan(plan_of):
     assert plan_of(quality.raw_null_counts).count("ReadSchema") == 1
+
+
+def test_all_charts_come_from_six_scans(spark, sample_dir, tmp_path):
+    history = read_history(spark, sample_dir)
+    assert passes_over(history, lambda rows: exploration.run_exploration(rows, str(tmp_path))) <= 6
+
+
+def test_cleaning_and_its_reports_scan_the_feed_three_times(spark, sample_dir, tmp_path):
+    raw = read_raw(spark, sample_dir)
+    assert passes_over(raw, lambda rows: cleaning.run_cleaning(rows, str(tmp_path))) == 3

@@ -1,5 +1,7 @@
 """The numbers that compare fraud with other payments, ready to be charted."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,29 +9,38 @@ from tillwatch.frames import union_all
 from tillwatch.functions.labels import is_labelled
 from tillwatch.operators import cleaning, distributions, feature_stats, fraud_rates, users
 from tillwatch.schema import MODEL_FEATURES, NUMERIC_FEATURES, VECTOR_FEATURES
+from tillwatch.session import run_together
 from tillwatch.sources.csv_tables import write_tables
 from tillwatch.sources.folders import checkpoint, scratch_path
 from tillwatch.sources.tables import read_distinct_updates, read_history, read_raw
 
 _FLAG_CHARTS = ("previous_fraudulent_activity", "ip_address_flag")
+_COUNTED_BY = ("card_type", *_FLAG_CHARTS, "tx_location")
 _BOX_STATISTICS = ["q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]
 
 
 def run_exploration(payments: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Write one small CSV table per chart, and return the tables by name."""
-    quartiles = distributions.class_quartiles(payments)
+    """Write one small CSV table per chart, and return the tables by name.
+
+    All counts and rates share one scan. The quartiles take two, the boxes one and the density two.
+    """
+    counted = [name for name in _COUNTED_BY if name in payments.columns]
+    count = partial(checkpoint, fraud_rates.tally_by(payments, counted))
+
+    def draw_boxes() -> tuple[DataFrame, DataFrame]:
+        quartiles = distributions.class_quartiles(payments)
+        return quartiles, checkpoint(distributions.box_stats(payments, quartiles=quartiles))
+
+    tallies, (quartiles, boxes) = run_together(payments.sparkSession, [count, draw_boxes])
     charts = {
-        "classes": fraud_rates.class_counts(payments),
-        "card_type": fraud_rates.class_counts(payments, ["card_type"]),
-        **{flag: fraud_rates.fraud_rate_by_flag(payments, flag) for flag in _FLAG_CHARTS},
-        **{
-            measure: distributions.box_stats(payments, [measure], quartiles)
-            for measure in distributions.BOX_MEASURES
-        },
+        "classes": fraud_rates.class_counts(payments, tallies=tallies),
+        "card_type": fraud_rates.class_counts(payments, "card_type", tallies),
+        **{flag: fraud_rates.fraud_rate_by_flag(payments, flag, tallies) for flag in _FLAG_CHARTS},
+        **{name: boxes.where(F.col("measure") == name) for name in distributions.BOX_MEASURES},
         "risk_score_density": distributions.class_density(payments, quartiles=quartiles),
     }
-    if "tx_location" in payments.columns:
-        charts["tx_location"] = fraud_rates.top_fraud_locations(payments)
+    if "tx_location" in counted:
+        charts["tx_location"] = fraud_rates.top_fraud_locations(payments, tallies=tallies)
     return write_tables(charts, output_dir)
 
 
@@ -78,7 +89,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frauds and other payments per card type."""
-    return fraud_rates.class_counts(read_history(spark, data_dir), ["card_type"])
+    return fraud_rates.class_counts(read_history(spark, data_dir), "card_type")
 
 
 def fraud_rate_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
