@@ -15,17 +15,15 @@ from tillwatch.frames import small_frame
 from tillwatch.plans.common_sql import WITH_PAYMENTS
 from tillwatch.schema import CLEAN_FIELDS, ddl
 from tillwatch.session import temporary_settings
-from tillwatch.sources.tables import TABLE_FIELDS, table_path
+from tillwatch.sources.tables import TABLE_FIELDS
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_FIELDS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

@@ -139,7 +139,7 @@ def test_null_and_the_text_nan_are_ranked_as_one_feature(spark):
 
 
 def test_all_groves_grow_on_one_bounded_sample_and_score_without_a_shuffle(spark, capsys):
-    rows = clean_table(spark, *[{"fraud_label": int(n % 5 == 0), FAILED: n % 5} for n in range(500)])
+    rows = clean_table(spark, *[{"fraud_label": int(n == 0), FAILED: n} for n in range(5)] * 100)
     forest = FraudForest.fit(rows, replace(TINY, trees=70, max_training_rows=100))
     assert [grove.getNumTrees for grove in forest.groves] == [35, 35]
     for grove in forest.groves:
