@@ -1,9 +1,12 @@
-"""From raw documents to token ids: drop junk, repeats, near copies and benchmark leaks, then encode.
+"""From raw documents to token ids, without junk, repeats, near copies or benchmark leaks.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns of `documents`. Empty input gives empty output.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from tillwatch.llm.near_dedup import drop_near_duplicates
 from tillwatch.llm.quality import QualityRules
 from tillwatch.llm.queries import BPE_FILE, read_table, tokenizer_path
 from tillwatch.llm.transducers import Vocabulary
+from tillwatch.session import build_session
 from tillwatch.sources.folders import materialize
 
 
@@ -42,7 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by `n_tokens` and `token_ids`. `round_trips` says that they decode to it."""
+    """Replace each text by `n_tokens` and `token_ids`. `round_trips` if they decode to it."""
     vocabulary = Vocabulary.from_file(tokenizer_path(BPE_FILE))
     digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     encoded = bpe.encode(digested, vocabulary, round_trip=True)
@@ -60,8 +64,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply all stages to `documents`. Each reads the one before from the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on the folders that `arguments`, or else the command line, names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents, as Parquet")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    options = parser.parse_args(arguments)
+    run(build_session(options.master), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

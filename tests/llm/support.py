@@ -3,15 +3,12 @@
 import random
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.frames import small_frame
 
-TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
 ODD_TEXTS = [
     None,
     "",
@@ -64,14 +61,6 @@ def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*(read[name].to_pylist() for name in columns), strict=True))
 
 
-def duck(data_dir: str, sql: str) -> pa.Table:
-    """Run SQL in an in-process DuckDB over the corpus tables of a folder."""
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return pa.table(connection.sql(sql))
-
-
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

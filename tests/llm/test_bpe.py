@@ -83,7 +83,8 @@ def test_the_lookahead_covers_a_chain_of_merges():
     tokens = [bytes([byte]) for byte in range(256)] + [left + right for left, right in merges]
     chained = Encoder(Vocabulary({token: at for at, token in enumerate(tokens)}, merges, {}))
     alphabet = b"".join(letters).decode()
-    assert [tokens[streamed(chained, word, 1)[0]] for word in (alphabet, alphabet[:-1])] == [b"ab", b"a"]
+    first_tokens = [tokens[streamed(chained, word, 1)[0]] for word in (alphabet, alphabet[:-1])]
+    assert first_tokens == [b"ab", b"a"]
     text = (alphabet + alphabet[:-1]) * 9
     assert streamed(chained, text, 1) == chained._merge(text.encode())[0]
 

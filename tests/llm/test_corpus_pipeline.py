@@ -32,7 +32,8 @@ PLANTED = {
 @pytest.fixture
 def data_dir(spark, tmp_path):
     marks = [(key, int(key in CLEAN)) for key in [*CLEAN, *JUNK] if key not in (5, 105)]
-    small_frame(spark, marks, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = small_frame(spark, marks, "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     items = small_frame(spark, [(1, ITEM)], "item_id long, text string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
@@ -50,7 +51,9 @@ def test_every_stage_takes_effect(spark, data_dir):
         assert {key for (key,) in bag(docs, "doc_id")} == left and docs.dtypes == kinds
 
     expected = {key: texts[key] for key in left} | {301: prose(301, 20)}
-    assert bag(docs, "doc_id", "text", "n_chars") == bag((k, t, len(t)) for k, t in expected.items())
+    assert bag(docs, "doc_id", "text", "n_chars") == bag(
+        (key, text, len(text)) for key, text in expected.items()
+    )
     library = Tokenizer.from_file(queries.tokenizer_path(queries.BPE_FILE))
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert bag(encoded, "doc_id", "token_ids", "round_trips") == bag(
@@ -60,6 +63,8 @@ def test_every_stage_takes_effect(spark, data_dir):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, CLEAN[1]), (2, CLEAN[1]), (3, None)]])
-def test_a_run_chains_the_stages(spark, data_dir, rows):
+def test_the_command_chains_the_stages(spark, data_dir, monkeypatch, rows):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
     documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
-    assert bag(corpus_pipeline.run(spark, data_dir), "doc_id") == [row[:1] for row in rows[:1]]
+    corpus_pipeline.main([data_dir, f"{data_dir}/out"])
+    assert bag(spark.read.parquet(f"{data_dir}/out"), "doc_id") == [row[:1] for row in rows[:1]]

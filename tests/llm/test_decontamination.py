@@ -10,11 +10,10 @@ from tests.llm.support import (
     assert_clashing_columns_survive,
     bag,
     documents,
-    duck,
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_table
+from tests.support import assert_same_table, duck
 from tillwatch.frames import small_frame
 from tillwatch.llm import queries, queries_sql
 from tillwatch.llm.decontamination import Contamination, Matching
@@ -43,7 +42,8 @@ def all_matches(rows, items, matching: Matching) -> set[tuple]:
                     common = len(wanted.intersection(runs(window, width)))
                     is_close = 100 * common >= matching.percent * len(wanted)
                     if is_close and (window == passage or not matching.verbatim):
-                        found.add((doc_id, item_id, start, start + len(window), common / len(wanted)))
+                        end = start + len(window)
+                        found.add((doc_id, item_id, start, end, common / len(wanted)))
     return found
 
 

@@ -99,7 +99,7 @@ def test_hot_groups_and_shared_boilerplate_cost_few_comparisons(spark, monkeypat
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     long, short = prose("long", 150_000), prose("short", 40)
-    stay = [(1, long), (3, short), (3, "another text"), (None, short), (5, None), (6, None), (7, "")]
+    stay = [(1, long), (3, short), (3, "other"), (None, short), (5, None), (6, None), (7, "")]
     docs = documents(spark, [*stay, (2, f"{long} more"), (3, short), (4, short.upper())])
     kept = drop_near_duplicates(with_clashing_columns(docs))
     assert bag(kept, "doc_id", "text") == bag(stay)

@@ -98,9 +98,10 @@ def test_rules_learned_from_the_sample_hold_on_unseen_labels(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     docs, marks = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     rules = QualityRules.fit(docs, marks.where("doc_id % 2 = 0"))
-    judged = rules.judge(docs.join(marks.where("doc_id % 2 = 1"), "doc_id")).where("NOT base_failed")
-    outcomes = Counter(bag(judged, "quality", "kept"))
-    assert outcomes[1, True] > 99 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True]
+    judged = rules.judge(docs.join(marks.where("doc_id % 2 = 1"), "doc_id"))
+    outcomes = Counter(bag(judged.where("NOT base_failed"), "quality", "kept"))
+    assert outcomes[1, True] > 99 * outcomes[1, False]
+    assert outcomes[0, False] > 9 * outcomes[0, True]
 
 
 def test_the_query_counts_exactly_without_python_or_a_shuffle(spark, sample_dir):

@@ -80,7 +80,8 @@ def test_without_both_classes_all_texts_score_alike(spark, marks, score):
 
 def test_the_training_sample_is_bounded_and_repeatable(spark):
     docs = documents(spark, [(n, "text") for n in range(1000)])
-    marks = labels(spark, [*((n, int(n < 200)) for n in range(1000)), (0, 0)]).toDF("doc_id", "label")
+    marks = labels(spark, [*((n, int(n < 200)) for n in range(1000)), (0, 0)])
+    marks = marks.withColumnRenamed("toxic", "label")
     sample, sizes = labelled_sample(docs, marks, 100)
     assert sizes == [800, 199]
     assert all(90 <= count <= 100 for _, count in bag(sample.groupBy("label").count()))
@@ -94,8 +95,8 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     scored = queries.toxicity_scores(spark, folder)
     rows, truth = scored.collect(), dict(stored(folder, "labels", "doc_id", "toxic"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
-    tested = [(truth[r.doc_id], r.score, r.predicted) for r in rows if r.held_out and r.doc_id in truth]
-    toxic, scores, predicted = np.array(tested).T
+    tested = [row for row in rows if row.held_out and row.doc_id in truth]
+    toxic, scores, predicted = np.array([(truth[r.doc_id], r.score, r.predicted) for r in tested]).T
     assert pairwise_auc(toxic, scores) > 0.95
     assert toxic[predicted == 1].mean() > 0.95 and predicted[toxic == 1].mean() > 0.85
     assert "Exchange" not in plan_of(scored)

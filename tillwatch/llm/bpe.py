@@ -62,7 +62,7 @@ def encode(
 
 
 def _big_endian(ids: Column) -> Column:
-    digits = F.transform(F.array_compact(ids), lambda one: F.substring(F.hex(one + (1 << 32)), -8, 8))
+    digits = F.transform(ids, lambda one: F.substring(F.hex(one + (1 << 32)), -8, 8))
     return F.unhex(F.array_join(digits, ""))
 
 

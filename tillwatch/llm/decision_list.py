@@ -40,7 +40,7 @@ Rule = tuple[Condition, ...]
 
 @dataclass(frozen=True)
 class Covering:
-    """A rule is taken if it catches `min_hits` targets and `min_precision` of its catch is right."""
+    """Limits of the learner. A rule needs `min_hits` targets, `min_precision` of its catch."""
 
     min_hits: int = 3
     min_precision: float = 0.8

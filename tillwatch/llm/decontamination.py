@@ -94,7 +94,8 @@ def _bloom_filter(shingles: DataFrame, cell_bits: int) -> np.ndarray:
             hashes[chosen] = words.shingle_hashes(width)[words.firsts[chosen]]
         return _cells_and_bits(hashes, cell_bits)
 
-    marks = map_bytes(shingles.selectExpr("shingle AS text"), [utf8()], step, "cell long, bits long")
+    texts = shingles.selectExpr("shingle AS text")
+    marks = map_bytes(texts, [utf8()], step, "cell long, bits long")
     filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     cells = np.zeros(1 << cell_bits, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
@@ -114,7 +115,8 @@ def _scan(docs: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame
         sightings = [[] for _ in texts]
         for width in widths:
             cells, bits = _cells_and_bits(words.shingle_hashes(width), cell_bits)
-            passed = np.flatnonzero((bloom.value[cells] & bits == bits) & (words.remaining >= width))
+            is_marked = (bloom.value[cells] & bits) == bits
+            passed = np.flatnonzero(is_marked & (words.remaining >= width))
             owners = np.searchsorted(words.firsts, passed, "right") - 1
             for at, owner in zip(passed.tolist(), owners.tolist(), strict=True):
                 shingle = words.spell(at, width).decode(errors="replace")
@@ -197,7 +199,7 @@ class Contamination:
         ).distinct()
 
     def report(self) -> DataFrame:
-        """Per input row: `doc_id`, `n_words`, the `n_hit` words in matches, and their `item_ids`."""
+        """Per input row: `doc_id`, `n_words`, the `n_hit` words in matches, and `item_ids`."""
         spans = F.collect_set(F.struct("start", "end"))
         covered = F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1))
         hits = (

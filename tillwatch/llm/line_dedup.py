@@ -93,7 +93,7 @@ def _later_copies(docs: DataFrame, size: RunSize) -> DataFrame:
             ["depth", "interval_name"],
             {"source": F.min(F.struct(*fields))},
         )
-        .select(*fields, "depth", *(F.col("source")[name].alias(f"other_{name}") for name in fields))
+        .select(*fields, "depth", *(F.expr(f"source.{name} AS other_{name}") for name in fields))
         .where("sequence != other_sequence OR position != other_position")
     )
     # A copy that only continues the one before it, from the same source, starts no run of its own.

@@ -56,7 +56,7 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the documents into 24 shards, and list what lies where and where a 25th would put it."""
+    """Write the documents into 24 shards; list where each lies, and where it would among 25."""
     docs = read_table(spark, data_dir, "documents")
     return write_shards(docs, output or scratch_path(spark, "shards"), N_SHARDS).select(
         "doc_id",

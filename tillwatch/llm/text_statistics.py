@@ -32,7 +32,7 @@ def _covered_words(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
+            return entry["hash"].isin([F.get(ordered, at + side)["hash"] for side in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

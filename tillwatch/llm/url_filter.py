@@ -61,8 +61,8 @@ def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
     def cut(labels: Column) -> Column:
         def expression(count: Column, length: Column) -> Column:
             fits = (count <= F.size(labels)) & (length <= F.length("path"))
-            suffix = F.array_join(F.slice(labels, -count, count), ".")
-            return F.when(fits, F.struct(suffix.alias("host"), F.left("path", length).alias("path")))
+            suffix = F.array_join(F.slice(labels, -count, count), ".").alias("host")
+            return F.when(fits, F.struct(suffix, F.left("path", length).alias("path")))
 
         return F.array_compact(F.zip_with(counts, lengths, expression))
 
