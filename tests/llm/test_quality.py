@@ -86,6 +86,14 @@ def test_learned_rules_drop_junk_and_leave_other_rows_as_they_are(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_a_rule_against_stuttering_spares_long_prose(spark):
+    rows = [(n, prose(n, 30)) for n in range(60)]
+    rows += [(n, " ".join(sorted(prose(n, 10).split() * 3))) for n in range(60, 90)]
+    docs = documents(spark, [*rows, (90, prose(90, 20_000))])
+    kept = QualityRules.fit(docs, labels(spark, [(n, int(n < 60)) for n in range(85)])).keep(docs)
+    assert bag(kept, "doc_id") == bag((n,) for n in [*range(60), 90])
+
+
 def test_nothing_is_learned_from_empty_tables_or_one_class(spark):
     docs, empty = documents(spark, [(n, prose(n, 20 + n)) for n in range(9)]), documents(spark, [])
     all_bad = labels(spark, [(n, 0) for n in range(9)])

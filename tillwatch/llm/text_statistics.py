@@ -102,13 +102,15 @@ def statistics(counts: Column) -> dict[str, Column]:
     def ratio(part: str, whole: str) -> Column:
         return counts[part] / F.greatest(counts[whole], F.lit(1))
 
+    # Herdan's measure. The plain share of distinct words falls as even the best text grows longer.
+    richness = F.try_divide(F.log(counts["n_distinct_words"]), F.log(counts["n_words"]))
     return {
         "n_words": counts["n_words"].cast("double"),
         "mean_word_length": ratio("word_chars", "n_words"),
         "symbols_per_word": ratio("n_symbols", "n_words"),
         "duplicate_line_share": ratio("n_dup_lines", "n_lines"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        "vocabulary_richness": F.coalesce(richness, F.lit(1.0)),
         "words_per_line": ratio("n_words", "n_lines"),
         "capital_share": ratio("n_capitals", "word_chars"),
         "digit_share": ratio("n_digits", "word_chars"),
