@@ -102,9 +102,9 @@ def test_nothing_is_learned_from_empty_tables_or_one_class(spark):
     assert bag(QualityRules().judge(empty)) == []
 
 
-def test_rules_learned_from_the_sample_hold_on_unseen_labels(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
-    docs, marks = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+def test_rules_learned_from_the_sample_hold_on_unseen_labels(spark, larger_sample_dir):
+    docs = queries.read_table(spark, larger_sample_dir, "documents")
+    marks = queries.read_table(spark, larger_sample_dir, "labels")
     rules = QualityRules.fit(docs, marks.where("doc_id % 2 = 0"))
     judged = rules.judge(docs.join(marks.where("doc_id % 2 = 1"), "doc_id"))
     outcomes = Counter(bag(judged.where("NOT base_failed"), "quality", "kept"))

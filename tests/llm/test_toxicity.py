@@ -90,10 +90,9 @@ def test_the_training_sample_is_bounded_and_repeatable(spark):
     assert 15 < in_proportion.where("label = 1").count() < 40
 
 
-def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
-    scored = queries.toxicity_scores(spark, folder)
-    rows, truth = scored.collect(), dict(stored(folder, "labels", "doc_id", "toxic"))
+def test_the_query_is_accurate_on_held_out_documents(spark, larger_sample_dir):
+    scored = queries.toxicity_scores(spark, larger_sample_dir)
+    rows, truth = scored.collect(), dict(stored(larger_sample_dir, "labels", "doc_id", "toxic"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in truth]
     toxic, scores, predicted = np.array([(truth[r.doc_id], r.score, r.predicted) for r in tested]).T
