@@ -33,6 +33,18 @@ def test_loads_add_up_the_same_when_they_are_folded(spark, tmp_path):
     assert tuples(store.read("counts", matching=wanted)) == [(None, 2)]
 
 
+def test_a_writer_removes_only_its_own_folded_loads(spark, tmp_path):
+    Store(spark, str(tmp_path), TABLES, fold=2).commit("earlier run", counts(spark, ("a", 1)))
+    store = Store(spark, str(tmp_path), TABLES, fold=2)
+    for number in range(1, 4):
+        store.commit(f"load {number}", counts(spark, ("a", 1)))
+    assert sorted(path.name[-1] for path in tmp_path.glob("log/*")) == ["0", "1", "2", "3"]
+    for number in range(4, 6):
+        store.commit(f"load {number}", counts(spark, ("a", 1)))
+    assert sorted(path.name[-1] for path in tmp_path.glob("log/*")) == ["0", "3", "4", "5"]
+    assert store.read("log").count() == 6
+
+
 def test_a_small_merge_reads_a_small_part_of_a_large_store(spark, tmp_path):
     summary = UserSummaryStore(spark, str(tmp_path))
     payments = spark.range(1_000_000).selectExpr(

@@ -48,6 +48,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a file or folder that was just written its final name, which must still be free."""
     system, target = _locate(spark, path)
@@ -138,7 +144,7 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _step_folder.reset(outer)
-        system.delete(location, True)
+        remove(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

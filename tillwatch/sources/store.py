@@ -8,6 +8,7 @@ A store has one writer at a time.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tillwatch.operators.ranking import first_per_key
 from tillwatch.operators.skew import hot_keys, is_hot, null_safe_join
 from tillwatch.schema import ddl
 from tillwatch.session import run_together
-from tillwatch.sources.folders import create_json, list_names, read_json
+from tillwatch.sources.folders import create_json, list_names, read_json, remove
 
 # A lookup of up to this many keys names them to Parquet. More would touch most pages anyway.
 MAX_LISTED_KEYS = 2_000
@@ -74,6 +75,8 @@ class Store:
 
     Every `fold`-th load takes in the loads since the last such one, and so on upwards. Both the
     folders to read and the times a row is rewritten thus grow with the logarithm of the loads.
+    A writer removes those of its own loads that it has folded, one fold later so that readers
+    can finish. It leaves the loads of earlier runs alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Table], fold: int = 16):
@@ -84,6 +87,7 @@ class Store:
             unquote(name.removesuffix(_MARKER_SUFFIX).partition("-")[2]) for name in markers
         ]
         self._state = {"parts": [], "schemas": {}, "notes": {}}
+        self._first_own, self._superseded = len(self.loads), []
         if markers:
             self._state = read_json(spark, f"{root}/_loads/{markers[-1]}")
 
@@ -129,6 +133,10 @@ class Store:
         create_json(self.spark, f"{self.root}/_loads/{marker}", state)
         self._state = state
         self.loads.append(load)
+        if folded:
+            for table, part in product(self._tables, self._superseded):
+                remove(self.spark, f"{self.root}/{table}/load_no={part}")
+            self._superseded = [part for part in folded if part >= self._first_own]
 
     def _scan(self, table: str, parts: Sequence[int] | None = None) -> DataFrame:
         if not self.loads:
