@@ -81,11 +81,15 @@ def _finer_buckets(texts: DataFrame, minhash: MinHash) -> DataFrame:
     versions = texts.withColumn("version", F.xxhash64("text"))
     sets = materialize(map_bytes(versions, [utf8()], step, "size long, shingles array<long>"))
     held = sets.withColumn("bucket", F.explode("shingles")).drop("shingles")
-    spread = {"holders": F.count("*"), "low": F.min("group"), "high": F.max("group")}
+    shared = materialize(
+        held.groupBy("bucket")
+        .agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("is_shared"))
+        .where("is_shared")
+    )
+    hot = heaviest_keys(shared, ["bucket"], F.col("holders"))
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "bucket")
     return (
-        with_group_values(held, ["bucket"], spread)
-        .where("low < high")
+        lookup_join(held, shared, ["bucket"], hot=hot)
         .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
         .where(100 * F.col("reach") >= minhash.percent * F.col("size"))
         .select(*_MEMBER, "group")
@@ -163,8 +167,10 @@ def _groups(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame
     texts = materialize(docs.select("doc_id", "text").join(involved, "doc_id", "semi").distinct())
     copies = sets.where("doc_id != original").select("original", "doc_id")
     groups = connected_components(_confirm(spokes, texts, minhash).union(copies))
-    rest = _finer_buckets(texts.join(_unsettled(spokes, groups), "doc_id"), minhash)
-    return _completed(groups, rest, texts, minhash)
+    rest = materialize(texts.join(_unsettled(spokes, groups), "doc_id"))
+    if rest.isEmpty():
+        return groups
+    return _completed(groups, _finer_buckets(rest, minhash), rest.drop("group"), minhash)
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -199,8 +205,11 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps. Of rows equal in id and text, one stays."""
     gone, copy = spare_name(docs, "gone"), spare_name(docs, "copy")
-    dropped = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id").toDF(gone)
-    kept = docs.join(id_list(dropped), F.col("doc_id") == F.col(gone), "left_anti")
+    groups = materialize(near_duplicate_groups(docs, minhash))
+    dropped = id_list(groups.where("NOT kept").select(F.col("doc_id").alias(gone)))
+    kept = docs.join(dropped, F.col("doc_id") == F.col(gone), "left_anti")
+    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
     # Spark applies this limit before the shuffle too, so a heap of equal rows crowds no task.
     number = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
     return kept.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
