@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.sources.folders import materialize
 
-NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]"
+# In Java, this leaves out the six ASCII white space characters and no others.
+NOT_WHITE_SPACE = r"\S"
 MAX_BROADCAST_IDS = 1_000_000
 
 

@@ -1,5 +1,7 @@
 """Counts and shares that tell prose from junk, as built-in expressions on one text."""
 
+from string import ascii_uppercase, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,11 @@ COUNTS = (
     "n_digits",
     "n_sentence_ends",
 )
-# The counts of single characters, by the characters that they count.
+# The characters behind each count. Java matches a listed set much faster than one with ranges.
 _CHARACTER_COUNTS = {
     "n_symbols": "#*$%&|<>",
-    "n_capitals": "A-Z",
-    "n_digits": "0-9",
+    "n_capitals": ascii_uppercase,
+    "n_digits": digits,
     "n_sentence_ends": ".!?",
 }
 
@@ -61,7 +63,7 @@ def _repeat_words(hashes: Column) -> Column:
 
 
 def _counts(parts: Column) -> Column:
-    words, lines, marks = parts["words"], parts["lines"], parts["marks"]
+    words, lines = parts["words"], parts["lines"]
 
     def from_hashes(hashes: Column) -> Column:
         counts = {
@@ -73,7 +75,7 @@ def _counts(parts: Column) -> Column:
             "n_distinct_words": F.size(F.array_distinct(hashes)),
         }
         for name, characters in _CHARACTER_COUNTS.items():
-            counts[name] = F.length(F.regexp_replace(marks, f"[^{characters}]+", ""))
+            counts[name] = F.regexp_count(parts["text"], F.lit(f"[{characters}]"))
         return F.struct(*(counts[name].cast("long").alias(name) for name in COUNTS))
 
     return bind(F.transform(words, lambda word: F.xxhash64(word)), from_hashes)
@@ -90,7 +92,7 @@ def with_counts(docs: DataFrame, name: str) -> DataFrame:
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(f"{NOT_WHITE_SPACE}+"), 0).alias("words"),
         F.filter(F.split(text, "\n"), has_word).alias("lines"),
-        F.regexp_replace(text, f"[^{''.join(_CHARACTER_COUNTS.values())}]+", "").alias("marks"),
+        text.alias("text"),
     )
     # Spark copies a projected expression into every filter on it, but never a generator.
     return docs.withColumn(name, F.explode(F.transform(F.array(parts), _counts)))
