@@ -19,7 +19,7 @@ from tillwatch.llm.quality import QualityRules
 from tillwatch.llm.queries import BPE_FILE, read_table, tokenizer_path
 from tillwatch.llm.transducers import Vocabulary
 from tillwatch.session import build_session
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import remove, scratch_path, scratch_step
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,10 +64,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each reads the one before from the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, materialize(docs) if number else docs, sf_dir)
+    """Apply all stages to `documents`, writing each result to the shared folder for the next.
+
+    A stage's working tables and its input are freed as soon as its result is written.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        spent, folder = folder, scratch_path(spark, name)
+        with scratch_step(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
+        if spent:
+            remove(spark, spent)
     return docs
 
 
