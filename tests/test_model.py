@@ -138,16 +138,38 @@ def test_null_and_the_text_nan_are_ranked_as_one_feature(spark):
     assert ranked.importance.sum() == pytest.approx(1)
 
 
-def test_all_groves_grow_on_one_bounded_sample_and_score_without_a_shuffle(spark, capsys):
+@pytest.fixture
+def groves(monkeypatch):
+    """The MLlib models behind the forests that a test trains."""
+    seen, join = [], FraudForest.from_groves
+
+    def recording(spark, encoding, models):
+        seen.extend(models)
+        return join(spark, encoding, models)
+
+    monkeypatch.setattr(FraudForest, "from_groves", recording)
+    return seen
+
+
+def test_all_groves_grow_on_one_bounded_sample(spark, groves):
     rows = clean_table(spark, *[{"fraud_label": int(n == 0), FAILED: n} for n in range(5)] * 100)
     forest = FraudForest.fit(rows, replace(TINY, trees=70, max_training_rows=100))
-    assert [grove.getNumTrees for grove in forest.groves] == [35, 35]
-    for grove in forest.groves:
+    assert forest.trees == 70 and [grove.getNumTrees for grove in groves] == [35, 35]
+    for grove in groves:
         seen = grove.summary.predictions.groupBy("label", "weight").count()
         assert tuples(seen) == [(0, 0.625, 80), (1, 2.5, 20)]
         assert (grove.getMinInstancesPerNode(), grove.getMinWeightFractionPerNode()) == (5, 0)
-    forest.score(rows).explain()
+
+
+def test_scores_are_those_of_mllib_and_need_no_shuffle(spark, hostile_dir, groves, capsys):
+    labelled = features.model_features(read_history(spark, hostile_dir))
+    forest = FraudForest.fit(labelled, ForestSettings(trees=66, max_depth=12))
+    scored = forest.score(read_updates(spark, hostile_dir))
+    scored.explain()
     assert "Exchange" not in capsys.readouterr().out
+    for row in forest.encoding.with_vector(scored).take(300):
+        votes = sum(grove.predictRaw(row.features)[1] for grove in groves)
+        assert row.fraud_probability == pytest.approx(votes / 66, abs=1e-9)
 
 
 def test_training_tasks_follow_the_cores_and_the_width_of_the_rows():
