@@ -14,7 +14,7 @@ from tillwatch.operators.components import connected_components
 from tillwatch.operators.graph import PaymentGraph
 from tillwatch.operators.graph_store import GraphStore, GraphStoreWithFigures
 from tillwatch.operators.proximity import fraud_proximity
-from tillwatch.operators.similarity import StoredIndex
+from tillwatch.operators.similarity import look_up
 from tillwatch.plans import graph as plans
 from tillwatch.plans.common_sql import WITH_GRAPH
 from tillwatch.session import temporary_settings
@@ -64,7 +64,7 @@ def test_a_stopped_import_is_finished_and_a_finished_one_is_left_alone(spark, tm
     assert not GraphStore(spark, str(tmp_path)).has_transactions()
 
     assert plans.run_import(first, GraphStore(spark, str(tmp_path)))
-    assert StoredIndex(spark, str(tmp_path / plans.INDEX_FOLDER)).open().entries.count() == 2
+    assert GraphStore(spark, str(tmp_path)).index().open().entries.count() == 2
     before = stored_files(tmp_path)
     store = GraphStore(spark, str(tmp_path))
     assert not plans.run_import(clean_table(spark, {"transaction_id": "t03"}), store)
@@ -89,6 +89,16 @@ def test_merges_keep_old_edges_and_take_the_label_of_the_newest_row(spark, tmp_p
     assert tuples(store.transaction_status(), "status", "degree") == [("updated", 8)]
 
 
+def test_a_merged_payment_can_be_found_through_the_index_of_the_import(spark, tmp_path):
+    def payment(name: str, age: float) -> dict:
+        return {"transaction_id": name, "card_age": age}
+
+    store = GraphStore(spark, str(tmp_path))
+    plans.run_import(clean_table(spark, payment("young", 1.0), payment("old", 9.0)), store)
+    store.merge("later", clean_table(spark, payment("older", 20.0)))
+    assert tuples(look_up(plans.open_index(store), "old", k=2), "neighbour_id") == [("older",)]
+
+
 def test_components_join_long_chains_and_stars_across_batches(spark):
     chain = spark.range(3000).where("id != 1999").selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(5000, 8000).selectExpr("9000L AS a", "id AS b")

@@ -11,8 +11,7 @@ from tests.support import clean_rows, clean_table, raw_rows, tuples
 from tillwatch.operators.forest import ForestSettings, FraudForest
 from tillwatch.operators.graph_store import GraphStoreWithFigures
 from tillwatch.operators.ledger import PaymentLedgerWithUsers
-from tillwatch.operators.similarity import StoredIndex
-from tillwatch.plans.graph import INDEX_FOLDER, run_import
+from tillwatch.plans.graph import run_import
 from tillwatch.schema import ddl
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import TABLE_FIELDS
@@ -115,8 +114,9 @@ def test_graph_figures_follow_a_label_that_changes_back(spark, tmp_path):
 
 def test_each_request_is_answered_once(spark, tmp_path):
     payments = [{"transaction_id": f"t{n}", "card_age": float(n * n)} for n in range(4)]
-    run_import(clean_table(spark, *payments), GraphStoreWithFigures(spark, str(tmp_path / "graph")))
-    index = StoredIndex(spark, str(tmp_path / "graph" / INDEX_FOLDER))
+    graph = GraphStoreWithFigures(spark, str(tmp_path / "graph"))
+    run_import(clean_table(spark, *payments), graph)
+    index = graph.index()
     asked = {"requested_at": datetime(2024, 1, 1, tzinfo=UTC), "k": 3}
     Inbox(spark, tmp_path, "similarity_requests").run_with_a_crash(
         lambda requests: services.SimilarityService(spark, str(tmp_path), index).start(requests),

@@ -14,7 +14,7 @@ from tillwatch.operators.graph import PROPERTIES, TRANSACTION, PaymentGraph, tra
 from tillwatch.operators.graph_lookup import linked_lookalikes
 from tillwatch.operators.graph_store import GraphStore
 from tillwatch.operators.neighbours import CellIndex
-from tillwatch.operators.similarity import StoredIndex, search_candidates
+from tillwatch.operators.similarity import search_candidates
 from tillwatch.session import run_together
 from tillwatch.sources.csv_tables import write_csv
 from tillwatch.sources.folders import materialize, scratch_path, use_all_cores
@@ -23,9 +23,8 @@ from tillwatch.sources.tables import read_history, read_requests, read_updates
 
 log = logging.getLogger(__name__)
 
-# The folders that an import writes beside the graph's tables.
+# The folder that an import writes its export to, beside the graph's tables.
 EXPORT_FOLDER = "transaction_vectors"
-INDEX_FOLDER = "cosine_index"
 
 
 def export_vectors(payments: DataFrame, scaling: Scaling, folder: str) -> DataFrame:
@@ -45,8 +44,7 @@ def run_import(payments: DataFrame, store: GraphStore) -> bool:
     loaded = not store.has_transactions() and store.load_once(materialize(exported), scaling)
     graph = store.graph()
     if store.has_transactions():
-        index = StoredIndex(spark, f"{root}/{INDEX_FOLDER}")
-        steps = [partial(index.ensure, graph.transactions, store.scaling())]
+        steps = [partial(store.index().ensure, graph.transactions, store.scaling())]
         run_together(spark, [*steps, partial(_log_examples, graph)] if loaded else steps)
     log.info("graph load into %s: %s", root, "done" if loaded else "skipped")
     return loaded
@@ -54,7 +52,7 @@ def run_import(payments: DataFrame, store: GraphStore) -> bool:
 
 def open_index(store: GraphStore) -> CellIndex:
     """The cosine index that `run_import` built for a store. A graph without payments needs none."""
-    index = StoredIndex(store.store.spark, f"{store.store.root}/{INDEX_FOLDER}")
+    index = store.index()
     log.info("cosine index of %s: %s", store.store.root, "ready" if index.exists() else "absent")
     if index.exists():
         return index.open()
@@ -131,7 +129,8 @@ def graph_import_restart(
 def graph_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """An overview of the stored graph: an example's neighbours, sizes and three fraud rankings."""
     store = GraphStore(spark, store_dir or scratch_path(spark, "graph"))
-    return graph_reports.graph_report(store_history(spark, data_dir, store).graph())
+    graph, index = store_history(spark, data_dir, store).graph(), store.index()
+    return graph_reports.graph_report(graph, index.open() if index.exists() else None)
 
 
 def graph_index_lookup(
