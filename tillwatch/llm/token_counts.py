@@ -16,8 +16,11 @@ UNKNOWN_PENALTY = 10.0
 
 _PRE_TOKEN = re.compile(" +[^ ]*")
 _CODE_POINT_BITS = 21
+# Longer prefixes are hardly ever shared, so their scores are computed but not stored.
+_MAX_DEPTH = 64
 # A forward score is one integer: millionths of a nat in the high bits, tokens in the low ones.
 _SCORE_UNIT, _COUNT_BITS = 1e-6, 32
+_COUNT_MASK = (1 << _COUNT_BITS) - 1
 
 
 def read_piece_scores(path: str, from_ranks: bool = False) -> dict[str, float]:
@@ -46,16 +49,14 @@ class PrefixTrie:
     passes `max_nodes` starts afresh, which bounds memory and changes no count.
     """
 
-    def __init__(self, scores: Mapping[str, float], max_nodes: int = 600_000):
+    def __init__(self, scores: Mapping[str, float], max_nodes: int = 1_000_000):
         self._max_nodes = max_nodes
         self._unknown = _cost(min(scores.values(), default=0.0) - UNKNOWN_PENALTY)
         # Every ending of a piece is listed, so that a search backwards knows where to stop.
         spelled = {piece.replace(SPACE_MARK, " "): score for piece, score in scores.items()}
-        self._endings = {piece[at:]: None for piece in spelled for at in range(len(piece))}
+        self._endings = {piece[at:]: 0 for piece in spelled for at in range(len(piece))}
         self._endings.update((piece, _cost(score) + 1) for piece, score in spelled.items())
-        self._clear()
-
-    def _clear(self) -> None:
+        self._longest = max(map(len, spelled), default=1)
         self._children: dict[int, int] = {}
         self._forward = [0]
         self._terminal_counts: dict[str, int] = {}
@@ -64,36 +65,40 @@ class PrefixTrie:
         """The number of prefixes that have a score."""
         return len(self._children)
 
-    def _extend(self, word: str, path: list[int]) -> int:
-        """The forward score of the next prefix of `word`, given those of all shorter ones."""
-        end, best, endings = len(path), math.inf, self._endings
-        if endings.get(word[end - 1]) is None:
-            best = path[-1] + self._unknown + len(word[end - 1].encode())
-        for start in range(end - 1, -1, -1):
-            ending = word[start:end]
-            if ending not in endings:
+    def _extend(self, word: str, end: int, path: Sequence[int]) -> int:
+        """The forward score of `word[:end]`, given a `path` of those of the prefixes before it."""
+        cost_of = self._endings.get
+        best = path[-1] + (cost_of(word[end - 1]) or self._unknown + len(word[end - 1].encode()))
+        for length in range(2, end + 1):
+            cost = cost_of(word[end - length : end])
+            if cost is None:
                 break
-            cost = endings[ending]
-            if cost is not None and path[start] + cost < best:
-                best = path[start] + cost
+            if cost and path[-length] + cost < best:
+                best = path[-length] + cost
         return best
 
-    def _insert(self, word: str) -> None:
-        node, path, forward = 0, [0], self._forward
-        for character in word:
-            node = self._children.setdefault(node << _CODE_POINT_BITS | ord(character), len(forward))
+    def _insert(self, word: str) -> int:
+        """Add a pre-token's new prefixes to the trie, and return its count."""
+        node, path, children, forward = 0, [0], self._children, self._forward
+        if len(children) > self._max_nodes:
+            children.clear()
+            self._terminal_counts.clear()
+            del forward[1:]
+        for character in word[:_MAX_DEPTH]:
+            node = children.setdefault(node << _CODE_POINT_BITS | ord(character), len(forward))
             if node == len(forward):
-                forward.append(self._extend(word, path))
+                forward.append(self._extend(word, len(path), path))
             path.append(forward[node])
-        self._terminal_counts[word] = path[-1] % (1 << _COUNT_BITS)
+        if len(word) <= _MAX_DEPTH:
+            self._terminal_counts[word] = path[-1] & _COUNT_MASK
+        for end in range(_MAX_DEPTH + 1, len(word) + 1):
+            path = [*path[-self._longest :], self._extend(word, end, path)]
+        return path[-1] & _COUNT_MASK
 
     def count(self, words: Sequence[str]) -> int:
         """The number of tokens in the likeliest cuts of some pre-tokens."""
-        if len(self) > self._max_nodes:
-            self._clear()
-        for word in set(words).difference(self._terminal_counts):
-            self._insert(word)
-        return sum(map(self._terminal_counts.__getitem__, words))
+        stored = self._terminal_counts.get
+        return sum([stored(word) or self._insert(word) for word in words])
 
 
 def pre_tokens(text: str) -> list[str]:
