@@ -80,14 +80,28 @@ def test_links_that_pass_by_the_hub_are_all_found(spark, monkeypatch):
     assert bag(found) == all_pairs_groups(rows, minhash)
 
 
-def test_hot_groups_and_shared_boilerplate_cost_few_comparisons(spark, monkeypatch):
-    compared, confirm = [], near_dedup._confirm
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each pass compares on their full sets."""
+    counts, confirm = [], near_dedup._confirm
 
     def counting(pairs, *arguments):
-        compared.append(pairs.select("hub", "doc_id").distinct().count())
+        counts.append(pairs.select("hub", "doc_id").distinct().count())
         return confirm(pairs, *arguments)
 
     monkeypatch.setattr(near_dedup, "_confirm", counting)
+    return counts
+
+
+def test_variants_that_just_miss_each_other_cost_few_comparisons(spark, compared):
+    draw, minhash = random.Random(3), MinHash(shingle=3, percent=85)
+    rows = [(key, mutated(prose("lost original", 150), 3, draw)) for key in range(1000)]
+    found = near_duplicate_groups(documents(spark, rows), minhash)
+    assert bag(found) == all_pairs_groups(rows, minhash)
+    assert sum(compared) < 20 * len(rows)
+
+
+def test_hot_groups_and_shared_boilerplate_cost_few_comparisons(spark, compared):
     draw, size = random.Random(2), 1200
     texts = [prose("copy", 50)] * size + [mutated(prose("near", 150), 1, draw) for _ in range(size)]
     texts += [f"{prose('boilerplate', 80)} {prose(number, 20)}" for number in range(size)]

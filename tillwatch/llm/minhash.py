@@ -13,6 +13,17 @@ from tillwatch.llm.words import GOLDEN_GAMMA, WHITE_SPACE, Words, mix
 # Bands are as wide as they can be while a pair at the threshold agrees in this share of them.
 _BAND_HIT_RATE = 0.25
 _MAX_BAND_WIDTH = 32
+PARITY_WORDS = 16
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits.
+    """
+    bits = 64 * PARITY_WORDS
+    flips = np.bincount((shingles % bits).astype(np.int64), minlength=bits)
+    return np.packbits(flips & 1).view(np.int64)
 
 
 @dataclass(frozen=True)

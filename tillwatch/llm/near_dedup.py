@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import map_bytes, utf8
 from tillwatch.llm.columns import draw, id_list, spare_name
-from tillwatch.llm.minhash import MinHash
+from tillwatch.llm.minhash import PARITY_WORDS, MinHash, parities
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.skew import heaviest_keys, hot_keys, lookup_join, with_group_values
 from tillwatch.sources.folders import materialize
@@ -25,7 +25,7 @@ from tillwatch.sources.folders import materialize
 _HUB_GROWTH = 16
 # A hub meets the members of its bucket in parts of about this size.
 _STAR_PART = 512
-_MEMBER = ["bucket", "doc_id", "size", "reach"]
+_MEMBER = ["bucket", "doc_id", "size", "reach", "parities"]
 
 
 def _could_link(overlap: Column, size: Column, other_size: Column, minhash: MinHash) -> Column:
@@ -33,6 +33,10 @@ def _could_link(overlap: Column, size: Column, other_size: Column, minhash: MinH
     return 100 * overlap >= minhash.percent * (size + other_size - overlap)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_smallest_id(rows: DataFrame, key: str, name: str) -> DataFrame:
     return with_group_values(rows, [key], {name: F.min("doc_id")})
 
@@ -44,10 +48,9 @@ def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The links `a`-`b` among candidate pairs of a `hub` and a `doc_id`."""
-    pairs = pairs.select("hub", "doc_id").distinct()
     # A hub's text is sent once to each part of its star, so no task gets a large star whole.
-    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(_shuffle_partitions(pairs)))
+    pairs = pairs.select("hub", "doc_id").distinct().withColumn("part", part)
     hubs = pairs.select("hub", "part").distinct().join(texts.toDF("hub", "hub_text"), "hub")
     compared = map_bytes(
         pairs.join(texts, "doc_id").join(hubs, ["hub", "part"]),
@@ -67,30 +70,35 @@ def _unsettled(spokes: DataFrame, groups: DataFrame) -> DataFrame:
     return mixed.where("low < high").select("doc_id", "group").distinct()
 
 
-def _finer_buckets(texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _with_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    def step(batch: list[bytes]) -> list[list]:
+        sets = minhash.shingle_sets(batch)
+        signed = [hashes.view(np.int64) for hashes in sets]
+        return [list(map(len, sets)), signed, list(map(parities, sets))]
+
+    schema = "size long, shingles array<long>, parities array<long>"
+    return map_bytes(texts.withColumn("version", F.xxhash64("text")), [utf8()], step, schema, [])
+
+
+def _finer_buckets(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Make a `bucket` of each shingle that could be the rarest that two linked texts share.
 
     If it is, they share only it and commoner ones: at most the member's `reach`. That rules out
     texts that have just boilerplate or a distant original in common, without forming their pairs.
     """
-
-    def step(batch: list[bytes]) -> tuple[list[int], list[np.ndarray]]:
-        sets = minhash.shingle_sets(batch)
-        return [len(hashes) for hashes in sets], [hashes.view(np.int64) for hashes in sets]
-
-    versions = texts.withColumn("version", F.xxhash64("text"))
-    sets = materialize(map_bytes(versions, [utf8()], step, "size long, shingles array<long>"))
-    held = sets.withColumn("bucket", F.explode("shingles")).drop("shingles")
+    text = ["doc_id", "version"]
+    held = materialize(sets.select(*text, "group", F.explode("shingles").alias("bucket")))
     shared = materialize(
         held.groupBy("bucket")
         .agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("is_shared"))
         .where("is_shared")
     )
     hot = heaviest_keys(shared, ["bucket"], F.col("holders"))
-    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "bucket")
+    commonest_first = Window.partitionBy(*text).orderBy(F.desc("holders"), "bucket")
     return (
-        lookup_join(held, shared, ["bucket"], hot=hot)
+        lookup_join(held.drop("group"), shared, ["bucket"], hot=hot)
         .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+        .join(sets, text)
         .where(100 * F.col("reach") >= minhash.percent * F.col("size"))
         .select(*_MEMBER, "group")
     )
@@ -122,21 +130,29 @@ def _open_members(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _further_stars(members: DataFrame, is_hub: Column, minhash: MinHash) -> DataFrame:
     """Pairs of each new hub with the members of its bucket that could link it to another group."""
-    parts = F.ceil(F.col("n_members") / _STAR_PART)
+    parts, words = F.ceil(F.col("n_members") / _STAR_PART), range(PARITY_WORDS)
+    # Plain columns, so that the tests below take only nanoseconds per pair.
+    fields = {name: F.col(name) for name in ("doc_id", "group", "size", "reach")}
+    fields |= {f"bits_{at}": F.col("parities")[at] for at in words} | {"is_hub": is_hub}
     hubs = members.where(is_hub).select(
         "bucket",
-        F.struct("doc_id", "group", "size", "reach").alias("centre"),
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        *(value.alias(f"hub_{name}") for name, value in fields.items()),
+    )
+    spokes = members.select(
+        "bucket",
+        F.pmod(F.xxhash64("doc_id"), parts).alias("part"),
+        *(value.alias(name) for name, value in fields.items()),
     )
-    centre = F.col("centre")
-    overlap = F.least("reach", centre["reach"])
+    size, hub_size, percent = F.col("size"), F.col("hub_size"), minhash.percent
+    differing = F.expr(" + ".join(f"bit_count(bits_{at} ^ hub_bits_{at})" for at in words))
     return (
-        members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
+        spokes.repartition(_shuffle_partitions(members), "bucket", "part")
         .join(hubs, ["bucket", "part"])
-        .where(F.col("group") != centre["group"])
-        .where(~is_hub | (F.col("doc_id") > centre["doc_id"]))
-        .where(_could_link(overlap, F.col("size"), centre["size"], minhash))
-        .select(centre["doc_id"].alias("hub"), "doc_id")
+        .where("group != hub_group AND (NOT is_hub OR doc_id > hub_doc_id)")
+        .where(_could_link(F.least("reach", "hub_reach"), size, hub_size, minhash))
+        .where(differing * (100 + percent) <= (size + hub_size) * (100 - percent))
+        .selectExpr("hub_doc_id AS hub", "doc_id")
     )
 
 
@@ -160,17 +176,19 @@ def _completed(
 
 def _groups(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """The `component` of every `node`, an id, that is linked with another."""
-    sets = materialize(_with_smallest_id(sketches, "digest", "original").drop("digest"))
-    members = sets.where("doc_id = original").select(F.explode("buckets").alias("bucket"), "doc_id")
+    buckets = F.explode_outer(F.when(F.col("doc_id") == F.col("original"), F.col("buckets")))
+    merged = _with_smallest_id(sketches, "digest", "original")
+    placed = materialize(merged.select("doc_id", "original", buckets.alias("bucket")))
+    members = placed.where("bucket IS NOT NULL").select("bucket", "doc_id")
     spokes = materialize(_with_smallest_id(members, "bucket", "hub").where("doc_id != hub"))
     involved = id_list(spokes.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")))
     texts = materialize(docs.select("doc_id", "text").join(involved, "doc_id", "semi").distinct())
-    copies = sets.where("doc_id != original").select("original", "doc_id")
+    copies = placed.where("bucket IS NULL").select("original", "doc_id")
     groups = connected_components(_confirm(spokes, texts, minhash).union(copies))
-    rest = materialize(texts.join(_unsettled(spokes, groups), "doc_id"))
+    rest = materialize(_with_sets(texts.join(_unsettled(spokes, groups), "doc_id"), minhash))
     if rest.isEmpty():
         return groups
-    return _completed(groups, _finer_buckets(rest, minhash), rest.drop("group"), minhash)
+    return _completed(groups, _finer_buckets(rest, minhash), rest.select(texts.columns), minhash)
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
