@@ -1,12 +1,12 @@
 """A suffix array over many sequences by prefix doubling, in DataFrame operations only.
 
 A suffix's `rank` is an array of names, and sorting by it gives the suffix array. It starts with the
-suffix's first symbol. Each round sorts the pairs of a suffix's name and the rank `reach` symbols
+suffix's first symbol. Each pass sorts the pairs of a suffix's name and the rank `reach` symbols
 further on, appends the pair's place in that order, and doubles the reach. So the first `k` names
 after the symbol stand for the first 2^k symbols, which also tells how far two suffixes agree.
 
-A suffix leaves the rounds as soon as its place is settled (Dementiev et al., 2008), so the late
-rounds are small.
+A suffix is left out as soon as its place is settled (Dementiev et al., 2008), so the late
+passes are small.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,8 @@ from tillwatch.operators.skew import heaviest_keys, lookup_join
 from tillwatch.sources.folders import materialize
 
 SYMBOL_WIDTH = 2
+# A pair of suffixes takes under 400 bytes, so this many make a broadcast of 10 MB at most.
+MAX_BROADCAST_PAIRS = 25_000
 
 
 def _stretch_order() -> Window:
@@ -41,7 +43,7 @@ def _suffixes(symbols: DataFrame) -> DataFrame:
 
 
 def _paired(suffixes: DataFrame, reach: int) -> DataFrame:
-    """Give each suffix that the next round must sort its `pair`, and mark their stretches."""
+    """Give each suffix that the next pass must sort its `pair`, and mark their stretches."""
     name = F.col("rank") if reach == 1 else F.slice("rank", -1, 1)
     is_open = F.col("is_tied") & (F.col("length") > reach)
     whole = _stretch_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -122,7 +124,7 @@ def with_common_prefix(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
         measured = materialize(_with_agreement(pending))
         finished.append(measured.where("is_final"))
         pending = measured.where("NOT is_final")
-        if pending.isEmpty():
+        if not (count := pending.count()):
             return union_all(finished).drop("is_final")
         for side in ("", "other_"):
             spot = F.struct(
@@ -130,4 +132,6 @@ def with_common_prefix(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
                 (F.col(f"{side}position") + F.col("lcp")).alias("position"),
             )
             there = ranks.toDF("spot", f"{side}rank", f"{side}length")
-            pending = pending.withColumn("spot", spot).join(there, "spot").drop("spot")
+            asking = pending.withColumn("spot", spot)
+            asking = F.broadcast(asking) if count <= MAX_BROADCAST_PAIRS else asking
+            pending = asking.join(there, "spot").drop("spot")
