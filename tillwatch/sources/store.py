@@ -26,6 +26,8 @@ MAX_LISTED_KEYS = 2_000
 
 _MARKER_SUFFIX = ".json"
 _LOCATOR = "_locator"
+# A lookup reads a whole page for each key, so pages are a fifth of their usual size.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 4_000}
 
 
 @dataclass(frozen=True)
@@ -170,4 +172,5 @@ class Store:
             ranged = rows.withColumns(added).repartitionByRange(*order, "_origin")
             rows = ranged.sortWithinPartitions(*order).drop("_origin")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = writer.options(**_SMALL_PAGES) if layout.lookup else writer
         writer.partitionBy(*layout.partition_by).parquet(f"{self.root}/{table}/load_no={number}")
