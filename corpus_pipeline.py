@@ -1,7 +1,8 @@
 """From raw documents to token ids, without junk, repeats, near copies or benchmark leaks.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns of `documents`. Empty input gives empty output.
+tables. All but the last return the columns that they were given, whatever those are called and
+whatever nulls they hold. Texts of any length are processed whole. Empty input gives empty output.
 """
 
 import argparse
@@ -23,12 +24,19 @@ from tillwatch.sources.folders import remove, scratch_path, scratch_step
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules or those learned from `labels` reject, null and empty texts too."""
+    """Drop what the fixed rules or those learned from `labels` reject, null and empty texts too.
+
+    Each row is judged by its text alone, so repeated rows and null ids stay or go with it.
+    """
     return QualityRules.fit(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of runs of lines, drop documents that lose all, and recount `n_chars`."""
+    """Cut later copies of runs of lines, drop documents that lose all, and recount `n_chars`.
+
+    The smaller id keeps a run, and a null id is the smallest. Repeated rows change alike. Null and
+    empty texts stay as they are.
+    """
     kept = dedup_lines(docs)
     if "n_chars" not in docs.columns:
         return kept
@@ -36,17 +44,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the smallest id of each group that is linked by 80% of its five-word shingles.
+
+    Of repeated rows one stays. Rows without an id or without words belong to no group, and stay.
+    """
     return drop_near_duplicates(docs, MinHash(shingle=5, percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have ten consecutive words of a `benchmark` item, or a shorter item."""
+    """Drop documents that have ten consecutive words of a `benchmark` item, or a shorter item.
+
+    Each row is judged by its text alone. Null and empty texts stay, and such items match nothing.
+    """
     return Contamination(docs, read_table(spark, sf_dir, "benchmark")).clean_documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by `n_tokens` and `token_ids`. `round_trips` if they decode to it."""
+    """Replace each text by `n_tokens` and `token_ids`. `round_trips` if they decode to it.
+
+    Every row is encoded, null and empty texts as no tokens. These three columns and `text_sha256`
+    replace any of the same name.
+    """
     vocabulary = Vocabulary.from_file(tokenizer_path(BPE_FILE))
     digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     encoded = bpe.encode(digested, vocabulary, round_trip=True)

@@ -48,6 +48,7 @@ def encode(
 
     No token is added around a text, but the spelling of an added token inside it gives that token.
     Null and empty texts have no tokens. Every row is encoded, whatever its other columns hold.
+    Those pass through unless they have an output's name. No text is cut, and no rows give no rows.
     """
     codec = _Codec(vocabulary)
 

@@ -180,6 +180,8 @@ class Contamination:
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
     Texts without words, null ones too, match nothing. Rows are judged by their own text, so null
     and repeated ids do no harm. An item without an id marks words but is not listed.
+    A repeated item counts once, texts are searched whole, and an empty table has no matches. Other
+    columns play no part, whatever their names.
     """
 
     def __init__(self, docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()):

@@ -177,6 +177,7 @@ def delete_repeated_runs(docs: DataFrame, size: RunSize = RunSize()) -> DataFram
 
     Null and empty texts stay as they are. A null id comes before all others, and texts that share
     an id are ordered by their hash. Rows equal in id and text are one document and change alike.
+    Texts may have any length. Other columns pass through, and no rows give no rows.
     """
     cuts = spare_name(docs, "cuts")
     deleted = F.coalesce(F.col(cuts)["n_lines"], F.lit(0))

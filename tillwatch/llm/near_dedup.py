@@ -200,6 +200,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     A text without words is linked with nothing. Rows that share an id are one document, linked
     wherever one of its texts is. Rows without an id take no part: they are kept, in no component.
+    Texts count whole, null as empty. Other columns are ignored, and no rows give no rows.
     """
     sketches = materialize(
         map_bytes(

@@ -92,7 +92,8 @@ def rotate_perspectives(
     text. Rows without `conv_id` form one dialogue. A turn without a speaker is shown as the unknown
     user, who has no view. A dialogue without participants comes once, with a null `participant`.
 
-    Returns `conv_id`, `participant`, `part`, `text`, `loss_spans` and `n_turns`.
+    Returns `conv_id`, `participant`, `part`, `text`, `loss_spans` and `n_turns`. A null text is an
+    empty turn, other input columns are ignored, and no turns give no rows.
     """
     who, text = F.col(speaker).cast("string"), F.coalesce("text", F.lit(""))
     header, closing = template.header_for_others(who), template.end + template.separator

@@ -65,6 +65,8 @@ class QualityRules:
 
         `base_failed` marks texts of under ten words, null and empty ones too, and those with over a
         fifth of their words in repeats. Each row is judged by its own text, with no shuffle.
+        So repeated rows agree and ids play no part. Input columns with an output's name are
+        replaced, and no rows give no rows.
         """
         name = spare_name(docs, "counts")
         counts = {count: F.col(name)[count] for count in COUNTS}

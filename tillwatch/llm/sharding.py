@@ -55,6 +55,9 @@ def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id")
 
     Each shard is a folder `shard=N` of Parquet files, which hold its rows in key order, nulls
     first. Many tasks write one shard, and they also share the rows of a key that is very common.
+
+    Values are stored as they are, nulls and texts of any length too. Input columns named `shard` or
+    `slot` are replaced, and no rows give no shards.
     """
     origin = spare_name(rows, "origin")
     dealt = rows.withColumn("shard", shard_of(key, n_shards))

@@ -112,6 +112,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
     `scores` maps pieces to log probabilities. A text counts as many tokens as its likeliest cut
     has; of equally likely cuts, the shortest. A character that is no piece counts one token per
     UTF-8 byte. Null and empty texts count 0. Every row is counted, whatever its id.
+    Other columns pass through unless they have an output's name. No rows give no rows.
     """
     trie = PrefixTrie(scores)
 

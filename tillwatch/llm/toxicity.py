@@ -250,7 +250,9 @@ class ToxicityModel:
         """Replace each row's `text` by its `score`, the chance that it is toxic, with no shuffle.
 
         `n_pieces` and each model's mean log likelihood per piece come with it. Only the text
-        counts, so equal texts score alike. A text without words, or a null, scores 0.
+        counts, so equal texts score alike. A text without words, or a null, scores 0. Texts are
+        scored whole. Other columns pass through unless they have an output's name, and no rows give
+        no rows.
         """
         chance = 1 / (1 + F.exp(-(self.slope * _log_ratio() + self.intercept)))
         score = F.when(F.col("n_pieces") > 0, chance).otherwise(0.0)

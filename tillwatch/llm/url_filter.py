@@ -83,7 +83,8 @@ def judge_urls(
     URL that no rule fits, or that is null or has no `://`, gets a null rule and the `default`.
 
     Every row is judged by its own URL, repeats and null ids included. A rule without host or
-    verdict is ignored, and one without a path fits all paths.
+    verdict is ignored, and one without a path fits all paths. Input columns with an output's name
+    are replaced. No pages give no rows, and no rules give every page the `default`.
     """
     rules = materialize(_checked_rules(rules))
     text = F.concat("host", "path")
