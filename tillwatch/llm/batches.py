@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 # Small enough for a step's working arrays to stay near the processor's cache.
 _SLICE_BYTES = 1 << 19
+# A batch is held several times over, outside the heap and in Python, so Spark's 64 MB are too many.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -39,8 +41,11 @@ def map_bytes(
     """Add the columns of `schema` to `rows` and leave out those in `drop`.
 
     `step` gets one list of bytes per binary input, and returns one sequence per new column. Each
-    task has its own copy of `step`, which may keep state between calls.
+    task has its own copy of `step`, which may keep state between calls. Unless the session sets
+    the size of Arrow batches itself, it is given a small one.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
     added = StructType.fromDDL(schema)
     kinds, count = to_arrow_schema(added).types, len(inputs)
     kept = rows.drop(*drop, *added.names).columns
