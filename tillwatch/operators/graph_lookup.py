@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.operators.graph import VERTEX
 from tillwatch.operators.graph_store import GraphStore
 from tillwatch.operators.neighbours import CellIndex
-from tillwatch.operators.similarity import answer_requests
-from tillwatch.operators.skew import lookup_join
+from tillwatch.operators.similarity import SHOWN_PROPERTIES, answer_requests
+from tillwatch.operators.skew import hot_keys, lookup_join
 from tillwatch.sources.folders import materialize
 
 _PAIR = ["transaction_id", "neighbour_id"]
@@ -36,11 +36,19 @@ def shared_labels(pairs: DataFrame, store: GraphStore) -> DataFrame:
 
 
 def linked_lookalikes(store: GraphStore, index: CellIndex, requests: DataFrame) -> DataFrame:
-    """The answers to similarity requests, each with the `shared_labels` of the two payments."""
+    """The answers to similarity requests, each with the `shared_labels` of the two payments.
+
+    The index only finds and scores the neighbours. What is said about them comes from the graph.
+    """
     answers = answer_requests(index, requests)
     asked = requests.select("request_id", "transaction_id")
-    paired = materialize(answers.join(asked, "request_id"))
+    paired = materialize(answers.drop(*SHOWN_PROPERTIES).join(asked, "request_id"))
     labels = materialize(shared_labels(paired.select(_PAIR).distinct(), store))
-    return lookup_join(paired, labels, _PAIR, "left").select(
-        *answers.columns, F.coalesce("shared_labels", F.lit("")).alias("shared_labels")
+    found = paired.selectExpr("neighbour_id AS transaction_id")
+    properties = store.store.read("transactions", matching=found).select(
+        F.col("transaction_id").alias("neighbour_id"), *SHOWN_PROPERTIES
     )
+    labelled = lookup_join(paired, labels, _PAIR, "left").fillna({"shared_labels": ""})
+    hot = hot_keys(paired, ["neighbour_id"])
+    described = lookup_join(labelled, properties, ["neighbour_id"], hot=hot)
+    return described.select(*answers.columns, "shared_labels")
