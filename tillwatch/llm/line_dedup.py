@@ -2,7 +2,8 @@
 
 Every text is a sequence of line ids. The suffixes that start with the same run lie together in the
 suffix array, in one longest-common-prefix interval. The earliest of them is the run's source. Each
-other is a copy, which reaches as far as it goes on agreeing with the source.
+other is a copy, which reaches as far as it goes on agreeing with the source. A run that is too
+short to count by its size still counts as boilerplate if its interval spans many documents.
 """
 
 from dataclasses import dataclass
@@ -15,16 +16,20 @@ from tillwatch.llm.suffix_array import ahead, lcp_interval, suffix_array, with_c
 from tillwatch.operators.skew import heaviest_keys, lookup_join, with_group_values
 from tillwatch.sources.folders import materialize
 
+_FIELDS = ("sequence", "position", "rank", "length")
+
 
 @dataclass(frozen=True)
 class RunSize:
     """A repeated run counts once it has either `lines` lines or `chars` characters.
 
-    The defaults leave short lines alone where they recur by chance, as headings or answers do.
+    One that stands in `documents` distinct documents counts however short it is, as a header or
+    licence line should. Only runs that are both short and rare are taken to recur by chance.
     """
 
     lines: int = 3
     chars: int = 50
+    documents: int = 10
 
     def __post_init__(self):
         if self.lines < 1:
@@ -59,7 +64,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _interval_members(suffixes: DataFrame, size: RunSize) -> DataFrame:
-    """Each suffix with the `depth` and the name of every interval whose shared run counts.
+    """Each suffix with the `depth` and the name of every interval whose shared run counts by size.
 
     A run is skipped if it would also count without its first line and without its last, because
     those two shorter runs cover it.
@@ -79,31 +84,69 @@ def _interval_members(suffixes: DataFrame, size: RunSize) -> DataFrame:
 
     return (
         suffixes.withColumn("intervals", F.array(*map(entry, depths)))
-        .select("sequence", "position", "rank", "length", F.inline("intervals"))
+        .select(*_FIELDS, F.inline("intervals"))
         .where("interval_name IS NOT NULL")
     )
 
 
+def _boilerplate_members(suffixes: DataFrame, size: RunSize) -> DataFrame:
+    """Like `_interval_members`, for the lines that count only because many documents have them.
+
+    Each line of a run is in all documents that the run is in, so depth 1 covers runs of any length.
+    """
+    short = suffixes.where(F.lit(size.lines > 1) & (F.col("chars") < size.chars)).select(
+        *_FIELDS, F.lit(1).alias("depth"), lcp_interval(1).alias("interval_name")
+    )
+    keys = ["interval_name"]
+    widespread = materialize(
+        short.groupBy(*keys)
+        .agg(F.count("*").alias("count"), F.count_distinct("sequence").alias("documents"))
+        .where(F.col("documents") >= size.documents)
+    )
+    hot = heaviest_keys(widespread, keys, F.col("count"))
+    return lookup_join(short, widespread.select(*keys), keys, hot=hot)
+
+
+def _run_starts(copies: DataFrame) -> DataFrame:
+    """The copies that do not just continue the one before them, from the same source.
+
+    A run of nothing but short boilerplate has its number of lines as `lcp`. For others it is null.
+    """
+    diagonal = ["sequence", "other_sequence", "shift"]
+    along = Window.partitionBy(*diagonal).orderBy("position", "depth")
+    reached = F.max(F.col("position") + F.col("depth")).over(
+        along.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    run = Window.partitionBy(*diagonal, "run")
+    short_lines = F.when(F.bool_and("is_short").over(run), F.count("*").over(run).cast("int"))
+    return (
+        copies.withColumn("shift", F.col("position") - F.col("other_position"))
+        .withColumn("is_start", F.coalesce(reached < F.col("position"), F.lit(True)))
+        .withColumn("run", F.count_if("is_start").over(along))
+        .withColumn("lcp", short_lines)
+        .where("is_start")
+        .drop("depth", "is_short", "shift", "is_start", "run")
+    )
+
+
 def _later_copies(docs: DataFrame, size: RunSize) -> DataFrame:
     suffixes = materialize(suffix_array(_repeated_lines(docs)))
-    fields = ["sequence", "position", "rank", "length"]
+    long = _interval_members(suffixes, size).withColumn("is_short", F.lit(False))
+    short = _boilerplate_members(suffixes, size).withColumn("is_short", F.lit(True))
+    source = [F.expr(f"source.{name} AS other_{name}") for name in _FIELDS]
     copies = (
         with_group_values(
-            materialize(_interval_members(suffixes, size)),
+            materialize(long.unionByName(short)),
             ["depth", "interval_name"],
-            {"source": F.min(F.struct(*fields))},
+            {"source": F.min(F.struct(*_FIELDS))},
         )
-        .select(*fields, "depth", *(F.expr(f"source.{name} AS other_{name}") for name in fields))
+        .select(*_FIELDS, "depth", "is_short", *source)
         .where("sequence != other_sequence OR position != other_position")
     )
-    # A copy that only continues the one before it, from the same source, starts no run of its own.
-    shift = F.col("position") - F.col("other_position")
-    along = Window.partitionBy("sequence", "other_sequence", shift).orderBy("position", "depth")
-    reached = F.max(F.col("position") + F.col("depth")).over(
-        along.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    starts = copies.withColumn("reached", reached).where("reached IS NULL OR reached < position")
-    return with_common_prefix(starts.drop("depth", "reached"), suffixes)
+    starts = materialize(_run_starts(copies))
+    # Short boilerplate is not extended, or it would take a rare short line after it along.
+    extended = with_common_prefix(starts.where("lcp IS NULL").drop("lcp"), suffixes)
+    return extended.union(starts.where("lcp IS NOT NULL").select(extended.columns))
 
 
 def repeated_runs(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
@@ -170,10 +213,10 @@ def _with_cuts(docs: DataFrame, size: RunSize, name: str) -> DataFrame:
 def delete_repeated_runs(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
     """Every row, with later copies of runs cut from its `text`, and its `n_deleted_lines`.
 
-    Lines end at line feeds and are compared exactly. A line is deleted if it lies in a run of
-    `size` that also starts earlier: under a smaller `doc_id` or higher up in the same text. The
-    first occurrence of every line therefore stays. Blank lines are not compared; they go only if
-    the lines before and after them both do.
+    Lines end at line feeds and are compared exactly. A line is deleted if it lies in a run that is
+    long or widespread enough for `size` and also starts earlier: under a smaller `doc_id` or higher
+    up in the same text. The first occurrence of every line therefore stays. Blank lines are not
+    compared; they go only if the lines before and after them both do.
 
     Null and empty texts stay as they are. A null id comes before all others, and texts that share
     an id are ordered by their hash. Rows equal in id and text are one document and change alike.
