@@ -261,3 +261,25 @@ def test_poor_centres_are_repaired(spark):
     useless = [[0.0] * 8, [99.0] * 8, [-99.0] * 8]
     found = segments.settle(standardize(clean_table(spark, *rows)), useless, segments=3)
     assert [row[1] for row in tuples(found, "transaction_id", "segment")] == [1, 1, 2, 2, 3, 3]
+
+
+def random_index(spark, size: int, **tree_options) -> tuple[np.ndarray, CellIndex]:
+    vectors = np.random.default_rng(6).normal(size=(size, 8))
+    return unit(vectors), CellIndex.build(as_entries(spark, vectors), **tree_options)
+
+
+def test_a_probe_travels_once_to_a_region_however_many_cells_it_meets(spark, monkeypatch):
+    sent, in_tiles = [], CellIndex._in_tiles
+
+    def counting(index, visits, *others):
+        sent.append(visits.count())
+        return in_tiles(index, visits, *others)
+
+    monkeypatch.setattr(CellIndex, "_in_tiles", counting)
+    # With one core, the 256 cells form four regions.
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    units, index = random_index(spark, 2100, cell_rows=16)
+    edges = similarity.neighbour_graph(index, k=4, effort=similarity.EXACT)
+    found = [int(row[2][1:]) for row in tuples(edges)]
+    assert found == np.argsort(-units @ units.T, axis=1)[:, 1:4].ravel().tolist()
+    assert sent[-1] < 4.1 * len(units)
