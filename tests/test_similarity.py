@@ -14,6 +14,7 @@ from tillwatch.operators.neighbours import CellIndex
 from tillwatch.plans import similarity as plans
 from tillwatch.plans.common_sql import WITH_GRAPH, WITH_MERGED_GRAPH
 from tillwatch.schema import EMBEDDING_COLUMNS, VECTOR_FEATURES
+from tillwatch.session import temporary_settings
 from tillwatch.sources.tables import read_history, read_updates
 
 
@@ -283,3 +284,12 @@ def test_a_probe_travels_once_to_a_region_however_many_cells_it_meets(spark, mon
     found = [int(row[2][1:]) for row in tuples(edges)]
     assert found == np.argsort(-units @ units.T, axis=1)[:, 1:4].ravel().tolist()
     assert sent[-1] < 4.1 * len(units)
+
+
+def test_a_search_of_many_cells_shuffles_probes_entries_and_pairs_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbours, "MAX_LISTED_CELLS", 2)
+    _, index = random_index(spark, 300, cell_rows=50)
+    probes = index.entries.selectExpr("neighbour_id AS probe_id", "unit", "3 AS k")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        index.nearest(probes, 3).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
