@@ -293,3 +293,19 @@ def test_a_search_of_many_cells_shuffles_probes_entries_and_pairs_once(spark, mo
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         index.nearest(probes, 3).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+
+
+def test_probes_that_settle_at_home_are_not_checkpointed(spark, monkeypatch):
+    copied, checkpoint = [], neighbours.checkpoint
+
+    def counting(rows):
+        stored = checkpoint(rows)
+        copied.append(stored.count() if "unit" in rows.columns else 0)
+        return stored
+
+    units, index = random_index(spark, 300, cell_rows=50)
+    monkeypatch.setattr(neighbours, "checkpoint", counting)
+    probes = index.entries.selectExpr("neighbour_id AS probe_id", "unit", "3 AS k")
+    reach = np.array([row[1] for row in tuples(index.with_reach(probes), "probe_id", "reach")])
+    assert (reach >= np.sort(2 - 2 * units @ units.T)[:, 2]).all()
+    assert sum(copied) == 0
