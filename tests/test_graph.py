@@ -163,3 +163,13 @@ def test_proximity_reaches_the_end_of_a_chain_but_no_island(spark):
 def test_proximity_is_zero_without_fraud(spark):
     scores = fraud_proximity(PaymentGraph.from_payments(clean_table(spark, {})))
     assert tuple(scores.agg(F.count("*"), F.max("score")).first()) == (7, 0)
+
+
+def test_degrees_come_from_payments_dealt_into_bounded_tasks(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("tillwatch.operators.skew.MAX_RANGE_ROWS", 10)
+    rows = [{"transaction_id": f"t{n // 2}", "user_id": f"u{n % 4}"} for n in range(170)]
+    clean_table(spark, *rows).write.parquet(f"{tmp_path}/tx_history.parquet")
+    degrees = plans.graph_vertices(spark, str(tmp_path))
+    degrees.explain()
+    assert ", 17), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert tuples(degrees.groupBy("degree").count()) == [(7, 85), (42, 2), (43, 2), (85, 5)]
