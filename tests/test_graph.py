@@ -173,3 +173,12 @@ def test_degrees_come_from_payments_dealt_into_bounded_tasks(spark, tmp_path, mo
     degrees.explain()
     assert ", 17), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert tuples(degrees.groupBy("degree").count()) == [(7, 85), (42, 2), (43, 2), (85, 5)]
+
+
+def test_no_task_holds_more_edges_than_those_of_its_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwatch.operators.skew.MAX_RANGE_ROWS", 50)
+    rows = clean_table(spark, *({"transaction_id": f"t{n}"} for n in range(1000)))
+    rows.write.parquet(f"{tmp_path}/tx_history.parquet")
+    edges = plans.graph_edges(spark, str(tmp_path))
+    sizes = edges.select(F.spark_partition_id()).toPandas().value_counts()
+    assert sizes.sum() == 6 * 1000 and sizes.max() < 6 * 100
