@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import clean_table, components, duck, history, tuples
-from tillwatch.operators import graph_reports
+from tillwatch.operators import graph_reports, proximity
 from tillwatch.operators.clusters import PATTERN_COLUMNS
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.graph import PaymentGraph
@@ -165,6 +165,21 @@ def test_proximity_is_zero_without_fraud(spark):
     assert tuple(scores.agg(F.count("*"), F.max("score")).first()) == (7, 0)
 
 
+def test_payments_stay_with_their_only_user_during_the_passes(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "MAX_HUBS", 5)
+    rows = [
+        {"transaction_id": f"t{n}", "user_id": f"u{n % 10}", "fraud_label": int(n < 3)}
+        for n in range(40)
+    ]
+    odd = [rows[0] | {"user_id": "u7"}, {"transaction_id": "no user", "user_id": None}]
+    graph = PaymentGraph.from_payments(clean_table(spark, *rows, *odd), in_one_pass=True)
+    diffusion = proximity._Diffusion(graph, 0.85)
+    assert (diffusion._homed.count(), diffusion._tangled.count()) == (40, 7)
+    diffusion.close()
+    links = graph.with_properties(graph.links, "fraud_label").toPandas()
+    assert_close_to_power_iteration(fraud_proximity(graph).toPandas(), links)
+
+
 def test_degrees_come_from_payments_dealt_into_bounded_tasks(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr("tillwatch.operators.skew.MAX_RANGE_ROWS", 10)
     rows = [{"transaction_id": f"t{n // 2}", "user_id": f"u{n % 4}"} for n in range(170)]

@@ -4,82 +4,139 @@ The work is done on *levels*, a vertex's score divided by its degree. A level is
 injection plus `damping` times the mean level of its neighbours. Transactions only have entities
 as neighbours, so they drop out, and only one number per user or attribute is carried from pass
 to pass. Chebyshev acceleration then needs about a third of the passes of plain iteration.
+
+The entities with most edges are *hubs*, whose levels every task is told. A payment usually has
+only one other entity, its user, and is kept with that one. A pass then moves nothing per payment.
 """
 
 from collections.abc import Iterator
 from itertools import cycle
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
 from tillwatch.functions.labels import is_fraud
 from tillwatch.operators.graph import TRANSACTION, VERTEX, PaymentGraph
+from tillwatch.operators.ranking import top
 from tillwatch.operators.skew import heaviest_keys, is_hot, lookup_join
 from tillwatch.session import run_together
-from tillwatch.sources.folders import checkpoint, materialize, scratch_path
+from tillwatch.sources.folders import checkpoint, pack, scratch_path
 
 _EDGES_PER_TASK = 5_000_000
+MAX_HUBS = 2_000
+_PAYMENT = ["payment", "is_source"]
+
+
+def _cached_by(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Cache rows so that they stay in place when they are joined or grouped by `key`."""
+    return rows.repartition(tasks, key).sortWithinPartitions(key).persist()
 
 
 class _Diffusion:
-    """The graph's edges between numbered vertices, laid out for repeated passes."""
+    """The graph's edges between numbered vertices, laid out for repeated passes.
+
+    Hubs have the numbers below `MAX_HUBS`.
+    """
 
     def __init__(self, graph: PaymentGraph, damping: float):
         self._damping = damping
         spark, key = graph.links.sparkSession, ["transaction_id"]
-        number, degree = F.monotonically_increasing_id(), F.col("degree")
+        number, degree, hub = F.monotonically_increasing_id(), F.col("degree"), F.col("hub")
         payments = graph.transactions.select(
             *key, is_fraud().alias("is_source"), number.alias("payment")
         )
-        stored = [partial(checkpoint, graph.links), partial(materialize, payments)]
-        links, self.payments, busy = run_together(spark, [*stored, lambda: graph.busy_ids])
-        self.entities = materialize(
-            links.groupBy(VERTEX).agg(F.count("*").alias("degree")).withColumn("entity", number)
-        )
-        self._hubs = heaviest_keys(self.entities, ["entity"], degree)
-        hubs = heaviest_keys(self.entities, VERTEX, degree)
-        numbered = lookup_join(links, self.entities, VERTEX, hot=hubs)
-        edges = checkpoint(
-            lookup_join(numbered, self.payments, key, hot=busy).select(
-                "payment", "entity", "is_source", is_hot(key, busy).alias("is_busy")
-            )
+        degrees = graph.links.groupBy(VERTEX).agg(F.count("*").alias("degree"))
+        stored = [partial(pack, degrees), partial(pack, payments)]
+        degrees, self.payments, busy = run_together(spark, [*stored, lambda: graph.busy_ids])
+        heaviest = top(degrees, [degree.desc(), *VERTEX], MAX_HUBS)
+        hubs = F.broadcast(checkpoint(heaviest.selectExpr(*VERTEX, "place - 1L AS hub")))
+        entity = F.coalesce(hub, number + MAX_HUBS).alias("entity")
+        self.entities = pack(degrees.join(hubs, VERTEX, "left").select(*VERTEX, degree, entity))
+        self._hot = heaviest_keys(self.entities, ["entity"], degree)
+
+        is_busy, other = is_hot(key, busy), F.when(hub.isNull(), F.struct(*VERTEX))
+        stars = pack(
+            graph.links.where(~is_busy)
+            .join(hubs, VERTEX, "left")
+            .groupBy(key)
+            .agg(F.collect_list(hub).alias("hubs"), F.collect_list(other).alias("others"))
+            .join(self.payments, key)
+            .drop(*key)
         )
-        size, self._sources = edges.selectExpr(
-            "count(*)", "count(DISTINCT if(is_source, payment, NULL))"
+        size, self._sources = stars.selectExpr(
+            "coalesce(sum(size(hubs) + size(others)), 0)", "count_if(is_source)"
         ).first()
-        # Cached by payment, ordinary edges stay in place during a pass. The edges of the few hot
-        # payments are left spread out, and get their payments' levels by broadcast.
         tasks = max(spark.sparkContext.defaultParallelism, size // _EDGES_PER_TASK)
-        ordinary = edges.where("NOT is_busy").drop("is_busy").repartition(tasks, "payment")
-        self._ordinary = ordinary.sortWithinPartitions("payment").persist()
-        self._busy = edges.where("is_busy").drop("is_busy") if busy else None
+        self._homed = _cached_by(self._with_homes(stars), "entity", tasks)
+        self._tangled = _cached_by(self._edges(stars.where("size(others) > 1")), "payment", tasks)
+        # The edges of the few hot payments are left spread out, and get their levels by broadcast.
+        self._busy = None
+        if busy:
+            links = graph.links.where(is_busy).join(F.broadcast(self.payments.where(is_busy)), key)
+            self._busy = checkpoint(links.join(self.entities, VERTEX).select(*_PAYMENT, "entity"))
+            self._sources += self._busy.where("is_source").select("payment").distinct().count()
 
     def close(self) -> None:
-        self._ordinary.unpersist()
+        self._homed.unpersist()
+        self._tangled.unpersist()
+
+    def _per_other_entity(self, stars: DataFrame) -> DataFrame:
+        named = stars.select(*_PAYMENT, "hubs", F.inline("others"))
+        return named.join(self.entities, VERTEX).select(*_PAYMENT, "hubs", "entity")
+
+    def _with_homes(self, stars: DataFrame) -> DataFrame:
+        """Payments with one `entity` beside their hubs. If there is none, it is below 0."""
+        bare = stars.where("size(others) = 0").selectExpr(*_PAYMENT, "hubs", "-1 - payment")
+        return self._per_other_entity(stars.where("size(others) = 1")).union(bare)
+
+    def _edges(self, stars: DataFrame) -> DataFrame:
+        to_hubs = stars.select(*_PAYMENT, F.explode("hubs"))
+        return self._per_other_entity(stars).drop("hubs").union(to_hubs)
+
+    def _score(self, is_source: Column, levels_around: Column) -> Column:
+        injected = is_source.cast("int") * (1 - self._damping) / max(self._sources, 1)
+        return injected + self._damping * levels_around
+
+    def _homed_scores(self, levels: DataFrame) -> DataFrame:
+        """The `score` of each `payment` that is kept whole, and the entities `around` it."""
+        known = sorted(levels.where(f"entity < {MAX_HUBS}").select("entity", "level").collect())
+        of_hub = F.expr(f"array({', '.join(f'{level!r}D' for _, level in known) or '0D'})")
+        at_home = F.coalesce("level", F.lit(0.0))
+        total = F.aggregate("hubs", at_home, lambda so_far, hub: so_far + of_hub[hub.cast("int")])
+        return self._homed.join(levels.select("entity", "level"), "entity", "left").select(
+            "payment",
+            self._score(F.col("is_source"), total).alias("score"),
+            F.expr("if(entity < 0, hubs, array_append(hubs, entity)) AS around"),
+        )
 
     def _payment_levels(self, edges: DataFrame, levels: DataFrame) -> DataFrame:
-        injected = F.max("is_source").cast("int") * (1 - self._damping) / max(self._sources, 1)
-        score = injected + self._damping * F.sum("level")
+        score = self._score(F.max("is_source"), F.sum("level"))
         return (
-            lookup_join(edges, levels.select("entity", "level"), ["entity"], hot=self._hubs)
+            lookup_join(edges, levels.select("entity", "level"), ["entity"], hot=self._hot)
             .groupBy("payment")
             .agg(score.alias("score"), (score / F.count("*")).alias("level"))
         )
 
     def payment_scores(self, levels: DataFrame) -> DataFrame:
         """The `score` of each `payment` with edges, given the entities' levels."""
-        parts = [edges for edges in (self._ordinary, self._busy) if edges is not None]
-        return union_all(self._payment_levels(edges, levels) for edges in parts).drop("level")
+        parts = [edges for edges in (self._tangled, self._busy) if edges is not None]
+        scores = [self._homed_scores(levels), *(self._payment_levels(e, levels) for e in parts)]
+        return union_all(part.select("payment", "score") for part in scores)
 
     def step(self, levels: DataFrame) -> DataFrame:
         """Add the `residual`: how much each level would change by going to payments and back."""
-        back = self._ordinary.join(self._payment_levels(self._ordinary, levels), "payment")
+        homed = self._homed_scores(levels).selectExpr("around", "score / size(around) AS level")
+        back = [
+            homed.selectExpr("explode(around) AS entity", "level"),
+            self._tangled.join(self._payment_levels(self._tangled, levels), "payment"),
+        ]
         if self._busy is not None:
             few = F.broadcast(self._payment_levels(self._busy, levels))
-            back = back.unionByName(self._busy.join(few, "payment"))
-        returned = back.groupBy("entity").agg((self._damping * F.avg("level")).alias("returned"))
+            back.append(self._busy.join(few, "payment"))
+        mean = (self._damping * F.avg("level")).alias("returned")
+        returned = union_all(back).groupBy("entity").agg(mean)
         return levels.join(returned, "entity").select(
             "entity", "level", "move", (F.col("returned") - F.col("level")).alias("residual")
         )
