@@ -190,6 +190,23 @@ def test_degrees_come_from_payments_dealt_into_bounded_tasks(spark, tmp_path, mo
     assert tuples(degrees.groupBy("degree").count()) == [(7, 85), (42, 2), (43, 2), (85, 5)]
 
 
+def test_a_load_writes_disjoint_hash_ranges_without_a_second_shuffle(spark, tmp_path, monkeypatch):
+    payments = clean_table(spark, *({"transaction_id": f"t{n}"} for n in range(200)))
+    shuffled, by_range = [], type(payments).repartitionByRange
+
+    def recording(rows, *order):
+        shuffled.extend(rows.columns)
+        return by_range(rows, *order)
+
+    monkeypatch.setattr(type(payments), "repartitionByRange", recording)
+    monkeypatch.setattr("tillwatch.operators.skew.MAX_RANGE_ROWS", 50)
+    plans.run_import(payments, GraphStore(spark, str(tmp_path)))
+    assert "transaction_id" not in shuffled
+    for folder in ("transactions/*", "links/*/vertex_label=User"):
+        hashes = [pd.read_parquet(p)["_locator"] for p in sorted(tmp_path.glob(f"{folder}/part-*"))]
+        assert len(hashes) == 4 and pd.concat(hashes).is_monotonic_increasing
+
+
 def test_no_task_holds_more_edges_than_those_of_its_range(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillwatch.operators.skew.MAX_RANGE_ROWS", 50)
     rows = clean_table(spark, *({"transaction_id": f"t{n}"} for n in range(1000)))
