@@ -180,6 +180,16 @@ def test_payments_stay_with_their_only_user_during_the_passes(spark, monkeypatch
     assert_close_to_power_iteration(fraud_proximity(graph).toPandas(), links)
 
 
+def test_an_import_compresses_its_export_and_keeps_every_column(spark, tmp_path):
+    payments = clean_table(spark, *({"transaction_id": f"t{n}"} for n in range(50)))
+    plans.run_import(payments, GraphStore(spark, str(tmp_path)))
+    files = list((tmp_path / plans.EXPORT_FOLDER).glob("part-*"))
+    assert {path.suffix for path in files} == {".gz"}
+    exported = pd.concat(map(pd.read_csv, files))
+    assert list(exported) == [*payments.columns, *(f"emb_{axis}" for axis in range(8))]
+    assert len(exported) == 50
+
+
 def test_degrees_come_from_payments_dealt_into_bounded_tasks(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr("tillwatch.operators.skew.MAX_RANGE_ROWS", 10)
     rows = [{"transaction_id": f"t{n // 2}", "user_id": f"u{n % 4}"} for n in range(170)]
