@@ -8,7 +8,7 @@ from tillwatch.operators.graph_store import GraphStore
 from tillwatch.operators.neighbours import CellIndex
 from tillwatch.operators.similarity import SHOWN_PROPERTIES, answer_requests
 from tillwatch.operators.skew import hot_keys, lookup_join
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import pack
 
 _PAIR = ["transaction_id", "neighbour_id"]
 
@@ -20,7 +20,7 @@ def shared_labels(pairs: DataFrame, store: GraphStore) -> DataFrame:
     not multiply them by its neighbours.
     """
     ends = pairs.select(F.explode(F.array(*_PAIR)).alias("transaction_id"))
-    links = materialize(store.store.read("links", matching=ends).select("transaction_id", *VERTEX))
+    links = pack(store.store.read("links", matching=ends).select("transaction_id", *VERTEX))
     degrees = links.groupBy("transaction_id").count()
     sized = [F.struct(F.col(f"{end}_degree").alias("n"), F.col(end).alias("id")) for end in _PAIR]
     by_degree = F.sort_array(F.array(*sized))
@@ -42,8 +42,8 @@ def linked_lookalikes(store: GraphStore, index: CellIndex, requests: DataFrame)
     """
     answers = answer_requests(index, requests)
     asked = requests.select("request_id", "transaction_id")
-    paired = materialize(answers.drop(*SHOWN_PROPERTIES).join(asked, "request_id"))
-    labels = materialize(shared_labels(paired.select(_PAIR).distinct(), store))
+    paired = pack(answers.drop(*SHOWN_PROPERTIES).join(asked, "request_id"))
+    labels = pack(shared_labels(paired.select(_PAIR).distinct(), store))
     found = paired.selectExpr("neighbour_id AS transaction_id")
     properties = store.store.read("transactions", matching=found).select(
         F.col("transaction_id").alias("neighbour_id"), *SHOWN_PROPERTIES
