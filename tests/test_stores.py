@@ -8,6 +8,7 @@ from tests.support import assert_same_table, bytes_read, clean_table, raw_feed,
 from tillwatch.frames import small_frame, union_all
 from tillwatch.operators import cleaning
 from tillwatch.operators.ledger import PaymentLedgerWithUsers
+from tillwatch.operators.skew import null_safe_join
 from tillwatch.operators.user_store import UserSummaryStore
 from tillwatch.session import run_together, temporary_settings
 from tillwatch.sources.folders import checkpoint, exists, materialize, scratch_path, scratch_step
@@ -151,3 +152,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "anything")
+
+
+def test_a_large_lookup_shuffles_only_the_stored_rows_it_may_need(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path), {"links": Table(lookup=["name"])})
+    store.commit("first", {"links": spark.range(50_000).toDF("name")})
+    join = Mock(wraps=null_safe_join)
+    monkeypatch.setattr("tillwatch.sources.store.null_safe_join", join)
+    assert store.read("links", matching=spark.range(3_000).toDF("name")).count() == 3_000
+    assert sum(call.args[0].count() for call in join.call_args_list) < 3_100
