@@ -224,3 +224,10 @@ def test_no_task_holds_more_edges_than_those_of_its_range(spark, tmp_path, monke
     edges = plans.graph_edges(spark, str(tmp_path))
     sizes = edges.select(F.spark_partition_id()).toPandas().value_counts()
     assert sizes.sum() == 6 * 1000 and sizes.max() < 6 * 100
+
+
+def test_the_first_load_of_figures_keeps_no_copy_of_the_graph(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("tillwatch.operators.graph_store.checkpoint")
+    store = GraphStoreWithFigures(spark, str(tmp_path))
+    plans.run_import(clean_table(spark, {}, {"transaction_id": "t02", "fraud_label": 1}), store)
+    assert tuples(store.figures(), "n", "frauds") == [(2, 1)] * 6
