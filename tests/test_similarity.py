@@ -309,3 +309,13 @@ def test_probes_that_settle_at_home_are_not_checkpointed(spark, monkeypatch):
     reach = np.array([row[1] for row in tuples(index.with_reach(probes), "probe_id", "reach")])
     assert (reach >= np.sort(2 - 2 * units @ units.T)[:, 2]).all()
     assert sum(copied) == 0
+
+
+def test_vectors_find_their_cells_without_an_interpreted_loop(spark, capsys):
+    _, index = random_index(spark, 300, cell_rows=10, page_levels=3)
+    vectors = index.entries.selectExpr("neighbour_id", "unit", "-1D AS nowhere")
+    placed = index.tree.with_home_cell(vectors)
+    placed.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    alone = index.tree.with_cells_in_range(vectors, "nowhere")
+    assert tuples(placed, "neighbour_id", "cell") == tuples(alone, "neighbour_id", "cell")
