@@ -71,6 +71,22 @@ def test_a_shared_prefix_is_scored_once():
     assert len(trie) == 5
 
 
+def test_words_around_a_line_feed_share_the_nodes_they_have_alone():
+    trie = PrefixTrie({"ab": -1.0})
+    assert trie.count(["ab", "ab\nab", "ab\n\nab\n"]) == 9
+    assert len(trie) == 2
+
+
+@settings(deadline=None)
+@given(
+    st.dictionaries(st.text("ab\n", min_size=1, max_size=3), st.integers(-4, -1), max_size=4),
+    st.lists(st.text("ab\n", min_size=1, max_size=8)),
+)
+def test_line_feeds_are_cut_best_whether_or_not_pieces_have_them(scores, words):
+    trie = PrefixTrie(scores, max_nodes=5)
+    assert [trie.count([word]) for word in words] == [min(all_cuts(w, scores))[1] for w in words]
+
+
 def test_spaces_stay_with_the_word_after_them():
     assert pre_tokens("a  b\nc ") == [" a", "  b\nc", " "]
 

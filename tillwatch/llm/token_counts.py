@@ -15,7 +15,6 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
 _PRE_TOKEN = re.compile(" +[^ ]*")
-_CODE_POINT_BITS = 21
 # Longer prefixes are hardly ever shared, so their scores are computed but not stored.
 _MAX_DEPTH = 64
 # A forward score is one integer: millionths of a nat in the high bits, tokens in the low ones.
@@ -47,6 +46,8 @@ class PrefixTrie:
     The best way to cut a prefix does not depend on what follows it. Each node's score is therefore
     computed once, from those of its ancestors, and serves every pre-token below it. A trie that
     passes `max_nodes` starts afresh, which bounds memory and changes no count.
+
+    Nodes are keyed by their prefix, so reaching one takes no walk down from the root.
     """
 
     def __init__(self, scores: Mapping[str, float], max_nodes: int = 1_000_000):
@@ -57,13 +58,13 @@ class PrefixTrie:
         self._endings = {piece[at:]: 0 for piece in spelled for at in range(len(piece))}
         self._endings.update((piece, _cost(score) + 1) for piece, score in spelled.items())
         self._longest = max(map(len, spelled), default=1)
-        self._children: dict[int, int] = {}
-        self._forward = [0]
-        self._terminal_counts: dict[str, int] = {}
+        # If no piece has a line feed, every cut parts there and the lines are scored apart.
+        self._parts_lines = not any("\n" in piece for piece in spelled)
+        self._forward = {"": 0}
 
     def __len__(self) -> int:
         """The number of prefixes that have a score."""
-        return len(self._children)
+        return len(self._forward) - 1
 
     def _extend(self, word: str, end: int, path: Sequence[int]) -> int:
         """The forward score of `word[:end]`, given a `path` of those of the prefixes before it."""
@@ -78,27 +79,42 @@ class PrefixTrie:
         return best
 
     def _insert(self, word: str) -> int:
-        """Add a pre-token's new prefixes to the trie, and return its count."""
-        node, path, children, forward = 0, [0], self._children, self._forward
-        if len(children) > self._max_nodes:
-            children.clear()
-            self._terminal_counts.clear()
-            del forward[1:]
-        for character in word[:_MAX_DEPTH]:
-            node = children.setdefault(node << _CODE_POINT_BITS | ord(character), len(forward))
-            if node == len(forward):
-                forward.append(self._extend(word, len(path), path))
-            path.append(forward[node])
-        if len(word) <= _MAX_DEPTH:
-            self._terminal_counts[word] = path[-1] & _COUNT_MASK
+        """Add a pre-token's new prefixes to the trie, and return its forward score."""
+        if self._parts_lines and "\n" in word:
+            lines = word.split("\n")
+            return sum(map(self._insert, lines)) + (len(lines) - 1) * (self._unknown + 1)
+        if len(word) > _MAX_DEPTH:
+            return self._score_deep(word)
+        if len(self._forward) > self._max_nodes:
+            self._forward.clear()
+            self._forward[""] = 0
+        forward, cost_of, new = self._forward, self._endings.get, []
+        while word not in forward:
+            new.append(word)
+            word = word[:-1]
+        best = forward[word]
+        for prefix in reversed(new):
+            best += cost_of(prefix[-1]) or self._unknown + len(prefix[-1].encode())
+            start = len(prefix) - 2
+            while start >= 0 and (cost := cost_of(prefix[start:])) is not None:
+                if cost and (score := forward[prefix[:start]] + cost) < best:
+                    best = score
+                start -= 1
+            forward[prefix] = best
+        return best
+
+    def _score_deep(self, word: str) -> int:
+        """The forward score of a pre-token that goes on below the trie's deepest nodes."""
+        self._insert(word[:_MAX_DEPTH])
+        path = [self._forward[word[:end]] for end in range(_MAX_DEPTH + 1)]
         for end in range(_MAX_DEPTH + 1, len(word) + 1):
             path = [*path[-self._longest :], self._extend(word, end, path)]
-        return path[-1] & _COUNT_MASK
+        return path[-1]
 
     def count(self, words: Sequence[str]) -> int:
         """The number of tokens in the likeliest cuts of some pre-tokens."""
-        stored = self._terminal_counts.get
-        return sum([stored(word) or self._insert(word) for word in words])
+        stored, insert = self._forward.get, self._insert
+        return sum([(stored(word) or insert(word)) & _COUNT_MASK for word in words])
 
 
 def pre_tokens(text: str) -> list[str]:
