@@ -20,13 +20,14 @@ from tests.support import (
     tuples,
 )
 from tillwatch.operators import encoding as encoding_module
-from tillwatch.operators import explanations, features
+from tillwatch.operators import explanations, features, validation
 from tillwatch.operators import forest as forest_module
 from tillwatch.operators.encoding import Encoding
 from tillwatch.operators.forest import ForestSettings, FraudForest, training_tasks
 from tillwatch.plans import model, streams
 from tillwatch.plans.common_sql import WITH_CLEANING
 from tillwatch.schema import MODEL_FEATURES, NUMERIC_FEATURES
+from tillwatch.sources import folders
 from tillwatch.sources.tables import read_history, read_updates
 
 FAILED = "failed_transaction_count_7d"
@@ -250,6 +251,15 @@ def test_only_held_out_payments_are_scored(spark, hostile_dir):
     assert pairwise_auc(tested.fraud_label, tested.fraud_probability) > baseline + 0.03
 
 
+def test_held_out_payments_of_one_file_are_scored_on_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_TINY_BYTES", 0)
+    write_table(tmp_path, "tx_history", clean_rows(*[{}, {"fraud_label": 1}] * 50))
+    labelled = features.model_features(read_history(spark, str(tmp_path)))
+    tested = validation.Holdout.run(labelled, TINY).tested
+    assert tested.count() == 20
+    assert tested.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_updates_get_the_same_scores_in_batch_and_stream(spark, tables_dir, tmp_path):
     updates = history(tables_dir, "updates")
     batch = model.forest_score_updates(spark, tables_dir, str(tmp_path))
