@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import math
+import uuid
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -169,6 +170,21 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
     return figures.getLong("bytesRead") - before
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the scans of an action read, by Spark's own task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def passes_over(rows: DataFrame, job: Callable[[DataFrame], object]) -> float:
     """How many times a job reads its input."""
     seen = rows.sparkSession.sparkContext.accumulator(0)

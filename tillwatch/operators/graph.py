stream_graph_fraud_rates: scan the stored graph once per batch

Symptom: Every batch read all stored links twice, and the first load built its links three times and its transactions twice.
Evidence: With 1,000,000 past payments and 200,000 updates, sampling stored links for hot ids read 18.8M of 60.5M rows, only to plan a semi-join that the merge's own join repeats. The first figures took 4 scans of the history and 255 MB of shuffle.
Fix: Drop the joins that repeat work. A merge filters stored rows in place and leaves the exact match to its own join; a lookup tells from its first rows whether it is large; in a first load, links take their label in the task that makes them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2665 -> 2088 s, shuffle 5.96 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.56 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 394 -> 139 MB; at 6 GB of input CPU 9775 -> 7065 s, shuffle 38.44 -> 25.64 GB, spill 0.00 -> 0.00 GB, read 29.93 -> 22.22 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 2459 -> 2220 s, shuffle 5.93 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.56 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 495 -> 139 MB.

@@ -92,27 +92,49 @@ def _mentions(payments: DataFrame, *carry: str, in_one_pass: bool = True) -> Dat
     )
 
 
-def _transactions_and_links(identified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both tables `in_hash_ranges` of the id, followed by the rows of hot ids.
+def _distinct_links(counted: DataFrame, *carry: str) -> DataFrame:
+    """The links of payments `in_hash_ranges`, which know how many `_rows` may share their id.
+
+    A row that is alone cannot repeat a link, so only the others' links are compared.
+    """
+    compared = _mentions(counted.where("_rows > 1"), HASH_RANGE, *carry).distinct().drop(HASH_RANGE)
+    return _mentions(counted.where("_rows = 1"), *carry).union(compared)
+
+
+def _labelled_links(dealt: DataFrame) -> DataFrame:
+    """`_distinct_links` with the label of their id's last row. Count and label share one sort."""
+    same_id = (
+        Window.partitionBy(_ID_HASH, HASH_RANGE, "transaction_id")
+        .orderBy(F.desc("row_seq"))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    label = F.first(F.col("fraud_label").try_cast(PROPERTIES["fraud_label"]))
+    per_id = {"_rows": F.count("*").over(same_id), "fraud_label": label.over(same_id)}
+    return _distinct_links(dealt.withColumns(per_id), "fraud_label")
+
+
+def _transactions_and_links(identified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Transactions, links and labelled links `in_hash_ranges` of the id, then those of hot ids.
 
     A payment is shuffled whole, and only then becomes six links. The rows of a hot id would crowd
     one range, so they are thinned where they lie and spread by their links instead.
 
-    Rows are sorted by the id's hash, which is faster than by ids that all begin alike. A row that
-    is alone with its hash cannot repeat a link, so only the others' links are compared.
+    Rows are sorted by the id's hash, which is faster than by ids that all begin alike.
     """
     key = ["transaction_id"]
     busy = hot_keys(identified, key)
     dealt = in_hash_ranges(identified.where(~is_hot(key, busy)), key, identified.count())
     dealt = dealt.withColumn(_ID_HASH, F.xxhash64(*key))
     transactions = transaction_nodes(dealt, _ID_HASH, HASH_RANGE)
-    counted = dealt.withColumn("_rows", F.count("*").over(Window.partitionBy(_ID_HASH, HASH_RANGE)))
-    compared = _mentions(counted.where("_rows > 1"), HASH_RANGE).distinct().drop(HASH_RANGE)
-    links = _mentions(counted.where("_rows = 1")).union(compared)
+    same_hash = Window.partitionBy(_ID_HASH, HASH_RANGE)
+    links = _distinct_links(dealt.withColumn("_rows", F.count("*").over(same_hash)))
+    labelled = _labelled_links(dealt)
     if not busy:
-        return transactions, links
+        return transactions, links, labelled
     hot = identified.where(is_hot(key, busy))
-    return transactions.union(transaction_nodes(hot)), links.union(_mentions(hot).distinct())
+    hot_nodes, hot_links = transaction_nodes(hot), _mentions(hot).distinct()
+    hot_labelled = hot_links.join(F.broadcast(hot_nodes.select(*key, "fraud_label")), key)
+    return transactions.union(hot_nodes), links.union(hot_links), labelled.unionByName(hot_labelled)
 
 
 def edge_type() -> Column:
@@ -126,13 +148,15 @@ class PaymentGraph:
     """Transaction vertices, all other vertices (`entities`), and the links between the two.
 
     `id_source` is any table in which transaction ids repeat as they do among the links, but which
-    is cheap to scan.
+    is cheap to scan. A graph that was made in one pass also has `labelled_links`: its links with
+    the `fraud_label` of their transaction, which they take on without being shuffled for a join.
     """
 
     transactions: DataFrame
     entities: DataFrame
     links: DataFrame
     id_source: DataFrame
+    labelled_links: DataFrame | None = None
 
     @classmethod
     def from_payments(cls, payments: DataFrame, in_one_pass: bool = False) -> Self:
@@ -144,12 +168,13 @@ class PaymentGraph:
         """
         require_columns(payments, SOURCE_COLUMNS, "the payment table")
         mentions = _mentions(payments, in_one_pass=in_one_pass)
+        entities, labelled = mentions.select(VERTEX).distinct(), None
         has_id = F.col("transaction_id").isNotNull()
         if in_one_pass:
-            transactions, links = _transactions_and_links(payments.where(has_id))
+            transactions, links, labelled = _transactions_and_links(payments.where(has_id))
         else:
             transactions, links = transaction_nodes(payments), mentions.where(has_id).distinct()
-        return cls(transactions, mentions.select(VERTEX).distinct(), links, payments.where(has_id))
+        return cls(transactions, entities, links, payments.where(has_id), labelled)
 
     @cached_property
     def busy_ids(self) -> list[int]:

@@ -24,6 +24,7 @@ from tillwatch.sources.folders import create_json, list_names, read_json, remove
 
 # A lookup of up to this many keys names them to Parquet. More would touch most pages anyway.
 MAX_LISTED_KEYS = 2_000
+_PROBED_ROWS = 4 * MAX_LISTED_KEYS
 
 _MARKER_SUFFIX = ".json"
 _LOCATOR = "_locator"
@@ -63,13 +64,27 @@ def delivery_identity(rows: DataFrame) -> Column:
     return F.concat_ws("-", F.count("*"), F.sum(content.cast("decimal(20)")))
 
 
-def _matching_rows(rows: DataFrame, wanted: DataFrame, is_unique: bool) -> DataFrame:
-    """The stored rows whose lookup columns are among the distinct rows of `wanted`."""
-    keys = wanted.columns
-    listed = [row[0] for row in wanted.select(F.xxhash64(*keys)).take(MAX_LISTED_KEYS + 1)]
-    if len(listed) <= MAX_LISTED_KEYS:
+def _listed_locators(asked: DataFrame) -> list[int] | None:
+    """The distinct hashes of all rows, or None if there are more than `MAX_LISTED_KEYS`.
+
+    The first rows mostly settle which it is. Only if they repeat a few keys are the others read.
+    """
+    locators = asked.select(F.xxhash64(*asked.columns))
+    seen = locators.take(_PROBED_ROWS)
+    if len(seen) == _PROBED_ROWS and len(set(seen)) <= MAX_LISTED_KEYS:
+        seen = locators.distinct().take(MAX_LISTED_KEYS + 1)
+    listed = sorted({row[0] for row in seen})
+    return listed if len(listed) <= MAX_LISTED_KEYS else None
+
+
+def _matching_rows(rows: DataFrame, asked: DataFrame, is_unique: bool, exact: bool) -> DataFrame:
+    """The stored rows whose lookup columns are in `asked`, and a few others unless `exact`."""
+    keys, wanted = asked.columns, asked.distinct()
+    if (listed := _listed_locators(asked)) is not None:
         near = rows.where(f"{_LOCATOR} IN ({', '.join(f'{one}L' for one in listed) or 'NULL'})")
-        return null_safe_join(near, F.broadcast(wanted), keys, "left_semi")
+        return null_safe_join(near, F.broadcast(wanted), keys, "left_semi") if exact else near
+    if not exact:
+        return possible_matches(rows, asked, keys)
     crowded = is_hot(keys, [] if is_unique else hot_keys(rows, keys))
     likely = possible_matches(rows.where(~crowded), wanted, keys)
     shuffled = null_safe_join(likely, wanted, keys, "left_semi")
@@ -103,16 +118,19 @@ class Store:
         """Small values that loads stored beside the tables."""
         return self._state["notes"]
 
-    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, table: str, matching: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """The current rows of a table.
 
         With `matching`, only rows that agree with one of its rows in the table's `lookup` columns,
         which must be among its keys if it has any. That filter comes before any other work.
+
+        A caller that joins on those columns anyway needs no `exact` filter. The rows of a few other
+        keys may then come too, and the filter takes one scan and shuffles no stored row.
         """
         rows, layout = self._scan(table), self._tables[table]
         if matching is not None:
-            wanted = matching.select(*layout.lookup).distinct()
-            rows = _matching_rows(rows, wanted, is_unique=layout.lookup == layout.keys)
+            asked = matching.select(*layout.lookup)
+            rows = _matching_rows(rows, asked, is_unique=layout.lookup == layout.keys, exact=exact)
         if len(self._state["parts"]) > 1:
             rows = self._latest(table, rows)
         return rows.where(layout.live).drop("load_no", _LOCATOR)
