@@ -1,13 +1,17 @@
 """How often loads and merges read their input and their store. All payments here are made up."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import clean_table, passes_over, rows_read, tuples
-from tillwatch.frames import small_frame
+from tests.support import assert_same_table, clean_table, passes_over, raw_feed, rows_read, tuples
+from tillwatch.frames import small_frame, union_all
+from tillwatch.operators import cleaning
 from tillwatch.operators.embeddings import Scaling
 from tillwatch.operators.graph import VERTEX
 from tillwatch.operators.graph_store import GraphStoreWithFigures
+from tillwatch.operators.ledger import PaymentLedger, PaymentLedgerWithUsers
+from tillwatch.sources.folders import scratch_step
 from tillwatch.sources.store import Store, Table
 
 
@@ -85,3 +89,39 @@ def test_a_lookup_finds_keys_that_follow_many_repeats(spark, tmp_path, late_keys
     assert store.read("names", matching=asked).count() == late_keys + 1
     assert late_keys < store.read("names", matching=asked, exact=False).count() < late_keys + 10
     assert store.read("names", matching=asked.limit(0), exact=False).isEmpty()
+
+
+def test_a_large_delivery_scans_the_stored_payments_once(spark, tmp_path):
+    payment, ledger = raw_feed(spark, {}), PaymentLedgerWithUsers(spark, str(tmp_path))
+    ledger.merge("first", numbered(payment, 0, 50_000))
+    moved = numbered(payment, 49_000, 51_500, row_seq="id + 1000", user_id="'U2'")
+    assert 50_000 < rows_read(spark, lambda: ledger.merge("second", moved)) < 1.5 * 50_000
+    totals = tuples(ledger.users(), "user_id", "total_transactions")
+    assert totals == [("u1", 49_000), ("u2", 2_500)]
+
+
+def test_a_delivery_is_stored_in_bounded_ranges_without_a_sample(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwatch.operators.skew.MAX_RANGE_ROWS", 50)
+    ledger, delivery = PaymentLedger(spark, str(tmp_path)), numbered(raw_feed(spark, {}), 0, 200)
+    with scratch_step(spark):
+        assert rows_read(spark, lambda: ledger.merge("first", delivery)) <= 3 * 200
+    hashes = [pd.read_parquet(path)["_locator"] for path in sorted(tmp_path.glob("clean/*/part-*"))]
+    assert len(hashes) == 4 and pd.concat(hashes).is_monotonic_increasing
+
+
+def test_rows_that_slip_through_a_lookup_change_no_user(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwatch.sources.store.MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr("tillwatch.sources.store.possible_matches", lambda rows, *_: rows)
+    first = raw_feed(spark, {}, {"transaction_id": "bystander"}, {"transaction_id": None})
+    odd = [{"user_id": None}, {"transaction_id": "", "user_id": " ", "tx_location": None}]
+    second = raw_feed(spark, *odd, {"tx_timestamp": None}, first_seq=10)
+    deliveries = [first.limit(0), first, second.union(second), first.limit(0)]
+    ledger = PaymentLedgerWithUsers(spark, str(tmp_path))
+    for number, delivery in enumerate(deliveries):
+        with scratch_step(spark):
+            ledger.merge(f"delivery-{number}", delivery)
+    ledger.merge("empty, outside a stream", first.limit(0))
+    expected = cleaning.clean_transactions(union_all(deliveries))
+    assert_same_table(ledger.clean(), expected.clean)
+    assert_same_table(ledger.rejects(), expected.rejects)
+    assert_same_table(ledger.users(), expected.users)

stream_user_summary: merge a batch without sampling passes

Symptom: Every batch read the stored payments twice, and read and cleaned its own accepted rows twice for each table that it wrote.
Evidence: 1,200,000 raw rows led to 20.4M rows read. Range sampling for the clean and reject tables took 2.3M of them, and sampling stored payments for hot ids 1.2M, for a semi-join that the merge's own join repeats.
Fix: Take no samples of payments. Stored versions are filtered in place and matched by the merge's join. Accepted ids are distinct, so they go straight into even hash ranges, sized by a count from the pass that keeps them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1992 -> 1911 s, shuffle 5.83 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 4.09 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 511 -> 165 MB; at 6 GB of input CPU 9781 -> 8858 s, shuffle 36.13 -> 35.08 GB, spill 0.00 -> 0.00 GB, read 37.28 -> 24.09 GB, longest task 80 -> 111 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2111 -> 1883 s, shuffle 5.54 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 3.98 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 511 -> 165 MB.

@@ -3,18 +3,19 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.frames import add_up, union_all
 from tillwatch.functions.parsing import missing_to_null
 from tillwatch.operators import cleaning
-from tillwatch.operators.skew import null_safe_join
+from tillwatch.operators.skew import HASH_RANGE, in_hash_ranges, null_safe_join
 from tillwatch.operators.user_store import SUMMARY_INPUTS, USER_TABLES, user_changes
 from tillwatch.sources.folders import checkpoint
 from tillwatch.sources.store import Store, Table
 
 _IS_NEWER = "((tx_timestamp, row_seq) > (previous.tx_timestamp, previous.row_seq)) IS NOT FALSE"
+_PAYMENT_TABLES = ("clean", "rejects")
 
 
 class PaymentLedger:
@@ -24,7 +25,7 @@ class PaymentLedger:
     `replaces`, which hides that row wherever it lies. Nothing else is rewritten.
     """
 
-    TABLES: Mapping[str, Table] = dict.fromkeys(["clean", "rejects"], Table(lookup=["raw_id"]))
+    TABLES: Mapping[str, Table] = dict.fromkeys(_PAYMENT_TABLES, Table(lookup=["raw_id"]))
     # What a load needs to know about the versions it replaces, beyond their time and position.
     _LOOKED_UP: Sequence[str] = ()
 
@@ -35,7 +36,8 @@ class PaymentLedger:
         """Upsert a raw delivery. Returns False, doing nothing, if this load is already done."""
         if load in self.store.loads:
             return False
-        self.store.commit(load, self._changes(self._offers(raw).where(_IS_NEWER)))
+        offers, sizes = self._offers(raw)
+        self._commit(load, self._changes(offers.where(_IS_NEWER)), sizes)
         return True
 
     def clean(self) -> DataFrame:
@@ -47,10 +49,10 @@ class PaymentLedger:
         return self._current("rejects").drop("raw_id")
 
     def _versions(self, ids: DataFrame | None = None) -> DataFrame:
-        """Every version that was ever accepted, or only those with the `raw_id` of some `ids`."""
+        """Every version that was ever accepted, or those of some `ids` and of a few others."""
         return union_all(
-            self.store.read(table, matching=ids).withColumn("is_clean", F.lit(table == "clean"))
-            for table in ("clean", "rejects")
+            self.store.read(table, ids, exact=False).withColumn("is_clean", F.lit(table == "clean"))
+            for table in _PAYMENT_TABLES
         )
 
     def _replaced(self) -> DataFrame:
@@ -61,8 +63,11 @@ class PaymentLedger:
         rows = self.store.read(table).join(self._replaced(), "row_seq", "left_anti")
         return rows.drop("replaces", "added_in")
 
-    def _offers(self, raw: DataFrame) -> DataFrame:
-        """The latest delivered version of each payment, with the stored one as `previous`."""
+    def _offers(self, raw: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The latest delivered version of each payment, with the stored one as `previous`.
+
+        The same pass counts how many of them will be added to `clean` and to `rejects`.
+        """
         key = ["transaction_id"]
         incoming = cleaning.current_versions(raw.drop("delivery_date"))
         if self.store.loads:
@@ -72,7 +77,24 @@ class PaymentLedger:
             rivals = incoming.limit(0).withColumn("is_clean", F.lit(False))
         previous = F.struct("tx_timestamp", "row_seq", "is_clean", *self._LOOKED_UP)
         rivals = rivals.select(*key, previous.alias("previous"))
-        return checkpoint(null_safe_join(incoming, rivals, key, "left"))
+        sizes, newer, invalid = Observation(), F.expr(_IS_NEWER), cleaning.is_invalid()
+        offers = null_safe_join(incoming, rivals, key, "left").observe(
+            sizes,
+            F.count_if(newer & ~invalid).alias("clean"),
+            F.count_if(newer & invalid).alias("rejects"),
+        )
+        return checkpoint(offers), sizes.get
+
+    def _commit(
+        self, load: str, changes: dict[str, DataFrame], sizes: Mapping[str, int], **notes
+    ) -> None:
+        """Store a load. Its ids are distinct and so hash evenly: their ranges need no sample."""
+        spread = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
+        ranged = {
+            table: in_hash_ranges(changes[table], ["raw_id"], size, spread).drop(HASH_RANGE)
+            for table, size in sizes.items()
+        }
+        self.store.commit(load, changes | ranged, list(ranged), **notes)
 
     def _changes(self, accepted: DataFrame) -> dict[str, DataFrame]:
         lineage = F.struct(
@@ -122,7 +144,7 @@ class WeeklyLedger(PaymentLedger):
         if str(monday) in weeks:
             received = self.store.read("receipts").where(F.col("week_start") == monday)
             raw = raw.join(received, "row_seq", "left_anti")
-        offers = self._offers(raw)
+        offers, sizes = self._offers(raw)
         outranked = offers.where(f"NOT ({_IS_NEWER})").select(
             F.col("transaction_id").alias("raw_id"),
             "tx_timestamp",
@@ -134,7 +156,7 @@ class WeeklyLedger(PaymentLedger):
         receipts = raw.select("row_seq", F.lit(monday).alias("week_start"))
         changes = self._changes(offers.where(_IS_NEWER))
         changes |= {"receipts": receipts, "outranked": outranked}
-        self.store.commit(load, changes, weeks=[*weeks, str(monday)])
+        self._commit(load, changes, sizes, weeks=[*weeks, str(monday)])
         return True
 
     def weekly_history(self) -> DataFrame:

@@ -41,14 +41,17 @@ def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
 
 
-def in_hash_ranges(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+def in_hash_ranges(
+    rows: DataFrame, keys: Sequence[str], size: int, spread: int | None = None
+) -> DataFrame:
     """Deal about `size` rows without hot keys into tasks of a bounded size, by their keys' hash.
 
     Each task gets one range of hashes, numbered in the column `HASH_RANGE`. Grouping by that
-    column and the keys then takes no further shuffle.
+    column and the keys then takes no further shuffle. Unless the tasks would be tiny, there are at
+    least `spread` of them, by default one per core.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(size / MAX_RANGE_ROWS), min(size // _MIN_RANGE_ROWS + 1, cores))
+    spread = spread or rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(size / MAX_RANGE_ROWS), min(size // _MIN_RANGE_ROWS + 1, spread))
     upper_half = F.shiftright(F.xxhash64(*keys), 32) + 2**31
     number = F.shiftright(upper_half * tasks, 32).cast("int")
     return rows.withColumn(HASH_RANGE, number).repartitionById(tasks, HASH_RANGE)
