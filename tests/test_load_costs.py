@@ -9,8 +9,9 @@ from tillwatch.frames import small_frame, union_all
 from tillwatch.operators import cleaning
 from tillwatch.operators.embeddings import Scaling
 from tillwatch.operators.graph import VERTEX
-from tillwatch.operators.graph_store import GraphStoreWithFigures
+from tillwatch.operators.graph_store import GraphStore, GraphStoreWithFigures
 from tillwatch.operators.ledger import PaymentLedger, PaymentLedgerWithUsers
+from tillwatch.plans.graph import run_import
 from tillwatch.sources.folders import scratch_step
 from tillwatch.sources.store import Store, Table
 
@@ -125,3 +126,37 @@ def test_rows_that_slip_through_a_lookup_change_no_user(spark, tmp_path, monkeyp
     assert_same_table(ledger.clean(), expected.clean)
     assert_same_table(ledger.rejects(), expected.rejects)
     assert_same_table(ledger.users(), expected.users)
+
+
+def test_an_import_scans_nothing_just_to_count_it_or_to_show_examples(spark, tmp_path, caplog):
+    caplog.set_level("INFO", logger="tillwatch.plans.graph")
+    payments = numbered(clean_table(spark, {}), 0, 30_000)
+    store = GraphStore(spark, str(tmp_path))
+    assert rows_read(spark, lambda: run_import(payments, store)) < 9 * 30_000
+    assert sum(message.startswith("stored:") for message in caplog.messages) == 5
+
+
+def test_the_index_of_an_import_keeps_the_ranges_of_the_graph(spark, tmp_path, monkeypatch):
+    payments = numbered(clean_table(spark, {}), 0, 200, card_age="double(id)")
+    shuffled, by_range = [], type(payments).repartitionByRange
+
+    def recording(rows, *order):
+        shuffled.extend(rows.columns)
+        return by_range(rows, *order)
+
+    monkeypatch.setattr(type(payments), "repartitionByRange", recording)
+    store = GraphStore(spark, str(tmp_path))
+    run_import(payments, store)
+    assert "neighbour_id" not in shuffled
+    wanted = small_frame(spark, [("t7",)], "neighbour_id string")
+    assert tuples(store.index().store.read("versions", matching=wanted)) == [("t7", 0, 7)]
+
+
+def test_imports_without_ids_leave_the_store_open_for_repeated_ones(spark, tmp_path):
+    store, nameless = GraphStore(spark, str(tmp_path)), clean_table(spark, {"transaction_id": None})
+    assert run_import(nameless.limit(0), store) and run_import(nameless, store)
+    assert not store.index().exists()
+    assert run_import(clean_table(spark, *[{"transaction_id": "", "user_id": None}] * 2), store)
+    assert not run_import(clean_table(spark, {}), store)
+    sizes = store.graph().census().groupBy("kind").agg(F.sum("n").alias("n"))
+    assert tuples(sizes) == [("edge", 5), ("vertex", 7)]

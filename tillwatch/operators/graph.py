graph_import_restart: reuse what an import already knows

Symptom: An import scanned its payments only to count them, scanned all stored transactions to show five, and shuffled ids for the index into an order that they already had.
Evidence: With 1,000,000 payments, the two counts read 2.0M of 23.5M rows and the five examples 1.0M. The index's versions took 3 stages and 24 MB of shuffle.
Fix: Pass each step's knowledge on to the next. Payments are counted while the export is parsed, examples are looked up by their ids, the index keeps the graph's hash ranges, and a skipped run asks only once whether the store is filled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1638 -> 910 s, shuffle 3.69 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.45 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6645 -> 4329 s, shuffle 22.73 -> 21.14 GB, spill 0.00 -> 0.00 GB, read 27.51 -> 26.67 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 921 -> 899 s, shuffle 3.69 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.43 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -113,7 +113,9 @@ def _labelled_links(dealt: DataFrame) -> DataFrame:
     return _distinct_links(dealt.withColumns(per_id), "fraud_label")
 
 
-def _transactions_and_links(identified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _transactions_and_links(
+    identified: DataFrame, size: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Transactions, links and labelled links `in_hash_ranges` of the id, then those of hot ids.
 
     A payment is shuffled whole, and only then becomes six links. The rows of a hot id would crowd
@@ -123,7 +125,7 @@ def _transactions_and_links(identified: DataFrame) -> tuple[DataFrame, DataFrame
     """
     key = ["transaction_id"]
     busy = hot_keys(identified, key)
-    dealt = in_hash_ranges(identified.where(~is_hot(key, busy)), key, identified.count())
+    dealt = in_hash_ranges(identified.where(~is_hot(key, busy)), key, size)
     dealt = dealt.withColumn(_ID_HASH, F.xxhash64(*key))
     transactions = transaction_nodes(dealt, _ID_HASH, HASH_RANGE)
     same_hash = Window.partitionBy(_ID_HASH, HASH_RANGE)
@@ -159,19 +161,23 @@ class PaymentGraph:
     labelled_links: DataFrame | None = None
 
     @classmethod
-    def from_payments(cls, payments: DataFrame, in_one_pass: bool = False) -> Self:
+    def from_payments(
+        cls, payments: DataFrame, in_one_pass: bool = False, size: int | None = None
+    ) -> Self:
         """The graph of clean payments. Rows that share an id give one vertex with all their edges.
 
         A null leaves out only that vertex and its edges. Each label's links come from a scan of
         just its column, unless they are all needed and should come `in_one_pass`. Then no task
-        handles more than a fixed number of payments, however large the table is.
+        handles more than a fixed number of payments, however large the table is. That takes a count
+        of the payments with an id, unless the caller knows this `size`.
         """
         require_columns(payments, SOURCE_COLUMNS, "the payment table")
         mentions = _mentions(payments, in_one_pass=in_one_pass)
         entities, labelled = mentions.select(VERTEX).distinct(), None
         has_id = F.col("transaction_id").isNotNull()
         if in_one_pass:
-            transactions, links, labelled = _transactions_and_links(payments.where(has_id))
+            size = payments.where(has_id).count() if size is None else size
+            transactions, links, labelled = _transactions_and_links(payments.where(has_id), size)
         else:
             transactions, links = transaction_nodes(payments), mentions.where(has_id).distinct()
         return cls(transactions, entities, links, payments.where(has_id), labelled)

@@ -192,8 +192,14 @@ class StoredIndex:
         """Whether the index was built to the end."""
         return bool(self.store.loads)
 
-    def ensure(self, nodes: DataFrame, scaling: Scaling, **tree_options) -> bool:
-        """Index transaction vertices. Returns False, doing nothing, if the index exists."""
+    def ensure(
+        self, nodes: DataFrame, scaling: Scaling, ranged: bool = False, **tree_options
+    ) -> bool:
+        """Index transaction vertices. Returns False, doing nothing, if the index exists.
+
+        Vertices that come `ranged` by the hash of their id, as those of a stored graph do, need
+        no shuffle for their versions to be stored in that order.
+        """
         if self.exists():
             return False
         entries = checkpoint(_as_entries(nodes, "row_seq").withColumn("generation", F.lit(0)))
@@ -201,6 +207,7 @@ class StoredIndex:
         self.store.commit(
             "build",
             _entry_tables(entries, tree) | {"pages": tree.pages},
+            ranged=["versions"] if ranged else [],
             scaling=asdict(scaling),
             layers=tree.layers,
             cell_rows=tree.cell_rows,

@@ -4,13 +4,13 @@ import logging
 from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
 from tillwatch.operators import clusters, graph_reports, proximity, reach
 from tillwatch.operators.embeddings import Scaling, embedding_parts, standardize
-from tillwatch.operators.graph import PROPERTIES, TRANSACTION, PaymentGraph, transaction_nodes
+from tillwatch.operators.graph import PROPERTIES, TRANSACTION, USER, PaymentGraph, transaction_nodes
 from tillwatch.operators.graph_lookup import linked_lookalikes
 from tillwatch.operators.graph_store import GraphStore, graph_input
 from tillwatch.operators.neighbours import CellIndex
@@ -44,11 +44,12 @@ def run_import(payments: DataFrame, store: GraphStore) -> bool:
     spark, root = payments.sparkSession, store.store.root
     scaling = Scaling.fit(payments)
     exported = export_vectors(payments, scaling, root, "gzip")
-    loaded = not store.has_transactions() and store.load_once(graph_input(exported), scaling)
+    was_filled = store.has_transactions()
+    loaded = not was_filled and _load_export(exported, scaling, store)
     graph = store.graph()
-    if store.has_transactions():
-        steps = [partial(store.index().ensure, graph.transactions, store.scaling())]
-        run_together(spark, [*steps, partial(_log_examples, graph)] if loaded else steps)
+    if was_filled or store.has_transactions():
+        steps = [partial(store.index().ensure, graph.transactions, store.scaling(), ranged=loaded)]
+        run_together(spark, [*steps, partial(_log_examples, store)] if loaded else steps)
     log.info("graph load into %s: %s", root, "done" if loaded else "skipped")
     return loaded
 
@@ -64,8 +65,15 @@ def open_index(store: GraphStore) -> CellIndex:
     return CellIndex.build(search_candidates(store.graph().transactions))
 
 
-def _log_examples(graph: PaymentGraph) -> None:
-    for row in graph_reports.example_payments(graph).collect():
+def _load_export(exported: DataFrame, scaling: Scaling, store: GraphStore) -> bool:
+    """Load the graph, counting the payments in the pass that parses their export."""
+    seen = Observation()
+    rows = graph_input(exported.observe(seen, F.count("transaction_id").alias("size")))
+    return store.load_once(rows, scaling, seen.get["size"])
+
+
+def _log_examples(store: GraphStore, limit: int = 5) -> None:
+    for row in graph_reports.example_payments(store.excerpt(USER, limit), limit).collect():
         log.info("stored: %s", row)
 
 
